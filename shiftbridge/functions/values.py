@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 _NUMBER = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
 _SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+_SHORT_INT = r"^[+-]?[0-9]{1,9}$"
+_LONG_SAFE = r"^[+-]?[0-9]{1,15}$"
 _SEPARATED_DATE = r"^([0-9]{4})[/.-]([0-9]{1,2})[/.-]([0-9]{1,2})$"
 _COMPACT_DATE = r"^([0-9]{4})([0-9]{2})([0-9]{2})$"
 _WELL_FORMED_CLOCK = r"^[0-9]{2}:[0-5][0-9]$"
@@ -19,11 +21,13 @@ _WELL_FORMED_CLOCK = r"^[0-9]{2}:[0-5][0-9]$"
 def feed_number(text: Column) -> Column:
     """A decimal number as an int: optional sign, digits, optional fraction
     and exponent, after trimming spaces; rounded half away from zero.
-    NULL for anything else or for values outside the 32-bit range."""
+    NULL for anything else or for values outside the 32-bit range.
+
+    Plain integers of up to nine digits take a direct cast; only other
+    numbers go through exact decimal arithmetic."""
     t = F.trim(text)
-    rounded = F.round(t.try_cast("decimal(38,18)"), 0)
-    as_int = rounded.try_cast("int")
-    return F.when(t.rlike(_NUMBER), as_int)
+    exact = F.round(t.try_cast("decimal(38,18)"), 0).try_cast("int")
+    return F.when(t.rlike(_SHORT_INT), t.cast("int")).when(t.rlike(_NUMBER), exact)
 
 
 def minutes_or_zero(text: Column) -> Column:
@@ -31,24 +35,25 @@ def minutes_or_zero(text: Column) -> Column:
     return F.when(text.isNull(), F.lit(0)).otherwise(feed_number(text))
 
 
+def _clock(hours: Column, minutes: Column) -> Column:
+    return F.concat(F.lpad(hours.cast("string"), 2, "0"), F.lit(":"), F.lpad(minutes.cast("string"), 2, "0"))
+
+
 def minutes_to_clock(text: Column) -> Column:
     """Minute count to ``HH:MM`` text.
 
     Hours are ``floor(m / 60)`` and never wrap; minutes keep the sign of
     ``m``. Each part is left-padded with 0 to two characters or cut to its
     first two (6000 gives ``10:00``, -30 gives ``-1:-3``). Anything but an
-    optionally signed run of ASCII digits gives NULL.
+    optionally signed run of ASCII digits gives NULL. Counts of up to 15
+    digits use long arithmetic (exact there); longer ones use decimals.
     """
     t = F.trim(text)
-    m = t.try_cast("decimal(38,0)")
-    hours = F.floor(m / 60)
-    minutes = m % 60
-    clock = F.concat(
-        F.lpad(hours.cast("string"), 2, "0"),
-        F.lit(":"),
-        F.lpad(minutes.cast("string"), 2, "0"),
-    )
-    return F.when(t.rlike(_SIGNED_DIGITS) & m.isNotNull(), clock)
+    m = t.cast("long")
+    d = t.try_cast("decimal(38,0)")
+    fast = _clock(F.floor(m / F.lit(60.0)), m % 60)
+    slow = _clock(F.floor(d / 60), d % 60)
+    return F.when(t.rlike(_LONG_SAFE), fast).when(t.rlike(_SIGNED_DIGITS) & d.isNotNull(), slow)
 
 
 def is_well_formed_clock(text: Column) -> Column:
@@ -60,13 +65,9 @@ def feed_date(text: Column) -> Column:
     """A feed date: ``YYYY/M/D`` with ``/``, ``-`` or ``.`` between the
     parts, or ``YYYYMMDD``; it must name a real Gregorian date."""
     t = F.trim(text)
-    sep = F.regexp_extract(t, _SEPARATED_DATE, 0) != ""
-    compact = F.regexp_extract(t, _COMPACT_DATE, 0) != ""
-    y = F.when(sep, F.regexp_extract(t, _SEPARATED_DATE, 1)).otherwise(F.regexp_extract(t, _COMPACT_DATE, 1))
-    m = F.when(sep, F.regexp_extract(t, _SEPARATED_DATE, 2)).otherwise(F.regexp_extract(t, _COMPACT_DATE, 2))
-    d = F.when(sep, F.regexp_extract(t, _SEPARATED_DATE, 3)).otherwise(F.regexp_extract(t, _COMPACT_DATE, 3))
-    iso = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return F.when(sep | compact, F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.when(
+        t.rlike(_SEPARATED_DATE), F.try_to_date(F.regexp_replace(t, r"[/.]", "-"), "yyyy-M-d")
+    ).when(t.rlike(_COMPACT_DATE), F.try_to_date(t, "yyyyMMdd"))
 
 
 def format_feed_date(date: Column) -> Column:

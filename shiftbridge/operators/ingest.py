@@ -26,8 +26,29 @@ from shiftbridge.functions import ids, values
 from shiftbridge.sources.feeds import FIELD_COUNTS, field
 
 
+_NUMERIC = {schemas.EMPLOYEES_FEED: [5], schemas.ATTENDANCES_FEED: list(range(9, 15))}
+
+
+def typed_fields(split: DataFrame) -> DataFrame:
+    """Add each field's typed value once, as its own column: the trimmed
+    ID (``_t``), the date (``_date``), numbers (``_n<k>``) and clock texts
+    (``_c<k>``). Later steps only reference these columns, so every value
+    is parsed once per line and the projections stay small enough for
+    whole-stage code generation."""
+    is_att = F.col("feed") == schemas.ATTENDANCES_FEED
+    cols = [
+        ids.trimmed_id(field(1)).alias("_t"),
+        F.when(is_att, values.feed_date(field(3))).alias("_date"),
+    ]
+    for k in range(5, 15):
+        cols.append(values.feed_number(field(k)).alias(f"_n{k}"))
+    for k in range(5, 9):
+        cols.append(F.when(is_att, values.minutes_to_clock(field(k))).alias(f"_c{k}"))
+    return split.select("*", *cols)
+
+
 def _id_too_long() -> Column:
-    t = ids.trimmed_id(field(1))
+    t = F.col("_t")
     nbytes = F.octet_length(t)
     return (
         (nbytes > ids.MAX_RAW_ID_BYTES)
@@ -39,39 +60,45 @@ def _id_too_long() -> Column:
 def _bad_number(positions: list[int]) -> Column:
     cond = F.lit(False)
     for n in positions:
-        cond = cond | (field(n).isNotNull() & values.feed_number(field(n)).isNull())
+        cond = cond | (field(n).isNotNull() & F.col(f"_n{n}").isNull())
     return cond
 
 
 def _missing_id() -> Column:
-    return field(1).isNull() | (ids.trimmed_id(field(1)) == "")
+    return field(1).isNull() | (F.trim(field(1)) == "")
 
 
 def _bad_id() -> Column:
-    t = ids.trimmed_id(field(1))
+    t = F.col("_t")
     return ~(t.startswith("H") | t.rlike(r"^[0-9]+$"))
 
 
 def reject_reason(feed: str) -> Column:
-    """The first failing reason for a split line of ``feed``, or NULL."""
+    """The first failing reason for a typed line of ``feed``, or NULL."""
     chain = F.when(F.col("n_fields") < FIELD_COUNTS[feed], F.lit("short_row")).when(
         _id_too_long(), F.lit("id_too_long")
     )
     if feed == schemas.ATTENDANCES_FEED:
-        chain = chain.when(values.feed_date(field(3)).isNull(), F.lit("bad_date"))
-        chain = chain.when(_bad_number(list(range(9, 15))), F.lit("bad_number"))
-    else:
-        chain = chain.when(_bad_number([5]), F.lit("bad_number"))
+        chain = chain.when(F.col("_date").isNull(), F.lit("bad_date"))
+    chain = chain.when(_bad_number(_NUMERIC[feed]), F.lit("bad_number"))
     chain = chain.when(_missing_id(), F.lit("missing_id")).when(_bad_id(), F.lit("bad_id"))
     return chain.otherwise(F.lit(None).cast("string"))
 
 
 def judge_lines(split: DataFrame) -> DataFrame:
-    """Add ``reason`` to split data lines of both feeds (NULL = accepted)."""
+    """Add typed values and ``reason`` to split data lines of both feeds
+    (``reason`` NULL = accepted).
+
+    The result passes through a one-row ``inline`` generator. Filters on
+    ``reason`` (accepted or rejected lines) then stay above it instead of
+    being pushed down to the scan with every typed value inlined, which
+    would parse each line twice and before the scan is spread over
+    partitions."""
     by_feed = F.when(F.col("feed") == schemas.EMPLOYEES_FEED, reject_reason(schemas.EMPLOYEES_FEED)).otherwise(
         reject_reason(schemas.ATTENDANCES_FEED)
     )
-    return split.withColumn("reason", by_feed)
+    judged = typed_fields(split).withColumn("reason", by_feed)
+    return judged.select(F.inline(F.array(F.struct(*[F.col(c) for c in judged.columns]))))
 
 
 def rejects(judged: DataFrame) -> DataFrame:
@@ -79,6 +106,13 @@ def rejects(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull()).select("feed", "file_name", "line_no", "reason", "line")
 
 
+def _stored_id() -> Column:
+    """Stored ID of an accepted line (its ID_A is known to be valid)."""
+    t = F.col("_t")
+    p = ids.padded_payload(t)
+    return F.when(t.startswith("H"), t).otherwise(F.concat(F.lit("H"), p, ids.check_digit(p).cast("string")))
+
+
 def parse_employees(judged: DataFrame) -> DataFrame:
     """Typed employee rows of the accepted employee lines.
 
@@ -88,22 +122,25 @@ def parse_employees(judged: DataFrame) -> DataFrame:
     return judged.where((F.col("feed") == schemas.EMPLOYEES_FEED) & F.col("reason").isNull()).select(
         "file_name",
         "line_no",
-        ids.normalized_id(field(1)).alias("employee_id"),
+        _stored_id().alias("employee_id"),
         values.import_name(field(3)).alias("family_name"),
         values.import_name(field(4)).alias("given_name"),
-        values.feed_number(field(5)).alias("is_valid"),
+        F.col("_n5").alias("is_valid"),
     )
 
 
 def attendance_values() -> list[Column]:
-    """Typed attendance, schedule and timecard values of a split line."""
+    """Typed attendance, schedule and timecard values of an accepted line."""
     cols = [
-        ids.normalized_id(field(1)).alias("employee_id"),
-        values.feed_date(field(3)).alias("attendance_date"),
+        _stored_id().alias("employee_id"),
+        F.col("_date").alias("attendance_date"),
         field(4).alias("attendance_type_code"),
     ]
-    cols += [values.minutes_to_clock(field(5 + i)).alias(c) for i, c in enumerate(schemas.CLOCK_FIELDS)]
-    cols += [values.minutes_or_zero(field(9 + i)).alias(c) for i, c in enumerate(schemas.DURATION_FIELDS)]
+    cols += [F.col(f"_c{5 + i}").alias(c) for i, c in enumerate(schemas.CLOCK_FIELDS)]
+    cols += [
+        F.when(field(9 + i).isNull(), F.lit(0)).otherwise(F.col(f"_n{9 + i}")).alias(c)
+        for i, c in enumerate(schemas.DURATION_FIELDS)
+    ]
     return cols
 
 

@@ -40,24 +40,35 @@ def upsert(
     batch: DataFrame,
     keys: list[str],
     payload: list[str],
-    batch_ts: Column,
+    batch_ts: Column | None = None,
+    created: str | None = None,
+    updated: str | None = None,
 ) -> DataFrame:
     """Merge ``batch`` into ``target``; returns the new table plus an
     ``_action`` column (insert, update or keep) for change reporting.
 
     ``batch`` must hold at most one row per key (see ``latest_per_key``).
-    Stored rows with a NULL key part never match.
+    Stored rows with a NULL key part never match. The audit time is
+    ``batch_ts``, or per key the batch columns ``created`` (used for
+    inserts) and ``updated`` (used for inserts and matches).
     """
     t = target.select(*keys, *payload, "creation_date", "last_update_date").withColumn("_stored", F.lit(True))
-    b = batch.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in payload]).withColumn("_batch", F.lit(True))
+    stamps = [F.col(created or updated).alias("_new_created"), F.col(updated).alias("_new_updated")] if updated else []
+    b = batch.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in payload], *stamps).withColumn(
+        "_batch", F.lit(True)
+    )
+    if updated:
+        new_created, new_updated = F.col("_new_created"), F.col("_new_updated")
+    else:
+        new_created = new_updated = batch_ts
     joined = t.join(b, keys, "full")
     stored = F.col("_stored").isNotNull()
     matched = stored & F.col("_batch").isNotNull()
     cols = [F.col(k) for k in keys]
     for c in payload:
         cols.append(F.when(stored & ~matched, F.col(c)).otherwise(F.col(f"_new_{c}")).alias(c))
-    cols.append(F.when(stored, F.col("creation_date")).otherwise(batch_ts).alias("creation_date"))
-    cols.append(F.when(stored & ~matched, F.col("last_update_date")).otherwise(batch_ts).alias("last_update_date"))
+    cols.append(F.when(stored, F.col("creation_date")).otherwise(new_created).alias("creation_date"))
+    cols.append(F.when(stored & ~matched, F.col("last_update_date")).otherwise(new_updated).alias("last_update_date"))
     action = F.when(matched, F.lit(UPDATE)).when(stored, F.lit(KEEP)).otherwise(F.lit(INSERT))
     cols.append(action.alias("_action"))
     return joined.select(*cols)

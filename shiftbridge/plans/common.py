@@ -20,6 +20,18 @@ from shiftbridge.operators import ingest
 from shiftbridge.sources import feeds, store
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the cluster has
+    cores (a few large row groups) before the per-line parsing, which is
+    CPU bound. Scans that already have enough partitions, as any large
+    input does, are left as they are: no shuffle is added at scale."""
+    spark = lines.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores)
+
+
 @dataclass
 class FeedLines:
     employee_lines: DataFrame
@@ -29,7 +41,7 @@ class FeedLines:
     def from_root(cls, spark: SparkSession, root: str) -> "FeedLines":
         return cls(
             store.read_feed_lines(spark, root, schemas.EMPLOYEES_FEED),
-            store.read_feed_lines(spark, root, schemas.ATTENDANCES_FEED),
+            spread(store.read_feed_lines(spark, root, schemas.ATTENDANCES_FEED)),
         )
 
     @cached_property
@@ -45,7 +57,7 @@ class FeedLines:
     @cached_property
     def split(self) -> DataFrame:
         """Split data lines of accepted files."""
-        return feeds.split_fields(feeds.accepted_data_lines(self.scanned, self.headers))
+        return feeds.split_fields(feeds.accepted_data_lines(self.scanned))
 
     @cached_property
     def judged(self) -> DataFrame:

@@ -46,7 +46,8 @@ def feed_header_check(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_split(spark: SparkSession, root: str) -> DataFrame:
     """Positional fields of every data line of accepted files."""
-    return _fl(spark, root).split.select("feed", "file_name", "line_no", "fields", "n_fields")
+    split = _fl(spark, root).split
+    return split.select("feed", "file_name", "line_no", feeds.fields_array().alias("fields"), "n_fields")
 
 
 def feed_line_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -67,21 +68,22 @@ def feed_delivery_inventory(spark: SparkSession, root: str) -> DataFrame:
         raw = r if raw is None else raw.unionByName(r)
     clean = feeds.clean_line(F.col("line"), F.col("line_no"))
     is_data = F.col("line_no") > 0
+    head = F.col("line_no") == 0
+    good = head & (clean == feeds.expected_header(F.col("feed")))
     per_file = raw.groupBy("feed", "file_name").agg(
-        F.max(F.when(F.col("line_no") == 0, clean)).alias("header"),
-        F.max(F.when(F.col("line_no") == 0, F.col("line").startswith("\ufeff"))).alias("bom"),
+        F.max(F.when(good, F.lit(1)).otherwise(F.lit(0))).alias("_ok"),
+        F.max(F.when(head & F.col("line").startswith("\ufeff"), F.lit(1)).otherwise(F.lit(0))).alias("_bom"),
         F.count_if(F.col("line").endswith("\r")).alias("crlf_lines"),
         F.count_if(is_data).alias("data_lines"),
         F.count_if(is_data & (F.trim(clean) == "")).alias("blank_lines"),
     )
-    ok = F.coalesce(F.col("header") == feeds.expected_header(F.col("feed")), F.lit(False))
     return per_file.select(
         "feed",
         "file_name",
         feeds.site(F.col("file_name")).alias("site"),
         feeds.delivered_at(F.col("file_name")).alias("delivered_at"),
-        ok.alias("header_ok"),
-        F.coalesce(F.col("bom"), F.lit(False)).alias("has_bom"),
+        (F.col("_ok") == 1).alias("header_ok"),
+        (F.col("_bom") == 1).alias("has_bom"),
         "crlf_lines",
         "data_lines",
         "blank_lines",
@@ -114,8 +116,8 @@ def feed_field_profile(spark: SparkSession, root: str) -> DataFrame:
     limit = F.when(F.col("feed") == schemas.EMPLOYEES_FEED, expected[schemas.EMPLOYEES_FEED]).otherwise(
         expected[schemas.ATTENDANCES_FEED]
     )
-    pieces = split.select("feed", limit.alias("_limit"), F.posexplode("fields").alias("pos", "piece"))
-    pieces = pieces.where(F.col("pos") < F.col("_limit"))
+    pieces = split.select("feed", limit.alias("_limit"), F.posexplode("pieces").alias("pos", "piece"))
+    pieces = pieces.where(F.col("pos") < F.col("_limit")).withColumn("piece", F.nullif("piece", F.lit("")))
     return pieces.groupBy("feed", (F.col("pos") + 1).cast("int").alias("field_no")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("piece").isNull()).alias("empty"),

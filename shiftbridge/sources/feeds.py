@@ -146,40 +146,47 @@ def expected_header(feed: Column) -> Column:
 
 
 def check_headers(lines: DataFrame) -> DataFrame:
-    """One row per ``(feed, file_name)``: the cleaned header, whether it is
-    the expected one, and the number of data lines.
+    """One row per ``(feed, file_name)``: whether line 0 is the expected
+    header, and the number of data lines. A file without line 0 is refused.
 
-    A file without line 0 is refused. The aggregate is partial on the map
-    side, so its cost is one small row per file and partition.
+    Each line is compared where it is read, so the aggregate only sums
+    small integers: it runs as a hash aggregate, combined map-side, at a
+    cost of one small row per file and task.
     """
+    is_head = F.col("line_no") == 0
+    good = is_head & (F.col("line") == expected_header(F.col("feed")))
     per_file = lines.groupBy("feed", "file_name").agg(
-        F.max(F.when(F.col("line_no") == 0, F.col("line"))).alias("header"),
+        F.max(F.when(good, F.lit(1)).otherwise(F.lit(0))).alias("_ok"),
         F.count_if(F.col("line_no") > 0).alias("data_lines"),
     )
-    ok = F.coalesce(F.col("header") == expected_header(F.col("feed")), F.lit(False))
-    return per_file.select("feed", "file_name", "header", ok.alias("header_ok"), "data_lines")
+    return per_file.select("feed", "file_name", (F.col("_ok") == 1).alias("header_ok"), "data_lines")
 
 
-def accepted_data_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def accepted_data_lines(lines: DataFrame) -> DataFrame:
     """Data lines (``line_no > 0``) of files whose header is accepted.
 
-    The accepted-file table has one row per file; adaptive execution
-    broadcasts it when it is small and shuffles otherwise.
+    The accepted files are read straight off their header lines (one row
+    per file, no aggregation); adaptive execution broadcasts that small
+    table into a semi join, so data lines are never shuffled for it.
     """
-    headers = check_headers(lines) if headers is None else headers
-    ok_files = headers.where("header_ok").select("feed", "file_name")
+    ok_files = lines.where(
+        (F.col("line_no") == 0) & (F.col("line") == expected_header(F.col("feed")))
+    ).select("feed", "file_name")
     return lines.where(F.col("line_no") > 0).join(ok_files, ["feed", "file_name"], "left_semi")
 
 
 def split_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields`` (the line split at every comma, empty pieces NULL)
-    and ``n_fields`` (commas plus one). Quotes are ordinary data."""
+    """Add ``pieces`` (the line split at every comma, kept as text) and
+    ``n_fields`` (commas plus one). Quotes are ordinary data."""
     pieces = F.split(F.col("line"), ",", -1)
-    return lines.withColumn("fields", F.transform(pieces, lambda x: F.nullif(x, F.lit("")))).withColumn(
-        "n_fields", F.size(pieces)
-    )
+    return lines.withColumn("pieces", pieces).withColumn("n_fields", F.size("pieces"))
+
+
+def fields_array() -> Column:
+    """All pieces with empty ones as NULL (for reports that return them)."""
+    return F.transform(F.col("pieces"), lambda x: F.nullif(x, F.lit("")))
 
 
 def field(n: int) -> Column:
-    """Field ``n`` (1-based) of ``fields``; NULL when missing or empty."""
-    return F.get(F.col("fields"), n - 1)
+    """Field ``n`` (1-based); NULL when missing or empty."""
+    return F.nullif(F.get(F.col("pieces"), n - 1), F.lit(""))
