@@ -382,3 +382,56 @@ def changed_field_diff(spark: SparkSession, root: str) -> DataFrame:
     )
     out = j.select(*schemas.DAY_KEY, F.explode(diffs).alias("d")).where("d.changed")
     return out.select(*schemas.DAY_KEY, "d.column_name", "d.old_value", "d.new_value")
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what the feed reports return, over the feed-line
+# tables; tests run them on an independent engine and compare the rows.
+
+_CLEAN_LINES_SQL = """
+WITH raw AS (
+  SELECT 'employees' AS feed, file_name, line_no, line FROM employee_feed
+  UNION ALL SELECT 'attendances', file_name, line_no, line FROM attendance_feed
+), clean AS (
+  SELECT feed, file_name, line_no,
+         CASE WHEN line_no = 0 THEN regexp_replace(regexp_replace(line, '[\\r\\n]+$', ''), '^' || chr(65279), '')
+              ELSE regexp_replace(line, '[\\r\\n]+$', '') END AS line
+  FROM raw
+)
+"""
+
+FEED_SCAN_SQL = _CLEAN_LINES_SQL + "SELECT feed, file_name, line_no, line FROM clean"
+
+FEED_HEADER_CHECK_SQL = (
+    _CLEAN_LINES_SQL
+    + """
+SELECT feed, file_name,
+       coalesce(bool_or(line_no = 0 AND line = CASE feed WHEN 'employees' THEN '"""
+    + schemas.EMPLOYEE_HEADER
+    + """' ELSE '"""
+    + schemas.ATTENDANCE_HEADER
+    + """' END), false) AS header_ok,
+       count(*) FILTER (WHERE line_no > 0) AS data_lines
+FROM clean GROUP BY feed, file_name
+"""
+)
+
+FEED_LINE_COUNTS_SQL = (
+    "WITH h AS ("
+    + FEED_HEADER_CHECK_SQL
+    + ") SELECT feed, file_name, CASE WHEN header_ok THEN data_lines ELSE 0 END AS lines_read FROM h"
+)
+
+REPEATED_FEED_LINES_SQL = (
+    _CLEAN_LINES_SQL
+    + """
+, d AS (
+  SELECT feed, line, file_name, line_no, regexp_extract(file_name, '([0-9]{12})\\.csv$', 1) AS stamp
+  FROM clean WHERE line_no > 0 AND trim(line, ' ') <> ''
+)
+SELECT feed, line, count(*) AS copies, count(DISTINCT file_name) AS files,
+       arg_min(file_name, (stamp, file_name, line_no)) AS first_file,
+       arg_min(line_no, (stamp, file_name, line_no)) AS first_line_no
+FROM d GROUP BY feed, line HAVING count(*) >= 2
+"""
+)

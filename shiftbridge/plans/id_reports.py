@@ -134,3 +134,51 @@ def same_name_employees(spark: SparkSession, root: str) -> DataFrame:
         F.array_sort(F.collect_list("employee_id")).alias("employee_ids"), F.count(F.lit(1)).alias("n")
     )
     return groups.where(F.col("n") >= 2)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what the ID reports return; tests run them on an
+# independent engine and compare the rows with the Spark results.
+
+CHECK_DIGIT_AUDIT_SQL = """
+WITH e AS (
+  SELECT employee_id, regexp_full_match(coalesce(employee_id, ''), 'H[0-9]{7}') AS std FROM employees
+), c AS (
+  SELECT employee_id, std,
+         CASE WHEN std THEN
+           'H' || substr(employee_id, 2, 6) || CAST((10 - (
+              (CASE WHEN 2 * CAST(substr(employee_id, 2, 1) AS INT) > 9 THEN 2 * CAST(substr(employee_id, 2, 1) AS INT) - 9
+                    ELSE 2 * CAST(substr(employee_id, 2, 1) AS INT) END)
+            + CAST(substr(employee_id, 3, 1) AS INT)
+            + (CASE WHEN 2 * CAST(substr(employee_id, 4, 1) AS INT) > 9 THEN 2 * CAST(substr(employee_id, 4, 1) AS INT) - 9
+                    ELSE 2 * CAST(substr(employee_id, 4, 1) AS INT) END)
+            + CAST(substr(employee_id, 5, 1) AS INT)
+            + (CASE WHEN 2 * CAST(substr(employee_id, 6, 1) AS INT) > 9 THEN 2 * CAST(substr(employee_id, 6, 1) AS INT) - 9
+                    ELSE 2 * CAST(substr(employee_id, 6, 1) AS INT) END)
+            + CAST(substr(employee_id, 7, 1) AS INT)) % 10) % 10 AS VARCHAR)
+         END AS expected_id
+  FROM e
+)
+SELECT employee_id,
+       CASE WHEN NOT std THEN 'not_standard_form' ELSE 'wrong_check_digit' END AS problem,
+       expected_id
+FROM c WHERE NOT std OR expected_id <> employee_id
+"""
+
+EXPORT_STRIP_CHECK_DIGIT_SQL = """
+SELECT employee_id,
+       CASE WHEN regexp_full_match(coalesce(employee_id, ''), 'H[0-9]{7}')
+            THEN NULLIF(regexp_replace(substr(employee_id, 2, 6), '^0*', ''), '')
+            ELSE NULLIF(regexp_replace(employee_id, '^H?0*', ''), '') END AS id_a
+FROM employees
+"""
+
+SAME_NAME_EMPLOYEES_SQL = """
+WITH n AS (
+  SELECT regexp_replace(family_name, '^[\\s　]+|[\\s　]+$', '', 'g') AS family_name,
+         regexp_replace(given_name, '^[\\s　]+|[\\s　]+$', '', 'g') AS given_name, employee_id
+  FROM employees WHERE family_name IS NOT NULL AND given_name IS NOT NULL
+)
+SELECT family_name, given_name, list_sort(list(employee_id)) AS employee_ids, count(*) AS n
+FROM n GROUP BY family_name, given_name HAVING count(*) >= 2
+"""

@@ -15,7 +15,7 @@ from shiftbridge.functions import values
 from shiftbridge.operators import extract
 from shiftbridge.sources import store
 
-# The reference export period: the month the exchange script exports.
+# Default export period: May 2024, the month the exchange run exports.
 EXPORT_FROM, EXPORT_TO = "2024-05-01", "2024-05-31"
 TOP_K = 10
 
@@ -169,3 +169,123 @@ def approx_working_minutes_quantiles(spark: SparkSession, root: str) -> DataFram
         F.col("q")[1].cast("int").alias("p90"),
         F.col("q")[2].cast("int").alias("p99"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what the store reports return, over tables named
+# like the store tables. Tests run them on an independent engine and
+# compare the rows with the Spark results.
+
+EMPLOYEE_SCAN_SQL = "SELECT employee_id, family_name, given_name, is_valid FROM employees"
+
+LEGACY_EMPLOYEE_IDS_SQL = """
+SELECT employee_id, NULLIF(regexp_replace(employee_id, '^H?0*', ''), '') AS id_a, employee_id AS id_b
+FROM employees
+"""
+
+DATE_RANGE_FILTER_SQL = """
+SELECT * FROM attendances
+WHERE attendance_date BETWEEN DATE '2024-05-01' AND DATE '2024-05-31'
+"""
+
+ATTENDANCE_DETAIL_JOIN_SQL = """
+SELECT a.employee_id, a.attendance_date, a.attendance_type_code,
+       w.scheduled_start_time, w.scheduled_end_time, t.start_time, t.end_time,
+       a.working_minutes, w.breaking_minutes, a.absence_minutes, a.over_time_minutes,
+       a.midnight_working_minutes, a.over_60_over_time_minutes
+FROM attendances a
+LEFT JOIN work_schedules w ON w.employee_id = a.employee_id AND w.attendance_date = a.attendance_date
+LEFT JOIN timecards t ON t.employee_id = a.employee_id AND t.attendance_date = a.attendance_date
+WHERE a.attendance_date BETWEEN DATE '2024-05-01' AND DATE '2024-05-31'
+"""
+
+RENDER_EMPLOYEES_SQL = """
+SELECT employee_id,
+       coalesce(NULLIF(regexp_replace(employee_id, '^H?0*', ''), ''), '') || ',' ||
+       coalesce(employee_id, '') || ',' ||
+       coalesce(replace(family_name, ',', chr(9)), '') || ',' ||
+       coalesce(replace(given_name, ',', chr(9)), '') || ',' ||
+       coalesce(CAST(is_valid AS VARCHAR), '') AS line
+FROM employees
+"""
+
+NAME_DELIMITER_ESCAPE_SQL = """
+SELECT employee_id, replace(family_name, ',', chr(9)) AS family_name_out,
+       replace(given_name, ',', chr(9)) AS given_name_out
+FROM employees
+"""
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'employees' AS table_name, count(*) AS row_count FROM employees
+UNION ALL SELECT 'attendances', count(*) FROM attendances
+UNION ALL SELECT 'work_schedules', count(*) FROM work_schedules
+UNION ALL SELECT 'timecards', count(*) FROM timecards
+"""
+
+ORPHAN_ATTENDANCES_SQL = """
+SELECT employee_id, count(*) AS rows, min(attendance_date) AS first_date, max(attendance_date) AS last_date
+FROM attendances
+WHERE employee_id NOT IN (SELECT employee_id FROM employees)
+GROUP BY employee_id
+"""
+
+ORPHAN_DETAILS_SQL = """
+SELECT 'work_schedules' AS detail, w.employee_id, w.attendance_date FROM work_schedules w
+WHERE NOT EXISTS (SELECT 1 FROM attendances a
+                  WHERE a.employee_id = w.employee_id AND a.attendance_date = w.attendance_date)
+UNION ALL
+SELECT 'timecards', t.employee_id, t.attendance_date FROM timecards t
+WHERE NOT EXISTS (SELECT 1 FROM attendances a
+                  WHERE a.employee_id = t.employee_id AND a.attendance_date = t.attendance_date)
+"""
+
+INVALID_EMPLOYEE_ATTENDANCE_SQL = """
+SELECT a.employee_id, count(*) AS rows, max(a.attendance_date) AS last_date,
+       CAST(sum(a.working_minutes) AS BIGINT) AS working_minutes
+FROM attendances a
+WHERE a.employee_id IN (SELECT employee_id FROM employees WHERE is_valid = 0)
+GROUP BY a.employee_id
+"""
+
+MALFORMED_CLOCK_TEXTS_SQL = """
+WITH v AS (
+  SELECT 'work_schedules' AS table_name, 'scheduled_start_time' AS column_name, scheduled_start_time AS value
+  FROM work_schedules
+  UNION ALL SELECT 'work_schedules', 'scheduled_end_time', scheduled_end_time FROM work_schedules
+  UNION ALL SELECT 'timecards', 'start_time', start_time FROM timecards
+  UNION ALL SELECT 'timecards', 'end_time', end_time FROM timecards
+)
+SELECT table_name, column_name, value, count(*) AS rows FROM v
+WHERE value IS NOT NULL AND NOT regexp_full_match(value, '[0-9]{2}:[0-5][0-9]')
+GROUP BY ALL
+"""
+
+ATTENDANCE_MONTH_TOTALS_SQL = """
+SELECT employee_id, strftime(attendance_date, '%Y-%m') AS month, count(*) AS days,
+       CAST(sum(working_minutes) AS BIGINT) AS working, CAST(sum(absence_minutes) AS BIGINT) AS absence,
+       CAST(sum(over_time_minutes) AS BIGINT) AS over_time,
+       CAST(sum(midnight_working_minutes) AS BIGINT) AS midnight,
+       CAST(sum(over_60_over_time_minutes) AS BIGINT) AS over_60
+FROM attendances WHERE attendance_date IS NOT NULL
+GROUP BY ALL
+"""
+
+OVERTIME_TOP_K_SQL = """
+WITH t AS (
+  SELECT employee_id, strftime(attendance_date, '%Y-%m') AS month,
+         CAST(sum(over_time_minutes) AS BIGINT) AS over_time
+  FROM attendances WHERE attendance_date IS NOT NULL GROUP BY ALL
+), r AS (
+  SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY over_time DESC, employee_id) AS INTEGER) AS rank,
+         employee_id, over_time
+  FROM t WHERE over_time IS NOT NULL
+)
+SELECT * FROM r WHERE rank <= 10
+"""
+
+TYPE_CODE_PROFILE_SQL = """
+SELECT attendance_type_code, count(*) AS rows, count(DISTINCT employee_id) AS employees,
+       min(attendance_date) AS first_date, max(attendance_date) AS last_date,
+       CAST(sum(working_minutes) AS BIGINT) AS working_minutes
+FROM attendances GROUP BY attendance_type_code
+"""
