@@ -151,6 +151,52 @@ def parse_attendances(judged: DataFrame) -> DataFrame:
     )
 
 
+def judged_table(judged: DataFrame) -> DataFrame:
+    """Every judged line in one table: key, reason, the raw text for
+    rejected lines only, and the typed values of both feeds (NULL where a
+    value does not belong to the line's feed). Written once, it serves the
+    rejects table and both parsed batches without parsing again."""
+    emp = F.col("feed") == schemas.EMPLOYEES_FEED
+    att = ~emp
+    cols = [
+        "feed",
+        "file_name",
+        "line_no",
+        "reason",
+        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+        F.when(F.col("reason").isNull(), _stored_id()).alias("employee_id"),
+        F.when(emp, values.import_name(field(3))).alias("family_name"),
+        F.when(emp, values.import_name(field(4))).alias("given_name"),
+        F.when(emp, F.col("_n5")).alias("is_valid"),
+    ]
+    cols += attendance_values()[1:]
+    out = judged.select(*cols)
+    typed = schemas.ATTENDANCE_FIELDS[2:4] + schemas.CLOCK_FIELDS + schemas.DURATION_FIELDS
+    return out.select(
+        *[F.when(att, F.col(c)).alias(c) if c in typed else F.col(c) for c in out.columns]
+    )
+
+
+def rejects_of(table: DataFrame) -> DataFrame:
+    """The rejects of a judged table."""
+    return table.where(F.col("reason").isNotNull()).select("feed", "file_name", "line_no", "reason", "line")
+
+
+def employees_of(table: DataFrame) -> DataFrame:
+    """Parsed employee rows of a judged table."""
+    return table.where((F.col("feed") == schemas.EMPLOYEES_FEED) & F.col("reason").isNull()).select(
+        "file_name", "line_no", "employee_id", "family_name", "given_name", "is_valid"
+    )
+
+
+def attendances_of(table: DataFrame) -> DataFrame:
+    """Parsed attendance rows of a judged table."""
+    return table.where((F.col("feed") == schemas.ATTENDANCES_FEED) & F.col("reason").isNull()).select(
+        "file_name", "line_no", "employee_id", *schemas.ATTENDANCE_FIELDS[2:4], *schemas.CLOCK_FIELDS,
+        *schemas.DURATION_FIELDS,
+    )
+
+
 def duration_values(split: DataFrame) -> DataFrame:
     """The six durations of attendance lines; empty is 0, junk is NULL."""
     return split.select(

@@ -41,7 +41,7 @@ class FeedLines:
     def from_root(cls, spark: SparkSession, root: str) -> "FeedLines":
         return cls(
             store.read_feed_lines(spark, root, schemas.EMPLOYEES_FEED),
-            spread(store.read_feed_lines(spark, root, schemas.ATTENDANCES_FEED)),
+            store.read_feed_lines(spark, root, schemas.ATTENDANCES_FEED),
         )
 
     @cached_property
@@ -56,8 +56,9 @@ class FeedLines:
 
     @cached_property
     def split(self) -> DataFrame:
-        """Split data lines of accepted files."""
-        return feeds.split_fields(feeds.accepted_data_lines(self.scanned))
+        """Split data lines of accepted files, spread over the cores first
+        when the scan arrived in too few partitions."""
+        return feeds.split_fields(spread(feeds.accepted_data_lines(self.scanned)))
 
     @cached_property
     def judged(self) -> DataFrame:
