@@ -23,6 +23,7 @@ AS_OF = "2024-07-01 00:00:00"
 GAP_FROM, GAP_TO = "2024-01-01", "2024-06-30"
 VALUE_COLUMNS = ["attendance_type_code", *schemas.CLOCK_FIELDS, *schemas.DURATION_FIELDS]
 COMPARED_COLUMNS = ["attendance_type_code", *schemas.ATTENDANCE_MINUTES]
+SUPERSEDED_COLUMNS = ["attendance_type_code", *schemas.DURATION_FIELDS]
 
 
 def _fl(spark: SparkSession, root: str) -> FeedLines:
@@ -220,18 +221,19 @@ def last_write_wins(spark: SparkSession, root: str) -> DataFrame:
 
 def superseded_feed_lines(spark: SparkSession, root: str) -> DataFrame:
     """Accepted attendance lines overwritten by a later line of the same
-    key, and whether the winner carried the same values."""
+    key, and whether the winner carried the same type code and six
+    durations (clock fields are not compared)."""
     parsed = _fl(spark, root).attendances
-    winners = merge.latest_per_key(parsed, schemas.DAY_KEY, COMPARED_COLUMNS).select(
+    winners = merge.latest_per_key(parsed, schemas.DAY_KEY, SUPERSEDED_COLUMNS).select(
         *schemas.DAY_KEY,
         F.col("file_name").alias("winner_file"),
         F.col("line_no").alias("winner_line_no"),
-        *[F.col(c).alias(f"_w_{c}") for c in COMPARED_COLUMNS],
+        *[F.col(c).alias(f"_w_{c}") for c in SUPERSEDED_COLUMNS],
     )
     j = parsed.join(winners, schemas.DAY_KEY)
     lost = j.where(~((F.col("file_name") == F.col("winner_file")) & (F.col("line_no") == F.col("winner_line_no"))))
     same = F.lit(True)
-    for c in COMPARED_COLUMNS:
+    for c in SUPERSEDED_COLUMNS:
         same = same & F.col(c).eqNullSafe(F.col(f"_w_{c}"))
     return lost.select(
         "file_name", "line_no", *schemas.DAY_KEY, "winner_file", "winner_line_no", same.alias("same_values")
