@@ -6,8 +6,9 @@ combines its own rows first: a hot key (a shared pool account booking a
 tenth of all lines) reaches the shuffle as one row per task, not as one
 giant group in one task.
 
-``upsert`` merges a batch (unique per key) into a stored table with one
-full outer join on the key. A stored row that matches takes the batch's
+``upsert`` merges a batch (unique per key) into a stored table: a left
+join of the stored rows against the batch, plus the batch keys that
+matched nothing. A stored row that matches takes the batch's
 payload, NULLs included, and ``last_update_date = batch_ts``; an
 unmatched batch key is inserted with both audit columns ``batch_ts``;
 every other stored row (NULL keys and repeated keys included) passes
@@ -51,27 +52,42 @@ def upsert(
     Stored rows with a NULL key part never match. The audit time is
     ``batch_ts``, or per key the batch columns ``created`` (used for
     inserts) and ``updated`` (used for inserts and matches).
+
+    Stored rows take a left join against the batch, which adaptive
+    execution broadcasts when the batch is small: the stored table is then
+    read and rewritten without any shuffle, however large it is. Inserted
+    keys are the batch minus the stored keys it matched, found from the
+    key columns of the stored table alone. A large batch falls back to a
+    sort-merge join, with skewed partitions split.
     """
-    t = target.select(*keys, *payload, "creation_date", "last_update_date").withColumn("_stored", F.lit(True))
-    stamps = [F.col(created or updated).alias("_new_created"), F.col(updated).alias("_new_updated")] if updated else []
+    stamps = []
+    if updated:
+        stamps = [F.col(created or updated).alias("_new_created"), F.col(updated).alias("_new_updated")]
     b = batch.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in payload], *stamps).withColumn(
         "_batch", F.lit(True)
     )
-    if updated:
-        new_created, new_updated = F.col("_new_created"), F.col("_new_updated")
-    else:
-        new_created = new_updated = batch_ts
-    joined = t.join(b, keys, "full")
-    stored = F.col("_stored").isNotNull()
-    matched = stored & F.col("_batch").isNotNull()
-    cols = [F.col(k) for k in keys]
-    for c in payload:
-        cols.append(F.when(stored & ~matched, F.col(c)).otherwise(F.col(f"_new_{c}")).alias(c))
-    cols.append(F.when(stored, F.col("creation_date")).otherwise(new_created).alias("creation_date"))
-    cols.append(F.when(stored & ~matched, F.col("last_update_date")).otherwise(new_updated).alias("last_update_date"))
-    action = F.when(matched, F.lit(UPDATE)).when(stored, F.lit(KEEP)).otherwise(F.lit(INSERT))
-    cols.append(action.alias("_action"))
-    return joined.select(*cols)
+    new_created = F.col("_new_created") if updated else batch_ts
+    new_updated = F.col("_new_updated") if updated else batch_ts
+
+    stored = target.select(*keys, *payload, "creation_date", "last_update_date").join(b, keys, "left")
+    matched = F.col("_batch").isNotNull()
+    kept_or_updated = stored.select(
+        *keys,
+        *[F.when(matched, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in payload],
+        F.col("creation_date"),
+        F.when(matched, new_updated).otherwise(F.col("last_update_date")).alias("last_update_date"),
+        F.when(matched, F.lit(UPDATE)).otherwise(F.lit(KEEP)).alias("_action"),
+    )
+
+    hit_keys = target.select(*keys).join(batch.select(*keys), keys, "left_semi").distinct()
+    inserted = b.join(hit_keys, keys, "left_anti").select(
+        *keys,
+        *[F.col(f"_new_{c}").alias(c) for c in payload],
+        new_created.alias("creation_date"),
+        new_updated.alias("last_update_date"),
+        F.lit(INSERT).alias("_action"),
+    )
+    return kept_or_updated.unionByName(inserted)
 
 
 def new_table(merged: DataFrame) -> DataFrame:
