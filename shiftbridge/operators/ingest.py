@@ -1,4 +1,4 @@
-"""Judging and typing feed lines.
+"""Classifying and typing feed lines.
 
 Every data line of an accepted file is either accepted or rejected with
 the first reason that applies, in this order:
@@ -12,7 +12,7 @@ the first reason that applies, in this order:
 ``bad_id``       ID_A neither an H-ID nor all ASCII digits
 
 Clock fields never reject a line; text that is not a minute count becomes
-NULL. Judging and typing are one projection over the split lines, so a
+NULL. Classifying and typing are one projection over the split lines, so a
 line is parsed once for every later use.
 """
 
@@ -85,7 +85,7 @@ def reject_reason(feed: str) -> Column:
     return chain.otherwise(F.lit(None).cast("string"))
 
 
-def judge_lines(split: DataFrame) -> DataFrame:
+def classify_lines(split: DataFrame) -> DataFrame:
     """Add typed values and ``reason`` to split data lines of both feeds
     (``reason`` NULL = accepted).
 
@@ -97,13 +97,13 @@ def judge_lines(split: DataFrame) -> DataFrame:
     by_feed = F.when(F.col("feed") == schemas.EMPLOYEES_FEED, reject_reason(schemas.EMPLOYEES_FEED)).otherwise(
         reject_reason(schemas.ATTENDANCES_FEED)
     )
-    judged = typed_fields(split).withColumn("reason", by_feed)
-    return judged.select(F.inline(F.array(F.struct(*[F.col(c) for c in judged.columns]))))
+    classified = typed_fields(split).withColumn("reason", by_feed)
+    return classified.select(F.inline(F.array(F.struct(*[F.col(c) for c in classified.columns]))))
 
 
-def rejects(judged: DataFrame) -> DataFrame:
+def rejects(classified: DataFrame) -> DataFrame:
     """The rejects table: ``(feed, file_name, line_no, reason, line)``."""
-    return judged.where(F.col("reason").isNotNull()).select("feed", "file_name", "line_no", "reason", "line")
+    return classified.where(F.col("reason").isNotNull()).select("feed", "file_name", "line_no", "reason", "line")
 
 
 def _stored_id() -> Column:
@@ -113,13 +113,13 @@ def _stored_id() -> Column:
     return F.when(t.startswith("H"), t).otherwise(F.concat(F.lit("H"), p, ids.check_digit(p).cast("string")))
 
 
-def parse_employees(judged: DataFrame) -> DataFrame:
+def parse_employees(classified: DataFrame) -> DataFrame:
     """Typed employee rows of the accepted employee lines.
 
     Names turn TAB back into comma and are otherwise kept exactly; an
     empty flag stays NULL.
     """
-    return judged.where((F.col("feed") == schemas.EMPLOYEES_FEED) & F.col("reason").isNull()).select(
+    return classified.where((F.col("feed") == schemas.EMPLOYEES_FEED) & F.col("reason").isNull()).select(
         "file_name",
         "line_no",
         _stored_id().alias("employee_id"),
@@ -144,15 +144,15 @@ def attendance_values() -> list[Column]:
     return cols
 
 
-def parse_attendances(judged: DataFrame) -> DataFrame:
+def parse_attendances(classified: DataFrame) -> DataFrame:
     """Typed rows of the accepted attendance lines (one per line)."""
-    return judged.where((F.col("feed") == schemas.ATTENDANCES_FEED) & F.col("reason").isNull()).select(
+    return classified.where((F.col("feed") == schemas.ATTENDANCES_FEED) & F.col("reason").isNull()).select(
         "file_name", "line_no", *attendance_values()
     )
 
 
-def judged_table(judged: DataFrame) -> DataFrame:
-    """Every judged line in one table: key, reason, the raw text for
+def classified_table(classified: DataFrame) -> DataFrame:
+    """Every classified line in one table: key, reason, the raw text for
     rejected lines only, and the typed values of both feeds (NULL where a
     value does not belong to the line's feed). Written once, it serves the
     rejects table and both parsed batches without parsing again."""
@@ -170,7 +170,7 @@ def judged_table(judged: DataFrame) -> DataFrame:
         F.when(emp, F.col("_n5")).alias("is_valid"),
     ]
     cols += attendance_values()[1:]
-    out = judged.select(*cols)
+    out = classified.select(*cols)
     typed = schemas.ATTENDANCE_FIELDS[2:4] + schemas.CLOCK_FIELDS + schemas.DURATION_FIELDS
     return out.select(
         *[F.when(att, F.col(c)).alias(c) if c in typed else F.col(c) for c in out.columns]
@@ -178,19 +178,19 @@ def judged_table(judged: DataFrame) -> DataFrame:
 
 
 def rejects_of(table: DataFrame) -> DataFrame:
-    """The rejects of a judged table."""
+    """The rejects of a classified table."""
     return table.where(F.col("reason").isNotNull()).select("feed", "file_name", "line_no", "reason", "line")
 
 
 def employees_of(table: DataFrame) -> DataFrame:
-    """Parsed employee rows of a judged table."""
+    """Parsed employee rows of a classified table."""
     return table.where((F.col("feed") == schemas.EMPLOYEES_FEED) & F.col("reason").isNull()).select(
         "file_name", "line_no", "employee_id", "family_name", "given_name", "is_valid"
     )
 
 
 def attendances_of(table: DataFrame) -> DataFrame:
-    """Parsed attendance rows of a judged table."""
+    """Parsed attendance rows of a classified table."""
     return table.where((F.col("feed") == schemas.ATTENDANCES_FEED) & F.col("reason").isNull()).select(
         "file_name", "line_no", "employee_id", *schemas.ATTENDANCE_FIELDS[2:4], *schemas.CLOCK_FIELDS,
         *schemas.DURATION_FIELDS,

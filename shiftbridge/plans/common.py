@@ -1,8 +1,8 @@
-"""Shared plan fragments: the judged feed lines of a store root.
+"""Shared plan fragments: the classified feed lines of a store root.
 
 ``FeedLines`` builds, lazily and once per job, the chain every feed
 report starts from: scan both feeds, check headers, keep the data lines
-of accepted files, split them and judge them. Nothing is computed until a
+of accepted files, split them and classify them. Nothing is computed until a
 report runs an action; Catalyst then prunes whatever the report does not
 use.
 """
@@ -61,23 +61,23 @@ class FeedLines:
         return feeds.split_fields(spread(feeds.accepted_data_lines(self.scanned)))
 
     @cached_property
-    def judged(self) -> DataFrame:
+    def classified(self) -> DataFrame:
         """Split data lines of accepted files with their reject reason."""
-        return ingest.judge_lines(self.split)
+        return ingest.classify_lines(self.split)
 
     @cached_property
     def rejects(self) -> DataFrame:
-        return ingest.rejects(self.judged)
+        return ingest.rejects(self.classified)
 
     @cached_property
     def employees(self) -> DataFrame:
         """Typed rows of accepted employee lines."""
-        return ingest.parse_employees(self.judged)
+        return ingest.parse_employees(self.classified)
 
     @cached_property
     def attendances(self) -> DataFrame:
         """Typed rows of accepted attendance lines."""
-        return ingest.parse_attendances(self.judged)
+        return ingest.parse_attendances(self.classified)
 
     def feed_split(self, feed: str) -> DataFrame:
         return self.split.where(F.col("feed") == feed)

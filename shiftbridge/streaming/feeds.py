@@ -39,12 +39,12 @@ def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1
     )
 
 
-def _judged(feed: str, lines: DataFrame) -> DataFrame:
+def _classified(feed: str, lines: DataFrame) -> DataFrame:
     fl = FeedLines(
         lines if feed == schemas.EMPLOYEES_FEED else None,
         lines if feed == schemas.ATTENDANCES_FEED else None,
     )
-    return fl.judged
+    return fl.classified
 
 
 def _append(df: DataFrame, path: str, batch_id: int) -> None:
@@ -60,15 +60,15 @@ def merge_batch_writer(feed: str, state_dir: str) -> Callable[[DataFrame, int],
     parse = ingest.parse_employees if table == "employees" else ingest.parse_attendances
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        judged = _judged(feed, batch).persist()
+        classified = _classified(feed, batch).persist()
         try:
-            _append(ingest.rejects(judged), f"{state_dir}/rejects", batch_id)
-            winners = merge.latest_per_key(parse(judged), keys, payload).withColumn(
+            _append(ingest.rejects(classified), f"{state_dir}/rejects", batch_id)
+            winners = merge.latest_per_key(parse(classified), keys, payload).withColumn(
                 "stamp", feeds.delivery_stamp(F.col("file_name"))
             )
             _append(winners.withColumn("processed_at", F.current_timestamp()), f"{state_dir}/changes", batch_id)
         finally:
-            judged.unpersist()
+            classified.unpersist()
 
     return write
 
@@ -78,7 +78,7 @@ def count_batch_writer(state_dir: str) -> Callable[[DataFrame, int], None]:
     appends, per date and employee, the batch's accepted line count."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = ingest.parse_attendances(_judged(schemas.ATTENDANCES_FEED, batch))
+        parsed = ingest.parse_attendances(_classified(schemas.ATTENDANCES_FEED, batch))
         partial = parsed.groupBy("attendance_date", "employee_id").agg(F.count(F.lit(1)).alias("lines"))
         _append(partial, f"{state_dir}/daily", batch_id)
 
@@ -90,7 +90,7 @@ def reject_batch_writer(feed: str, state_dir: str) -> Callable[[DataFrame, int],
     batch's reject counts per file and reason."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = ingest.rejects(_judged(feed, batch)).groupBy("feed", "file_name", "reason").agg(
+        counts = ingest.rejects(_classified(feed, batch)).groupBy("feed", "file_name", "reason").agg(
             F.count(F.lit(1)).alias("lines")
         )
         _append(counts, f"{state_dir}/reject_counts", batch_id)

@@ -1,7 +1,7 @@
 """The feed rules restated line by line in plain Python and run over
 whole test feeds, as an independent check of the Spark jobs.
 
-Every line of both feeds is judged here without Spark; rejects, parsed
+Every line of both feeds is classified here without Spark; rejects, parsed
 rows and last-write-wins winners must equal the Spark results exactly.
 """
 
@@ -86,7 +86,7 @@ def stored_id(t: str) -> str:
     return f"H{p}{(10 - total % 10) % 10}"
 
 
-def judge(feed: str, line: str):
+def classify(feed: str, line: str):
     pieces = line.split(",")
     fields = [p if p != "" else None for p in pieces]
 
@@ -131,7 +131,7 @@ def brute(root: str):
         for r in rows:
             if r["line_no"] == 0 or r["file_name"] not in ok:
                 continue
-            reason, values = judge(feed, clean(r["line"], r["line_no"]))
+            reason, values = classify(feed, clean(r["line"], r["line_no"]))
             if reason:
                 rejects.add((feed, r["file_name"], r["line_no"], reason))
             else:

@@ -1,4 +1,4 @@
-"""End-to-end exchange on small hand-built feeds: judging, upserts,
+"""End-to-end exchange on small hand-built feeds: classifying, upserts,
 restart, refusal and the export files.
 
 The names and IDs below are made up for the tests.
