@@ -37,10 +37,14 @@ def write_feed(
 
     ``partition_by`` names columns (such as a month) that split the output
     into sub-folders, each with its own header-first parts. ``parts=1``
-    writes a single file per folder.
+    writes a single file per folder. The shuffle uses at least
+    ``spark.sql.shuffle.partitions`` tasks whatever ``parts`` is; a task
+    holding several (folder, part) groups writes each to its own file,
+    and the sort puts each group's header first.
     """
     spark = lines.sparkSession
-    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts or tasks
     keys = list(partition_by or [])
     data = lines.select(*keys, "line").withColumn("part", F.pmod(F.xxhash64("line"), F.lit(parts)).cast("int"))
     data = data.withColumn("_head", F.lit(False))
@@ -52,7 +56,7 @@ def write_feed(
     heads = heads.select(*keys, F.lit(header).alias("line"), "part", F.lit(True).alias("_head"))
     out = (
         data.unionByName(heads)
-        .repartition(parts, *keys, "part")
+        .repartition(max(parts, tasks), *keys, "part")
         .sortWithinPartitions(*keys, "part", F.col("_head").desc())
         .drop("_head")
     )

@@ -31,10 +31,12 @@ from shiftbridge.sources import feeds
 
 
 def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of feed lines from a landing folder of Parquet files."""
+    """A stream of feed lines from a landing folder of Parquet files
+    (sub-folders included)."""
     return (
         spark.readStream.schema(schemas.FEED_LINES)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", "true")
         .parquet(landing)
     )
 
