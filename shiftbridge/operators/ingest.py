@@ -157,8 +157,17 @@ def classified_table(classified: DataFrame) -> DataFrame:
     value does not belong to the line's feed). Written once, it serves the
     rejects table and both parsed batches without parsing again."""
     emp = F.col("feed") == schemas.EMPLOYEES_FEED
-    att = ~emp
-    cols = [
+    att = F.col("feed") == schemas.ATTENDANCES_FEED
+    typed_attendance = [
+        ("attendance_date", F.col("_date")),
+        ("attendance_type_code", field(4)),
+        *[(c, F.col(f"_c{5 + i}")) for i, c in enumerate(schemas.CLOCK_FIELDS)],
+        *[
+            (c, F.when(field(9 + i).isNull(), F.lit(0)).otherwise(F.col(f"_n{9 + i}")))
+            for i, c in enumerate(schemas.DURATION_FIELDS)
+        ],
+    ]
+    return classified.select(
         "feed",
         "file_name",
         "line_no",
@@ -168,12 +177,7 @@ def classified_table(classified: DataFrame) -> DataFrame:
         F.when(emp, values.import_name(field(3))).alias("family_name"),
         F.when(emp, values.import_name(field(4))).alias("given_name"),
         F.when(emp, F.col("_n5")).alias("is_valid"),
-    ]
-    cols += attendance_values()[1:]
-    out = classified.select(*cols)
-    typed = schemas.ATTENDANCE_FIELDS[2:4] + schemas.CLOCK_FIELDS + schemas.DURATION_FIELDS
-    return out.select(
-        *[F.when(att, F.col(c)).alias(c) if c in typed else F.col(c) for c in out.columns]
+        *[F.when(att, expr).alias(name) for name, expr in typed_attendance],
     )
 
 

@@ -20,14 +20,17 @@ from shiftbridge.operators import ingest
 from shiftbridge.sources import feeds, store
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than the cluster has
-    cores (a few large row groups) before the per-line parsing, which is
-    CPU bound. Scans that already have enough partitions, as any large
-    input does, are left as they are: no shuffle is added at scale."""
+def spread(lines: DataFrame, inputs: list[DataFrame | None]) -> DataFrame:
+    """Spread ``lines`` over the cores when its ``inputs`` (plain scans)
+    arrive in fewer partitions than the cluster has cores, as a few large
+    row groups do, before the CPU-bound per-line parsing. Inputs that
+    already have enough partitions, as any large input does, are left as
+    they are: no shuffle is added at scale. Only the input scans are
+    asked for their partition count, which runs no job."""
     spark = lines.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
+    have = sum(df.rdd.getNumPartitions() for df in inputs if df is not None)
+    if have >= cores:
         return lines
     return lines.repartition(cores)
 
@@ -58,7 +61,8 @@ class FeedLines:
     def split(self) -> DataFrame:
         """Split data lines of accepted files, spread over the cores first
         when the scan arrived in too few partitions."""
-        return feeds.split_fields(spread(feeds.accepted_data_lines(self.scanned)))
+        accepted = feeds.accepted_data_lines(self.scanned)
+        return feeds.split_fields(spread(accepted, [self.employee_lines, self.attendance_lines]))
 
     @cached_property
     def classified(self) -> DataFrame:

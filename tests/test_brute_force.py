@@ -167,3 +167,18 @@ def test_feed_rules_match_brute_force(spark, data_dir, folder):
     want = {k: (o[1], o[2], n) for k, (o, n) in winners.items()}
     got = {(r[0], r[1]): (r[2], r[3], r[4]) for r in feed_reports.last_write_wins(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["odd"])
+def test_classified_table_serves_the_same_rows(spark, data_dir, folder):
+    from shiftbridge.operators import ingest
+    from shiftbridge.plans.common import FeedLines
+
+    fl = FeedLines.from_root(spark, f"{data_dir}/{folder}")
+    table = ingest.classified_table(fl.classified)
+    for derived, direct in (
+        (ingest.rejects_of(table), fl.rejects),
+        (ingest.employees_of(table), fl.employees),
+        (ingest.attendances_of(table), fl.attendances),
+    ):
+        assert sorted(map(repr, derived.collect())) == sorted(map(repr, direct.collect()))
