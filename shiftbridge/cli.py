@@ -63,6 +63,7 @@ def main(argv: list[str] | None = None) -> int:
     imp.add_argument("--line-tables", action="store_true", help="feeds are Parquet line tables")
     imp.add_argument("--batch-ts", required=True, help="UTC time stamped on inserted and updated rows")
     imp.add_argument("--details", action="store_true", help="also load work schedules and timecards")
+    imp.add_argument("--strict-ids", action="store_true", help="refuse numeric IDs of more than six digits")
 
     exp = sub.add_parser("export", help="write the employee and attendance export files")
     exp.add_argument("--store", required=True)
@@ -89,6 +90,7 @@ def main(argv: list[str] | None = None) -> int:
             args.out,
             args.batch_ts,
             details=args.details,
+            strict_ids=args.strict_ids,
         )
         for name, path in sorted(published.items()):
             print(f"{name}\t{path}")

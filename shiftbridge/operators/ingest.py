@@ -47,14 +47,17 @@ def typed_fields(split: DataFrame) -> DataFrame:
     return split.select("*", *cols)
 
 
-def _id_too_long() -> Column:
+def _id_too_long(strict: bool = False) -> Column:
     t = F.col("_t")
     nbytes = F.octet_length(t)
-    return (
+    cond = (
         (nbytes > ids.MAX_RAW_ID_BYTES)
         | (t.startswith("H") & (nbytes > ids.MAX_STORED_ID_BYTES))
         | (F.octet_length(field(2)) > ids.MAX_STORED_ID_BYTES)
     )
+    if strict:
+        cond = cond | (t.rlike(r"^[0-9]{7,}$"))
+    return cond
 
 
 def _bad_number(positions: list[int]) -> Column:
@@ -73,10 +76,12 @@ def _bad_id() -> Column:
     return ~(t.startswith("H") | t.rlike(r"^[0-9]+$"))
 
 
-def reject_reason(feed: str) -> Column:
-    """The first failing reason for a typed line of ``feed``, or NULL."""
+def reject_reason(feed: str, strict_ids: bool = False) -> Column:
+    """The first failing reason for a typed line of ``feed``, or NULL.
+    ``strict_ids`` also refuses numeric IDs of more than six digits as
+    id_too_long instead of cutting them to their first six."""
     chain = F.when(F.col("n_fields") < FIELD_COUNTS[feed], F.lit("short_row")).when(
-        _id_too_long(), F.lit("id_too_long")
+        _id_too_long(strict_ids), F.lit("id_too_long")
     )
     if feed == schemas.ATTENDANCES_FEED:
         chain = chain.when(F.col("_date").isNull(), F.lit("bad_date"))
@@ -85,7 +90,7 @@ def reject_reason(feed: str) -> Column:
     return chain.otherwise(F.lit(None).cast("string"))
 
 
-def classify_lines(split: DataFrame) -> DataFrame:
+def classify_lines(split: DataFrame, strict_ids: bool = False) -> DataFrame:
     """Add typed values and ``reason`` to split data lines of both feeds
     (``reason`` NULL = accepted).
 
@@ -94,9 +99,9 @@ def classify_lines(split: DataFrame) -> DataFrame:
     being pushed down to the scan with every typed value inlined, which
     would parse each line twice and before the scan is spread over
     partitions."""
-    by_feed = F.when(F.col("feed") == schemas.EMPLOYEES_FEED, reject_reason(schemas.EMPLOYEES_FEED)).otherwise(
-        reject_reason(schemas.ATTENDANCES_FEED)
-    )
+    by_feed = F.when(
+        F.col("feed") == schemas.EMPLOYEES_FEED, reject_reason(schemas.EMPLOYEES_FEED, strict_ids)
+    ).otherwise(reject_reason(schemas.ATTENDANCES_FEED, strict_ids))
     classified = typed_fields(split).withColumn("reason", by_feed)
     return classified.select(F.inline(F.array(F.struct(*[F.col(c) for c in classified.columns]))))
 

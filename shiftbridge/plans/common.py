@@ -39,6 +39,7 @@ def spread(lines: DataFrame, inputs: list[DataFrame | None]) -> DataFrame:
 class FeedLines:
     employee_lines: DataFrame
     attendance_lines: DataFrame
+    strict_ids: bool = False
 
     @classmethod
     def from_root(cls, spark: SparkSession, root: str) -> "FeedLines":
@@ -67,7 +68,7 @@ class FeedLines:
     @cached_property
     def classified(self) -> DataFrame:
         """Split data lines of accepted files with their reject reason."""
-        return ingest.classify_lines(self.split)
+        return ingest.classify_lines(self.split, self.strict_ids)
 
     @cached_property
     def rejects(self) -> DataFrame:

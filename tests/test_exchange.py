@@ -205,3 +205,13 @@ def test_restart_gives_the_uninterrupted_result(spark, empty_store, feeds):
         a = loads.read_published(spark, resumed, name).collect()
         b = loads.read_published(spark, clean, name).collect()
         assert sorted(a) == sorted(b)
+
+
+def test_strict_ids_refuse_long_numbers(spark):
+    # Made-up lines: a seven-digit ID and a six-digit one.
+    lines = _lines(spark, EMP_FILE, schemas.EMPLOYEE_HEADER, ["1234567,,A,B,1", "123456,,C,D,1"])
+    loose = FeedLines(lines, None)
+    strict = FeedLines(lines, None, strict_ids=True)
+    assert loose.rejects.count() == 0
+    assert [(r["line_no"], r["reason"]) for r in strict.rejects.collect()] == [(1, "id_too_long")]
+    assert [r["employee_id"] for r in strict.employees.collect()] == ["H1234569"]
