@@ -20,25 +20,27 @@ from shiftbridge.operators import ingest
 from shiftbridge.sources import feeds, store
 
 
-def spread(lines: DataFrame, inputs: list[DataFrame | None]) -> DataFrame:
-    """Spread ``lines`` over the cores when its ``inputs`` (plain scans)
-    arrive in fewer partitions than the cluster has cores, as a few large
-    row groups do, before the CPU-bound per-line parsing. Inputs that
-    already have enough partitions, as any large input does, are left as
-    they are: no shuffle is added at scale. Only the input scans are
-    asked for their partition count, which runs no job."""
-    spark = lines.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    have = sum(df.rdd.getNumPartitions() for df in inputs if df is not None)
-    if have >= cores:
+def spread(lines: DataFrame | None) -> DataFrame | None:
+    """Spread an input scan over the cores when it arrives in fewer
+    partitions than the cluster has cores (one small file, a few large row
+    groups), ahead of the CPU-bound per-line parsing. A scan that already
+    has enough partitions, as any large input does, is left as it is: no
+    shuffle is added at scale. Asking a plain scan for its partition count
+    runs no job."""
+    if lines is None:
+        return None
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
         return lines
     return lines.repartition(cores)
 
 
 @dataclass
 class FeedLines:
-    employee_lines: DataFrame
-    attendance_lines: DataFrame
+    """The feed chain of a job; either feed may be ``None`` (absent)."""
+
+    employee_lines: DataFrame | None
+    attendance_lines: DataFrame | None
     strict_ids: bool = False
 
     @classmethod
@@ -51,7 +53,7 @@ class FeedLines:
     @cached_property
     def scanned(self) -> DataFrame:
         """Cleaned lines of both feeds, headers included."""
-        return feeds.scan_feeds(self.employee_lines, self.attendance_lines)
+        return feeds.scan_feeds(spread(self.employee_lines), spread(self.attendance_lines))
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -60,10 +62,8 @@ class FeedLines:
 
     @cached_property
     def split(self) -> DataFrame:
-        """Split data lines of accepted files, spread over the cores first
-        when the scan arrived in too few partitions."""
-        accepted = feeds.accepted_data_lines(self.scanned)
-        return feeds.split_fields(spread(accepted, [self.employee_lines, self.attendance_lines]))
+        """Split data lines of accepted files."""
+        return feeds.split_fields(feeds.accepted_data_lines(self.scanned))
 
     @cached_property
     def classified(self) -> DataFrame:
