@@ -182,3 +182,103 @@ def test_classified_table_serves_the_same_rows(spark, data_dir, folder):
         (ingest.attendances_of(table), fl.attendances),
     ):
         assert sorted(map(repr, derived.collect())) == sorted(map(repr, direct.collect()))
+
+
+def _by_key(parsed):
+    """Accepted attendance lines grouped by (employee, day), in delivery order."""
+    groups = {}
+    for (feed, file_name, line_no), v in parsed.items():
+        if feed == "attendances":
+            groups.setdefault((v[0], v[1]), []).append(((stamp(file_name), file_name, line_no), v))
+    for lines in groups.values():
+        lines.sort(key=lambda x: x[0])
+    return groups
+
+
+@pytest.mark.parametrize("folder", ["sf0.01"])
+def test_derived_feed_reports_match_brute_force(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    rejects, parsed = brute(root)
+    groups = _by_key(parsed)
+
+    # duplicate_key_report: keys with 2+ lines, distinct files and versions
+    want = {
+        k: (len(ls), len({o[1] for o, _ in ls}), len({v[2:] for _, v in ls}))
+        for k, ls in groups.items()
+        if len(ls) >= 2
+    }
+    got = {(r[0], r[1]): (r[2], r[3], r[4]) for r in feed_reports.duplicate_key_report(spark, root).collect()}
+    assert got == want
+
+    # superseded_feed_lines: every non-winning line, same type code and durations
+    want = {}
+    for ls in groups.values():
+        (wo, wv) = ls[-1]
+        for o, v in ls[:-1]:
+            want[(o[1], o[2])] = (wo[1], wo[2], v[2] == wv[2] and v[7:] == wv[7:])
+    got = {(r[0], r[1]): (r[4], r[5], r[6]) for r in feed_reports.superseded_feed_lines(spark, root).collect()}
+    assert got == want
+
+    # hot_key_profile: top 20 IDs by lines, ties by ID
+    per_emp = {}
+    for (emp, day), ls in groups.items():
+        e = per_emp.setdefault(emp, [0, 0, 0])
+        e[0] += len(ls)
+        e[1] += 1
+        e[2] = max(e[2], len(ls))
+    total = sum(e[0] for e in per_emp.values())
+    top = sorted(per_emp.items(), key=lambda kv: (-kv[1][0], kv[0]))[:20]
+    want = [(i + 1, emp, e[0], round(e[0] / total, 9), e[1], e[2]) for i, (emp, e) in enumerate(top)]
+    got = [
+        (r[0], r[1], r[2], round(r[3], 9), r[4], r[5])
+        for r in feed_reports.hot_key_profile(spark, root).orderBy("rank").collect()
+    ]
+    assert got == want
+
+    # delivery_lag_profile: weeks between delivery day and attendance date
+    want = {}
+    for (feed, file_name, line_no), v in parsed.items():
+        if feed != "attendances":
+            continue
+        s = stamp(file_name)
+        lag = (dt.date(int(s[:4]), int(s[4:6]), int(s[6:8])) - v[1]).days
+        k = (file_name, lag // 7)
+        want[k] = want.get(k, 0) + 1
+    got = {(r[0], r[1]): r[2] for r in feed_reports.delivery_lag_profile(spark, root).collect()}
+    assert got == want
+
+    # import_reconciliation: per accepted file, read = accepted + rejected
+    rej_per_file = {}
+    for feed, file_name, line_no, reason in rejects:
+        c = rej_per_file.setdefault((feed, file_name), [0, 0])
+        c[0] += 1
+        c[1] += reason == "missing_id" and feed == "attendances"
+    acc_per_file = {}
+    for feed, file_name, line_no in parsed:
+        acc_per_file[(feed, file_name)] = acc_per_file.get((feed, file_name), 0) + 1
+    for r in feed_reports.import_reconciliation(spark, root).collect():
+        key = (r["feed"], r["file_name"])
+        if not r["header_ok"]:
+            assert (r["lines_read"], r["accepted"], r["rejected"], r["keyless"]) == (0, 0, 0, 0)
+            continue
+        assert r["rejected"] == rej_per_file.get(key, [0, 0])[0]
+        assert r["keyless"] == rej_per_file.get(key, [0, 0])[1]
+        assert r["accepted"] == acc_per_file.get(key, 0)
+        assert r["lines_read"] == r["accepted"] + r["rejected"]
+
+    # employee_change_history: a version starts where the values change
+    emp_lines = {}
+    for (feed, file_name, line_no), v in parsed.items():
+        if feed == "employees":
+            emp_lines.setdefault(v[0], []).append(((stamp(file_name), file_name, line_no), v[1:]))
+    want = {}
+    for emp, ls in emp_lines.items():
+        ls.sort(key=lambda x: x[0])
+        prev, version = object(), 0
+        for o, vals in ls:
+            if vals != prev:
+                version += 1
+                want[(emp, version)] = (o[1], o[2], *vals)
+            prev = vals
+    got = {(r[0], r[1]): (r[2], r[3], r[4], r[5], r[6]) for r in feed_reports.employee_change_history(spark, root).collect()}
+    assert got == want
