@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shiftbridge import schemas
-from shiftbridge.plans import feed_reports
+from shiftbridge.plans import feed_reports, id_reports
 
 NUMBER = re.compile(r"[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?")
 SEP_DATE = re.compile(r"([0-9]{4})[/.-]([0-9]{1,2})[/.-]([0-9]{1,2})")
@@ -282,3 +282,60 @@ def test_derived_feed_reports_match_brute_force(spark, data_dir, folder):
             prev = vals
     got = {(r[0], r[1]): (r[2], r[3], r[4], r[5], r[6]) for r in feed_reports.employee_change_history(spark, root).collect()}
     assert got == want
+
+
+def _accepted_data_lines(root: str):
+    expected = {"employees": schemas.EMPLOYEE_HEADER, "attendances": schemas.ATTENDANCE_HEADER}
+    for feed, table in (("employees", "employee_feed"), ("attendances", "attendance_feed")):
+        rows = pq.read_table(f"{root}/{table}.parquet").to_pylist()
+        ok = {r["file_name"] for r in rows if r["line_no"] == 0 and clean(r["line"], 0) == expected[feed]}
+        for r in rows:
+            if r["line_no"] > 0 and r["file_name"] in ok:
+                yield feed, r["file_name"], r["line_no"], clean(r["line"], r["line_no"]).split(",")
+
+
+def _id_error(raw: str):
+    t = raw.strip(" ")
+    if t == "":
+        return None, "missing_id"
+    if t.startswith("H"):
+        return (t, None) if len(t.encode()) <= 8 else (None, "id_too_long")
+    if len(t.encode()) > 20:
+        return None, "id_too_long"
+    if not re.fullmatch(r"[0-9]+", t):
+        return None, "bad_id"
+    return stored_id(t), None
+
+
+@pytest.mark.parametrize("folder", ["odd"])
+def test_value_dictionaries_match_brute_force(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    lines = list(_accepted_data_lines(root))
+
+    want = {p[0]: _id_error(p[0]) for _, _, _, p in lines if p[0] != ""}
+    got = {r[0]: (r[1], r[2]) for r in id_reports.normalize_employee_ids(spark, root).collect()}
+    assert got == want
+
+    att = [p for feed, _, _, p in lines if feed == "attendances"]
+    want = {}
+    for p in att:
+        if len(p) >= 3 and p[2] != "":
+            d = date(p[2])
+            want.setdefault(p[2], [d, d.strftime("%Y/%m/%d") if d else None, 0])[2] += 1
+    got = {r[0]: [r[1], r[2], r[3]] for r in feed_reports.feed_dates(spark, root).collect()}
+    assert got == want
+
+    want = {p[i]: clock(p[i]) for p in att for i in range(4, 8) if i < len(p) and p[i] != ""}
+    got = {r[0]: r[1] for r in feed_reports.minutes_to_clock(spark, root).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["odd"])
+def test_feed_as_of_matches_brute_force(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    _, parsed = brute(root)
+    known = {k: v for k, v in parsed.items() if k[0] == "attendances" and stamp(k[1]) <= "202407010000"}
+    groups = _by_key(known)
+    want = {k: (ls[-1][1][2], ls[-1][1][7], ls[-1][1][10], ls[-1][0][1]) for k, ls in groups.items()}
+    got = {(r[0], r[1]): (r[2], r[3], r[4], r[5]) for r in feed_reports.attendance_feed_as_of(spark, root).collect()}
+    assert got == want
