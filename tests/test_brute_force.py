@@ -339,3 +339,56 @@ def test_feed_as_of_matches_brute_force(spark, data_dir, folder):
     want = {k: (ls[-1][1][2], ls[-1][1][7], ls[-1][1][10], ls[-1][0][1]) for k, ls in groups.items()}
     got = {(r[0], r[1]): (r[2], r[3], r[4], r[5]) for r in feed_reports.attendance_feed_as_of(spark, root).collect()}
     assert got == want
+
+
+def _naive(ts):
+    return ts.astimezone(dt.timezone.utc).replace(tzinfo=None) if ts is not None and ts.tzinfo else ts
+
+
+@pytest.mark.parametrize("folder", ["odd"])
+def test_upserts_match_brute_force(spark, data_dir, folder):
+    from shiftbridge.plans import jobs
+
+    root = f"{data_dir}/{folder}"
+    _, parsed = brute(root)
+    batch_ts = dt.datetime(2024, 10, 8, 12, 0, 0)
+
+    winners = {k: ls[-1][1] for k, ls in _by_key(parsed).items()}
+    stored = pq.read_table(f"{root}/attendances.parquet").to_pylist()
+    want, matched = [], set()
+    for r in stored:
+        key = (r["employee_id"], r["attendance_date"])
+        w = winners.get(key) if r["attendance_date"] is not None else None
+        if w is None:
+            want.append((*key, r["attendance_type_code"], r["working_minutes"], r["absence_minutes"],
+                         r["over_time_minutes"], r["midnight_working_minutes"], r["over_60_over_time_minutes"],
+                         _naive(r["creation_date"]), _naive(r["last_update_date"])))
+        else:
+            matched.add(key)
+            want.append((*key, w[2], w[7], w[9], w[10], w[11], w[12], _naive(r["creation_date"]), batch_ts))
+    for key, w in winners.items():
+        if key not in matched:
+            want.append((*key, w[2], w[7], w[9], w[10], w[11], w[12], batch_ts, batch_ts))
+    got = [tuple(_naive(v) if isinstance(v, dt.datetime) else v for v in r) for r in
+           jobs.upsert_attendances(spark, root).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+    emp_win = {}
+    for (feed, file_name, line_no), v in parsed.items():
+        if feed == "employees":
+            order = (stamp(file_name), file_name, line_no)
+            if v[0] not in emp_win or emp_win[v[0]][0] < order:
+                emp_win[v[0]] = (order, v)
+    want = []
+    for r in pq.read_table(f"{root}/employees.parquet").to_pylist():
+        w = emp_win.pop(r["employee_id"], None)
+        if w is None:
+            want.append((r["employee_id"], r["family_name"], r["given_name"], r["is_valid"],
+                         _naive(r["creation_date"]), _naive(r["last_update_date"])))
+        else:
+            want.append((r["employee_id"], *w[1][1:], _naive(r["creation_date"]), batch_ts))
+    for emp, (_, v) in emp_win.items():
+        want.append((emp, *v[1:], batch_ts, batch_ts))
+    got = [tuple(_naive(v) if isinstance(v, dt.datetime) else v for v in r) for r in
+           jobs.upsert_employees(spark, root).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
