@@ -392,3 +392,71 @@ def test_upserts_match_brute_force(spark, data_dir, folder):
     got = [tuple(_naive(v) if isinstance(v, dt.datetime) else v for v in r) for r in
            jobs.upsert_employees(spark, root).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("folder", ["odd"])
+def test_detail_upserts_and_diffs_match_brute_force(spark, data_dir, folder):
+    from shiftbridge.plans import jobs
+
+    root = f"{data_dir}/{folder}"
+    _, parsed = brute(root)
+    batch_ts = dt.datetime(2024, 10, 8, 12, 0, 0)
+    groups = _by_key(parsed)
+
+    def detail(table, cols, pick):
+        win = {}
+        for key, ls in groups.items():
+            kept = [v for _, v in ls if v[pick[0]] is not None or v[pick[1]] is not None]
+            if kept:
+                win[key] = kept[-1]
+        want, matched = [], set()
+        for r in pq.read_table(f"{root}/{table}.parquet").to_pylist():
+            key = (r["employee_id"], r["attendance_date"])
+            w = win.get(key) if key[1] is not None else None
+            if w is None:
+                want.append((*key, *[r[c] for c in cols], _naive(r["creation_date"]), _naive(r["last_update_date"])))
+            else:
+                matched.add(key)
+                want.append((*key, *cols_of(w, cols), _naive(r["creation_date"]), batch_ts))
+        for key, w in win.items():
+            if key not in matched:
+                want.append((*key, *cols_of(w, cols), batch_ts, batch_ts))
+        return sorted(want, key=repr)
+
+    def cols_of(v, cols):
+        index = {"scheduled_start_time": 3, "scheduled_end_time": 4, "start_time": 5, "end_time": 6, "breaking_minutes": 8}
+        return [v[index[c]] for c in cols]
+
+    def got(df):
+        return sorted((tuple(_naive(x) if isinstance(x, dt.datetime) else x for x in r) for r in df.collect()), key=repr)
+
+    ws_cols = ["scheduled_start_time", "scheduled_end_time", "breaking_minutes"]
+    assert got(jobs.upsert_work_schedules(spark, root)) == detail("work_schedules", ws_cols, (3, 4))
+    assert got(jobs.upsert_timecards(spark, root)) == detail("timecards", ["start_time", "end_time"], (5, 6))
+
+    # changed_field_diff: stored rows matched by a winner, per changed value
+    names = ["attendance_type_code", "working_minutes", "absence_minutes", "over_time_minutes",
+             "midnight_working_minutes", "over_60_over_time_minutes"]
+    positions = [2, 7, 9, 10, 11, 12]
+    want = []
+    for r in pq.read_table(f"{root}/attendances.parquet").to_pylist():
+        key = (r["employee_id"], r["attendance_date"])
+        if key[1] is None or key not in groups:
+            continue
+        w = groups[key][-1][1]
+        for name, pos in zip(names, positions):
+            old, new = r[name], w[pos]
+            if old != new:
+                want.append((*key, name, None if old is None else str(old), None if new is None else str(new)))
+    assert got(feed_reports.changed_field_diff(spark, root)) == sorted(want, key=repr)
+
+    # store_feed_gaps: keys of the first half-year on one side only
+    lo, hi = dt.date(2024, 1, 1), dt.date(2024, 6, 30)
+    store_keys = {
+        (r["employee_id"], r["attendance_date"])
+        for r in pq.read_table(f"{root}/attendances.parquet").to_pylist()
+        if r["attendance_date"] is not None and lo <= r["attendance_date"] <= hi
+    }
+    feed_keys = {k for k in groups if lo <= k[1] <= hi}
+    want = [("store_only", *k) for k in store_keys - feed_keys] + [("feed_only", *k) for k in feed_keys - store_keys]
+    assert got(feed_reports.store_feed_gaps(spark, root)) == sorted(want, key=repr)
