@@ -109,6 +109,26 @@ def change_log(merged: DataFrame, table_name: str, keys: list[str]) -> DataFrame
     )
 
 
+def batch_change_log(target: DataFrame, batch: DataFrame, table_name: str, keys: list[str]) -> DataFrame:
+    """The change log of merging ``batch`` into ``target`` without the
+    merged table: batch keys, marked ``update`` when the stored table has
+    the key. Reads only the key columns of the stored table."""
+    hit = (
+        target.select(*keys)
+        .join(batch.select(*keys), keys, "left_semi")
+        .distinct()
+        .withColumn("_hit", F.lit(True))
+    )
+    log = batch.select(*keys).join(hit, keys, "left")
+    date = F.col("attendance_date") if "attendance_date" in keys else F.lit(None).cast("date")
+    return log.select(
+        F.lit(table_name).alias("table_name"),
+        F.col("employee_id"),
+        date.alias("attendance_date"),
+        F.when(F.col("_hit"), F.lit(UPDATE)).otherwise(F.lit(INSERT)).alias("action"),
+    )
+
+
 def change_counts(merged: DataFrame, table_name: str) -> DataFrame:
     """Rows inserted, stored rows updated and untouched, and rows after."""
     a = F.col("_action")
