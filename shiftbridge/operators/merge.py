@@ -95,20 +95,6 @@ def new_table(merged: DataFrame) -> DataFrame:
     return merged.drop("_action")
 
 
-def change_log(merged: DataFrame, table_name: str, keys: list[str]) -> DataFrame:
-    """One row per batch key: ``update`` when a stored row had the key,
-    else ``insert``. Repeated stored rows of one key give one row."""
-    touched = merged.where(F.col("_action") != KEEP)
-    log = touched.groupBy(*keys).agg(F.max(F.col("_action") == UPDATE).alias("_upd"))
-    date = F.col("attendance_date") if "attendance_date" in keys else F.lit(None).cast("date")
-    return log.select(
-        F.lit(table_name).alias("table_name"),
-        F.col("employee_id"),
-        date.alias("attendance_date"),
-        F.when(F.col("_upd"), F.lit(UPDATE)).otherwise(F.lit(INSERT)).alias("action"),
-    )
-
-
 def batch_change_log(target: DataFrame, batch: DataFrame, table_name: str, keys: list[str]) -> DataFrame:
     """The change log of merging ``batch`` into ``target`` without the
     merged table: batch keys, marked ``update`` when the stored table has
