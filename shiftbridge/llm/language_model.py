@@ -28,8 +28,8 @@ from shiftbridge.llm.toxicity import held_out
 from shiftbridge.llm.work import hash_words, slices, stored
 
 COMMON_SHARE = 500
-PART_TOKENS = 2_000_000
-CHUNK_BYTES = 12 << 20
+PART_TOKENS = 1_000_000
+CHUNK_BYTES = 6 << 20
 MOST_CHUNK_TEXTS = 1 << 15
 SWEEPS, KEPT = 3, 2
 STRENGTH = 10.0
