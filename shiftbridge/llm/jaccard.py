@@ -8,9 +8,14 @@ agree on a part meet in its tile. There, hashed bitmaps bound the overlap from
 above by their bit counts, and only pairs that pass get their sorted shingles
 intersected.
 
-Equal sets are one node of the graph of links. A tile first links its members
-to one of them; only members that remain in different components are compared
-with each other.
+A passage that many documents share fills some parts alone, and so brings
+unlike sets together in large tiles. Alike sets agree on some more parts than
+one. A set with few parts in large tiles therefore leaves these: whatever is
+alike also meets it in a small one.
+
+Equal sets are one node of the graph of links. In a few rounds, each set is
+compared with one member of the tiles it is in; only members that then remain in
+different components are all compared with each other.
 """
 
 from __future__ import annotations
@@ -19,13 +24,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftbridge.llm.components import connected_components
 from shiftbridge.llm.work import hash_words, mix, slices, stored
 
-BITMAP_BITS = 2048
+BITMAP_WORDS = 16
+LARGE_TILE = 16
+STAR_ROUNDS = 3
+FIRST_TILES = 8
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -70,24 +78,26 @@ class Bands:
 
     def parts(self, band: int) -> tuple[int, int]:
         """The number of parts for pairs whose larger set is in ``band``, and
-        how many of them may be empty in a set before these count as well;
-        (0, 0) where only equal sets are alike.
+        how many of them a set may leave out of the comparison; (0, 0) where
+        only equal sets are alike.
 
         Two alike sets of n and m shingles differ in at most
         (100 - least) (n + m) / (100 + least) of them, and each spoils one
-        part. With ``spare`` + 1 parts more than that, either one that both
-        sets fill is equal, or both have more than ``spare`` empty parts.
+        part. With ``spare`` + 1 parts more than that, they agree on more than
+        ``spare`` parts.
         """
         self.band(self.edges[-1] if band + 1 >= len(self.edges) else 1)
         differ = (100 - self.least) * 2 * (self.edges[band + 1] - 1) // (100 + self.least)
-        spare = 2 + differ // 50
+        spare = 2 + differ // 8
         return (differ + 1 + spare, spare) if differ else (0, 0)
 
 
-def part_signatures(shingles: np.ndarray, bands: Bands) -> np.ndarray:
+def part_signatures(shingles: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
     """The signatures of a set's parts, as the larger set of a pair in its own
-    band and as the smaller one in the next."""
-    own, out = bands.band(len(shingles)), []
+    band and as the smaller one in the next; and with each, how many more
+    parts of that band the set may leave out (plus 256 in odd bands). Empty
+    parts are left out first, if there aren't too many."""
+    own, out, more = bands.band(len(shingles)), [], []
     spread = mix(shingles + _STEP)
     for band in (own, own + 1):
         parts, spare = bands.parts(band)
@@ -98,14 +108,24 @@ def part_signatures(shingles: np.ndarray, bands: Bands) -> np.ndarray:
         np.add.at(sums, place, spread)
         empty = np.bincount(place, minlength=parts) == 0
         signatures = mix(sums + np.arange(1, parts + 1, dtype=np.uint64) * _STEP + np.uint64(band << 40))
-        out.append(signatures if empty.sum() > spare else signatures[~empty])
-    return np.concatenate(out).view(np.int64) if out else np.empty(0, np.int64)
+        left = spare - int(empty.sum())
+        out.append(signatures if left < 0 else signatures[~empty])
+        more.append(np.full(len(out[-1]), min(max(left, -1), 250) + band % 2 * 256, np.int32))
+    return (np.concatenate(out).view(np.int64), np.concatenate(more)) if out else (np.empty(0, np.int64), np.empty(0, np.int32))
 
 
-def bitmap(shingles: np.ndarray) -> bytes:
-    bits = np.zeros(BITMAP_BITS, bool)
-    bits[(shingles >> np.uint64(53)).astype(np.int64)] = True
-    return np.packbits(bits).tobytes()
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    bits = np.zeros(BITMAP_WORDS * 64, bool)
+    bits[(shingles % np.uint64(len(bits))).astype(np.int64)] = True
+    return np.packbits(bits).view(np.int64)
+
+
+def may_be_alike(least: int) -> Column:
+    """Whether the bitmaps of the sets a and b leave room for the similarity:
+    each bit in which they differ is a shingle that only one set has."""
+    differ = sum((F.bit_count(F.col("a_bits")[i].bitwiseXOR(F.col("b_bits")[i])) for i in range(BITMAP_WORDS)), F.lit(0))
+    both = F.col("a_size") + F.col("b_size")
+    return (100 + least) * (both - differ) >= 2 * least * both
 
 
 def _sizes(docs: DataFrame, words: int) -> DataFrame:
@@ -121,27 +141,32 @@ def _sizes(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _tiles(docs: DataFrame, words: int, least: int) -> DataFrame:
-    """signature, node and the smallest node of its tile, for all tiles in
-    which different sets meet. A task gives each set once, however many
-    copies of it there are."""
+    """signature and node for all tiles in which different sets meet. A task
+    gives each set once, however many copies of it there are."""
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands, seen = Bands(least), set()
         for batch in batches:
             for _, part in slices(batch.column(1)):
-                signatures, nodes = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+                signatures, may_leave, nodes = [np.empty(0, np.int64)], [np.empty(0, np.int32)], [np.empty(0, np.int64)]
                 for shingles in shingle_sets(part, words):
                     node = set_hash(shingles)
                     if len(shingles) and node not in seen:
                         seen.add(node)
-                        signatures.append(part_signatures(shingles, bands))
-                        nodes.append(np.full(len(signatures[-1]), node))
-                yield pa.record_batch([pa.array(np.concatenate(signatures)), pa.array(np.concatenate(nodes))], names=["signature", "node"])
+                        own, more = part_signatures(shingles, bands)
+                        signatures.append(own)
+                        may_leave.append(more)
+                        nodes.append(np.full(len(own), node))
+                yield pa.record_batch([pa.array(np.concatenate(x)) for x in (signatures, nodes, may_leave)], names=["signature", "node", "may_leave"])
 
     tile = Window.partitionBy("signature")
-    rows = docs.mapInArrow(of, "signature long, node long")
-    rows = rows.select("signature", "node", F.min("node").over(tile).alias("pivot"), F.max("node").over(tile).alias("last"))
-    return rows.where("pivot < last").drop("last")
+    rows = docs.mapInArrow(of, "signature long, node long, may_leave int")
+    rows = rows.select("*", F.min("node").over(tile).alias("first"), F.max("node").over(tile).alias("last"), F.count("*").over(tile).alias("members"))
+    rows = stored(rows.where("first < last").select("signature", "node", "may_leave", (F.col("members") > LARGE_TILE).alias("large")), "all_tiles")
+    # may_leave only differs between the two bands of a set.
+    large = rows.where("large").groupBy("node", "may_leave").count()
+    leaving = stored(large.where("count <= may_leave % 256 and may_leave <> 255").select("node", "may_leave", F.lit(True).alias("large")), "leaving_sets")
+    return rows.join(leaving, ["node", "may_leave", "large"], "left_anti").select("signature", "node")
 
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
@@ -152,25 +177,25 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
             for _, part in slices(batch.column(1)):
                 sets = shingle_sets(part, words)
                 yield pa.record_batch(
-                    [pa.array([set_hash(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array([bitmap(s) for s in sets], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())],
+                    [pa.array([set_hash(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array([bitmap(s) for s in sets], pa.list_(pa.int64())), pa.array([s.tobytes() for s in sets], pa.binary())],
                     names=["node", "size", "bits", "shingles"],
                 )
 
-    return docs.mapInArrow(of, "node long, size long, bits binary, shingles binary")
+    return docs.mapInArrow(of, "node long, size long, bits array<long>, shingles binary")
 
 
-def _alike(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets are alike."""
+def _side(rows: DataFrame, end: str) -> DataFrame:
+    return rows.select(*[F.col(c).alias(f"{end}_{c}" if c != "node" else end) for c in rows.columns])
+
+
+def _close(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
+    """The pairs (a, b) of nodes that their bitmaps don't rule out."""
     slim = sets.select("node", "size", "bits")
-    side = lambda rows, end: rows.select(*[F.col(c).alias(f"{end}_{c}" if c != "node" else end) for c in rows.columns])
-    both = pairs.join(side(slim, "a"), "a").join(side(slim, "b"), "b")
+    return pairs.join(_side(slim, "a"), "a").join(_side(slim, "b"), "b").where(may_be_alike(least)).select("a", "b")
 
-    @F.arrow_udf("boolean")
-    def possible(a_size: pa.Array, b_size: pa.Array, a_bits: pa.Array, b_bits: pa.Array) -> pa.Array:
-        rows = [np.frombuffer(b"".join(x.to_pylist()), np.uint64).reshape(-1, BITMAP_BITS // 64) for x in (a_bits, b_bits)]
-        sizes = a_size.to_numpy() + b_size.to_numpy()
-        common = (sizes - np.bitwise_count(rows[0] ^ rows[1]).sum(1, dtype=np.int64)) // 2
-        return pa.array(100 * common >= least * (sizes - common))
+
+def _alike(close: DataFrame, sets: DataFrame, least: int) -> DataFrame:
+    """The pairs (a, b) of nodes whose sets are alike."""
 
     @F.arrow_udf("boolean")
     def linked(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -181,12 +206,28 @@ def _alike(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
             out.append(100 * common >= least * (len(x) + len(y) - common))
         return pa.array(out, pa.bool_())
 
-    close = both.where(possible("a_size", "b_size", "a_bits", "b_bits")).select("a", "b")
     whole = sets.select("node", "shingles")
-    exact = stored(close, "close_pairs").join(side(whole, "a"), "a").join(side(whole, "b"), "b")
+    exact = stored(close, "close_pairs").join(_side(whole, "a"), "a").join(_side(whole, "b"), "b")
     return exact.where(linked("a_shingles", "b_shingles")).select("a", "b")
 
 
+def _open_pairs(open_tiles: DataFrame, sets: DataFrame, least: int) -> DataFrame:
+    """All pairs of nodes that share a tile, lie in different components and
+    may be alike. Near copies share many tiles. Each node carries the first
+    of its tiles, and a pair isn't given again where these show that it
+    shares an earlier one."""
+    first = open_tiles.groupBy("node").agg(F.slice(F.sort_array(F.collect_set("signature")), 1, FIRST_TILES).alias("first"))
+    members = open_tiles.join(sets.select("node", "size", "bits").dropDuplicates(["node"]).join(first, "node"), "node")
+    members = stored(members, "tile_members")
+    a = members.select("signature", F.col("node").alias("a"), *[F.col(c).alias(f"a_{c}") for c in ("component", "size", "bits", "first")])
+    b = members.select(F.col("signature").alias("b_signature"), F.col("node").alias("b"), *[F.col(c).alias(f"b_{c}") for c in ("component", "size", "bits", "first")])
+    earlier = F.array_min(F.array_intersect("a_first", "b_first"))
+    new = F.coalesce(earlier, F.col("signature")) >= F.col("signature")
+    same = F.col("signature") == F.col("b_signature")
+    apart = (F.col("a") < F.col("b")) & (F.col("a_component") != F.col("b_component"))
+    return a.join(b, same & apart & may_be_alike(least) & new).select("a", "b").distinct()
+
+
 def similar_documents(docs: DataFrame, words: int = 5, least: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id, n_shingles and component_id for every row of ``docs``.
 
@@ -205,16 +246,21 @@ def similar_documents(docs: DataFrame, words: int = 5, least: int = 80, id_col:
     texts = docs.join(holders.select("doc_id").distinct(), "doc_id", "left_semi")
     sets = stored(_sets(texts, words), "sets")
 
-    first = tiles.where("node <> pivot").groupBy("node").agg(F.min("pivot").alias("a")).select("a", F.col("node").alias("b"))
-    links = stored(_alike(first, sets, least), "first_links")
-    parts = stored(connected_components(links), "first_components")
-    labelled = tiles.join(parts, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
+    links = None
     tile = Window.partitionBy("signature")
-    open_tiles = labelled.select("*", F.min("component").over(tile).alias("low"), F.max("component").over(tile).alias("high")).where("low < high").drop("low", "high")
-    open_tiles = stored(open_tiles, "open_tiles")
-    other = open_tiles.select("signature", F.col("node").alias("b"), F.col("component").alias("other"))
-    pairs = open_tiles.join(other, "signature").where("node < b and component <> other").select(F.col("node").alias("a"), "b").distinct()
-    links = links.unionByName(_alike(pairs, sets, least))
+    open_tiles = tiles.select("signature", "node", F.col("node").alias("component"))
+    for seed in range(STAR_ROUNDS):
+        # Of the members picked in a set's tiles, the one it meets most often.
+        picked = F.min(F.struct(F.xxhash64(F.lit(seed), "node").alias("order"), "node", "component")).over(tile)
+        met = open_tiles.withColumn("pivot", picked).where("component <> pivot.component").groupBy("node", "pivot.node").count().toDF("b", "a", "count")
+        pairs = met.groupBy("b").agg(F.max(F.struct("count", "a")).alias("most")).select("most.a", "b")
+        found = stored(_alike(_close(pairs, sets, least), sets, least), "star_links")
+        links = links.unionByName(found) if links is not None else found
+        parts = stored(connected_components(links), "components")
+        labelled = tiles.join(parts, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
+        ends = labelled.select("*", F.min("component").over(tile).alias("low"), F.max("component").over(tile).alias("high"))
+        open_tiles = stored(ends.where("low < high").drop("low", "high"), "open_tiles")
+    links = links.unionByName(_alike(_open_pairs(open_tiles, sets, least), sets, least))
     parts = connected_components(links).withColumnRenamed("node", "linked")
 
     rows = sizes.join(parts, F.col("node") == F.col("linked"), "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component"))
