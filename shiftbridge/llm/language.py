@@ -69,7 +69,7 @@ def trigrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_texts(texts: list[str], languages: list[str]) -> TextModel:
-    names = sorted(set(languages))
+    names = sorted(set(languages)) or ["und"]  # undetermined
     counts = np.full((len(names), BUCKETS), 0.5)
     for k, name in enumerate(names):
         own = pa.array([t for t, lang in zip(texts, languages) if lang == name], pa.string())
