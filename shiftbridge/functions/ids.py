@@ -26,8 +26,8 @@ BAD_ID = "bad_id"
 MAX_STORED_ID_BYTES = 8
 MAX_RAW_ID_BYTES = 20
 
-_DIGITS_ONLY = r"^[0-9]+$"
-_STANDARD_FORM = r"^H[0-9]{7}$"
+_DIGITS_ONLY = r"^[0-9]+\z"
+_STANDARD_FORM = r"^H[0-9]{7}\z"
 
 
 def trimmed_id(raw: Column) -> Column:

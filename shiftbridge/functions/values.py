@@ -9,13 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-_SHORT_INT = r"^[+-]?[0-9]{1,9}$"
-_LONG_SAFE = r"^[+-]?[0-9]{1,15}$"
-_SEPARATED_DATE = r"^([0-9]{4})[/.-]([0-9]{1,2})[/.-]([0-9]{1,2})$"
-_COMPACT_DATE = r"^([0-9]{4})([0-9]{2})([0-9]{2})$"
-_WELL_FORMED_CLOCK = r"^[0-9]{2}:[0-5][0-9]$"
+# \z, not $: the latter also matches before a final line break.
+_NUMBER = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
+_LONG_FRACTION = r"^([+-]?[0-9]+\.[0-9]{17})[0-9]+\z"
+_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
+_SHORT_INT = r"^[+-]?[0-9]{1,9}\z"
+_SEPARATED_DATE = r"^(?!0000)([0-9]{4})[/.-]([0-9]{1,2})[/.-]([0-9]{1,2})\z"
+_COMPACT_DATE = r"^(?!0000)([0-9]{4})([0-9]{2})([0-9]{2})\z"
+_WELL_FORMED_CLOCK = r"^[0-9]{2}:[0-5][0-9]\z"
+# Minute counts whose hours, rounded up, are a one and zeros.
+_ALMOST_POWER = r"^59*(4[1-9]|[5-9][0-9])\z"
 
 
 def feed_number(text: Column) -> Column:
@@ -23,11 +26,12 @@ def feed_number(text: Column) -> Column:
     and exponent, after trimming spaces; rounded half away from zero.
     NULL for anything else or for values outside the 32-bit range.
 
-    Plain integers of up to nine digits take a direct cast; only other
-    numbers go through exact decimal arithmetic."""
+    Plain integers of up to nine digits take a direct cast, which gives the
+    same and is cheaper. Only the first digit of a fraction decides, so one
+    too long for a decimal is cut, not rounded twice."""
     t = F.trim(text)
-    exact = F.round(t.try_cast("decimal(38,18)"), 0).try_cast("int")
-    return F.when(t.rlike(_SHORT_INT), t.cast("int")).when(t.rlike(_NUMBER), exact)
+    exact = F.round(F.regexp_replace(t, _LONG_FRACTION, "$1").try_cast("decimal(38,18)"), 0).try_cast("int")
+    return F.when(t.rlike(_SHORT_INT), t.try_cast("int")).when(t.rlike(_NUMBER), exact)
 
 
 def minutes_or_zero(text: Column) -> Column:
@@ -45,15 +49,21 @@ def minutes_to_clock(text: Column) -> Column:
     Hours are ``floor(m / 60)`` and never wrap; minutes keep the sign of
     ``m``. Each part is left-padded with 0 to two characters or cut to its
     first two (6000 gives ``10:00``, -30 gives ``-1:-3``). Anything but an
-    optionally signed run of ASCII digits gives NULL. Counts of up to 15
-    digits use long arithmetic (exact there); longer ones use decimals.
+    optionally signed run of ASCII digits gives NULL. A count may have any
+    number of digits: beyond 15, the first two characters of the hours follow
+    from the leading digits, the minutes from the last two and the sum of
+    the others (every higher power of ten leaves 40 when divided by 60).
     """
     t = F.trim(text)
-    m = t.cast("long")
-    d = t.try_cast("decimal(38,0)")
-    fast = _clock(F.floor(m / F.lit(60.0)), m % 60)
-    slow = _clock(F.floor(d / 60), d % 60)
-    return F.when(t.rlike(_LONG_SAFE), fast).when(t.rlike(_SIGNED_DIGITS) & d.isNotNull(), slow)
+    digits = F.regexp_replace(t, r"^[+-]?0*", "")
+    minus = t.startswith("-")
+    m = F.coalesce(digits.try_cast("long"), F.lit(0)) * F.when(minus, -1).otherwise(1)
+    ones, twos = (F.length(digits) - 2 - F.length(F.translate(F.substring(digits, F.lit(1), F.length(digits) - 2), c, "")) for c in ("147", "258"))
+    rest = (40 * ((ones + 2 * twos) % 3) + F.substring(digits, -2, 2).try_cast("int")) % 60
+    lead = F.floor(F.substring(digits, 1, 15).try_cast("long") / F.lit(60.0))
+    hours = F.when(~minus, lead).when(digits.rlike(_ALMOST_POWER), F.lit(-1)).otherwise(-lead)
+    long_count = _clock(hours, F.when(minus, -rest).otherwise(rest))
+    return F.when(t.rlike(_SIGNED_DIGITS), F.when(F.length(digits) <= 15, _clock(F.floor(m / F.lit(60.0)), m % 60)).otherwise(long_count))
 
 
 def is_well_formed_clock(text: Column) -> Column:
@@ -87,4 +97,4 @@ def export_name(text: Column) -> Column:
 
 def trim_wide(text: Column) -> Column:
     """Remove leading and trailing white space, full-width U+3000 included."""
-    return F.regexp_replace(text, r"^[\s　]+|[\s　]+$", "")
+    return F.regexp_replace(text, r"^[\s　]+|[\s　]+\z", "")

@@ -56,7 +56,7 @@ def _id_too_long(strict: bool = False) -> Column:
         | (F.octet_length(field(2)) > ids.MAX_STORED_ID_BYTES)
     )
     if strict:
-        cond = cond | (t.rlike(r"^[0-9]{7,}$"))
+        cond = cond | (t.rlike(r"^[0-9]{7,}\z"))
     return cond
 
 
@@ -73,7 +73,7 @@ def _missing_id() -> Column:
 
 def _bad_id() -> Column:
     t = F.col("_t")
-    return ~(t.startswith("H") | t.rlike(r"^[0-9]+$"))
+    return ~(t.startswith("H") | t.rlike(r"^[0-9]+\z"))
 
 
 def reject_reason(feed: str, strict_ids: bool = False) -> Column:
@@ -97,8 +97,7 @@ def classify_lines(split: DataFrame, strict_ids: bool = False) -> DataFrame:
     The result passes through a one-row ``inline`` generator. Filters on
     ``reason`` (accepted or rejected lines) then stay above it instead of
     being pushed down to the scan with every typed value inlined, which
-    would parse each line twice and before the scan is spread over
-    partitions."""
+    would parse each line twice."""
     by_feed = F.when(
         F.col("feed") == schemas.EMPLOYEES_FEED, reject_reason(schemas.EMPLOYEES_FEED, strict_ids)
     ).otherwise(reject_reason(schemas.ATTENDANCES_FEED, strict_ids))

@@ -20,21 +20,6 @@ from shiftbridge.operators import ingest
 from shiftbridge.sources import feeds, store
 
 
-def spread(lines: DataFrame | None) -> DataFrame | None:
-    """Spread an input scan over the cores when it arrives in fewer
-    partitions than the cluster has cores (one small file, a few large row
-    groups), ahead of the CPU-bound per-line parsing. A scan that already
-    has enough partitions, as any large input does, is left as it is: no
-    shuffle is added at scale. Asking a plain scan for its partition count
-    runs no job."""
-    if lines is None:
-        return None
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
-        return lines
-    return lines.repartition(cores)
-
-
 @dataclass
 class FeedLines:
     """The feed chain of a job; either feed may be ``None`` (absent)."""
@@ -50,10 +35,20 @@ class FeedLines:
             store.read_feed_lines(spark, root, schemas.ATTENDANCES_FEED),
         )
 
+    def only(self, feed: str) -> "FeedLines":
+        """The chain of one feed alone, so that a job that wants one feed
+        never reads or parses the other. An absent feed leaves the chain as
+        it is, without any line of that feed."""
+        lines = self.employee_lines if feed == schemas.EMPLOYEES_FEED else self.attendance_lines
+        if lines is None:
+            return self
+        own = feed == schemas.EMPLOYEES_FEED
+        return FeedLines(lines if own else None, None if own else lines, self.strict_ids)
+
     @cached_property
     def scanned(self) -> DataFrame:
         """Cleaned lines of both feeds, headers included."""
-        return feeds.scan_feeds(spread(self.employee_lines), spread(self.attendance_lines))
+        return feeds.scan_feeds(self.employee_lines, self.attendance_lines)
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -77,12 +72,13 @@ class FeedLines:
     @cached_property
     def employees(self) -> DataFrame:
         """Typed rows of accepted employee lines."""
-        return ingest.parse_employees(self.classified)
+        return ingest.parse_employees(self.only(schemas.EMPLOYEES_FEED).classified)
 
     @cached_property
     def attendances(self) -> DataFrame:
         """Typed rows of accepted attendance lines."""
-        return ingest.parse_attendances(self.classified)
+        return ingest.parse_attendances(self.only(schemas.ATTENDANCES_FEED).classified)
 
     def feed_split(self, feed: str) -> DataFrame:
-        return self.split.where(F.col("feed") == feed)
+        """Split data lines of one feed."""
+        return self.only(feed).split.where(F.col("feed") == feed)

@@ -50,7 +50,7 @@ def employee_id_collisions(spark: SparkSession, root: str) -> DataFrame:
     because numeric IDs longer than six digits are cut to six."""
     fl = FeedLines.from_root(spark, root)
     t = ids.trimmed_id(field(1))
-    lines = fl.classified.where(F.col("reason").isNull() & t.rlike(r"^[0-9]+$")).select(
+    lines = fl.classified.where(F.col("reason").isNull() & t.rlike(r"^[0-9]+\z")).select(
         t.alias("raw_id"),
         F.regexp_replace(t, r"^0+(?=.)", "").alias("number"),
         ids.normalized_id(field(1)).alias("employee_id"),

@@ -51,7 +51,7 @@ def likely_same_person(spark: SparkSession, root: str) -> DataFrame:
         name_key(F.col("family_name"), F.col("given_name")).alias("match_key"),
         "employee_id",
         F.concat_ws("|", F.coalesce("family_name", F.lit("")), F.coalesce("given_name", F.lit(""))).alias("_exact"),
-        F.col("employee_id").rlike(r"^H[0-9]{7}$").alias("_std"),
+        F.col("employee_id").rlike(r"^H[0-9]{7}\z").alias("_std"),
     )
     groups = keyed.groupBy("match_key").agg(
         F.array_sort(F.collect_set("employee_id")).alias("employee_ids"),

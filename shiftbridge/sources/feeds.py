@@ -24,7 +24,7 @@ FIELD_COUNTS = {
     schemas.ATTENDANCES_FEED: len(schemas.ATTENDANCE_FIELDS),
 }
 
-_STAMP = r"([0-9]{12})\.csv$"
+_STAMP = r"([0-9]{12})\.csv\z"
 
 
 # --------------------------------------------------------------------------
@@ -108,7 +108,7 @@ def read_feed_text(spark: SparkSession, path: str, name_depth: int = 2, glob: st
 
 def clean_line(line: Column, line_no: Column) -> Column:
     """Remove trailing CR/LF characters, and one leading BOM on the header."""
-    stripped = F.regexp_replace(line, r"[\r\n]+$", "")
+    stripped = F.regexp_replace(line, r"[\r\n]+\z", "")
     return F.when(line_no == 0, F.regexp_replace(stripped, "^\ufeff", "")).otherwise(stripped)
 
 

@@ -15,6 +15,7 @@ from shiftbridge import schemas
 from shiftbridge.plans import exports, loads
 from shiftbridge.plans.common import FeedLines
 from shiftbridge.sources import sink, store
+from shiftbridge.sources.feeds import HEADERS
 
 EMP_FILE = "site_001/hr_employees_202405020700.csv"
 ATT_FILE = "site_001/hr_attendances_202405060700.csv"
@@ -207,6 +208,30 @@ def test_restart_gives_the_uninterrupted_result(spark, empty_store, feeds):
         assert sorted(a) == sorted(b)
 
 
+@pytest.mark.parametrize("stop", ["classified", "manifest"])
+def test_restart_after_any_write(spark, empty_store, feeds, stop):
+    out = tempfile.mkdtemp(prefix="restart-") + "/run"
+    with pytest.raises(loads.ImportStopped):
+        _import(spark, empty_store, feeds, out=out, stop_after=stop)
+    _, resumed = _import(spark, empty_store, feeds, out=out)
+    assert loads.published_tables(spark, out) == resumed
+
+
+def test_restart_refuses_other_options(spark, empty_store, feeds):
+    out = tempfile.mkdtemp(prefix="restart-") + "/run"
+    with pytest.raises(loads.ImportStopped):
+        _import(spark, empty_store, feeds, out=out, stop_after="employees")
+    with pytest.raises(ValueError, match="other options"):
+        _import(spark, empty_store, feeds, out=out, strict_ids=True)
+
+
+def test_one_missing_feed_is_refused(spark):
+    header = [("site_001/hr_employees_202405010000.csv", 0, HEADERS["employees"])]
+    lines = {"employees": spark.createDataFrame(header, schemas.FEED_LINES), "attendances": spark.createDataFrame([], schemas.FEED_LINES)}
+    with pytest.raises(loads.FeedRefused, match="attendances"):
+        loads.check_deliveries(lines)
+
+
 def test_strict_ids_refuse_long_numbers(spark):
     # Made-up lines: a seven-digit ID and a six-digit one.
     lines = _lines(spark, EMP_FILE, schemas.EMPLOYEE_HEADER, ["1234567,,A,B,1", "123456,,C,D,1"])

@@ -44,3 +44,16 @@ def test_scan_reads_only_needed_columns(spark, small):
     plan = _plan(store_reports.attendance_month_totals(spark, small))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "creation_date" not in scan and "attendance_type_code" not in scan
+
+
+@pytest.mark.parametrize(
+    ("fn", "own", "other"),
+    [
+        (feed_reports.parse_employees, "employee_feed", "attendance_feed"),
+        (feed_reports.parse_attendances, "attendance_feed", "employee_feed"),
+        (feed_reports.last_write_wins, "attendance_feed", "employee_feed"),
+    ],
+)
+def test_each_feed_is_parsed_on_its_own(spark, small, fn, own, other):
+    scans = [line for line in _plan(fn(spark, small)).splitlines() if "FileScan parquet" in line]
+    assert scans and all(own in s for s in scans) and not any(other in s for s in scans)
