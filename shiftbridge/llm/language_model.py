@@ -30,6 +30,7 @@ from shiftbridge.llm.work import hash_words, slices, stored
 COMMON_SHARE = 500
 PART_TOKENS = 1_000_000
 CHUNK_BYTES = 6 << 20
+SCORED_BYTES = 2 << 20
 MOST_CHUNK_TEXTS = 1 << 15
 SWEEPS, KEPT = 3, 2
 STRENGTH = 10.0
@@ -258,6 +259,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 there = np.flatnonzero(np.bincount(p.text, minlength=len(p.keys)))
                 sums = [np.bincount(p.text, x, len(p.keys))[there] for x in (log, np.log10(count + 0.5), count > 0)]
                 yield pa.record_batch([pa.array(p.keys[there]), *map(pa.array, sums)], names=["key", "score", "base", "n_known"])
+                del p, word, context, log, count, sums
+            pa.default_memory_pool().release_unused()
 
     # One row per common word and context; row 0 stays unused.
     words, places = np.divmod(np.arange((len(common) + 1) * contexts), contexts)
@@ -273,11 +276,12 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     def head_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, part in slices(batch.column(1), CHUNK_BYTES):
+            for at, part in slices(batch.column(1), SCORED_BYTES):
                 _, number, context, text = tokens(part, common)
                 own = number > 0
                 sums = [np.bincount(text[own], x, len(part)) for x in (head_log[(number * contexts + context)[own]], np.log10(word_count + 0.5)[number[own]], (word_count > 0)[number[own]])]
                 yield pa.record_batch([batch.column(0).slice(at, len(part)), pa.array(np.bincount(text, minlength=len(part))), *map(pa.array, sums)], names=["key", "n_tokens", "score", "base", "n_known"])
+            pa.default_memory_pool().release_unused()
 
     ids = rows.select("key", "doc_id", "held_out")
     heads = rows.select("key", "text").mapInArrow(head_scores, "key long, n_tokens long, score double, base double, n_known double")
