@@ -8,9 +8,11 @@ Gibbs sweeps, and a text's probability averages the predictions of several.
 Contexts are the common words (each at least a five-hundredth of all tokens),
 the start of a text, and one restaurant for all other words. So the restaurants
 are few, however large the corpus. The other words are without bound; they are
-dealt to parts by hash with all their occurrences, packed as arrays, and each
-part is seated and scored on its own. Only totals per restaurant and sums per
-text leave it. Common words never move: their counts fit into one small table.
+dealt to parts by hash. A part's counts are seated on their own, and only totals
+per restaurant leave it. To score texts, the occurrences of a part's words pass
+by its counts one chunk of texts after the other, so that a frequent word needs
+no more memory than a rare one. The counts of common words fit into one small
+table, and these words are scored where the texts are read.
 """
 
 from __future__ import annotations
@@ -29,9 +31,8 @@ from shiftbridge.llm.work import hash_words, slices, stored
 
 COMMON_SHARE = 500
 PART_TOKENS = 1_000_000
-CHUNK_BYTES = 6 << 20
-SCORED_BYTES = 2 << 20
-MOST_CHUNK_TEXTS = 1 << 15
+LEAST_ADDED = 500_000
+CHUNK_BYTES = 4 << 20
 SWEEPS, KEPT = 3, 2
 STRENGTH = 10.0
 END = np.uint64(0x9E3779B97F4A7C15)
@@ -116,58 +117,92 @@ def common_words(docs: DataFrame) -> tuple[np.ndarray, int]:
     return (words if len(words) else np.array([END])), total
 
 
-POSTINGS = "part int, keys binary, words binary, counts binary, contexts binary, texts binary, pairs array<int>, pair_counts array<bigint>"
+ROW = "part int, heads boolean, words binary, lengths binary, contexts binary, numbers binary, keys binary"
 
 
-def _postings(docs: DataFrame, common: np.ndarray, parts: int) -> DataFrame:
-    """The other words of each chunk of texts by part, sorted by word, with
-    context and text of every occurrence (its top bit: for training); and for
-    part -1 the chunk's training counts of common words by context."""
+def _row(part: int, words: np.ndarray, contexts: np.ndarray, numbers: np.ndarray, keys: np.ndarray | None = None) -> tuple:
+    """Entries sorted by word, each word written once."""
+    first = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
+    lengths = np.diff(np.append(first, len(words)))
+    return part, False, *(x.tobytes() for x in (words[first], lengths.astype(np.uint32), contexts.astype(np.uint16), numbers)), keys.tobytes() if keys is not None else None
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int32(), pa.bool_(), *[pa.binary()] * 5]
+    columns = zip(*rows) if rows else [()] * len(kinds)
+    return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=["part", "heads", "words", "lengths", "contexts", "numbers", "keys"])
+
+
+def _dealt(words: np.ndarray, parts: int) -> Iterator[tuple[int, slice]]:
+    """The parts of sorted words, and where each begins and ends."""
+    place = (words >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    used, first = np.unique(place, return_index=True)
+    for part, lo, hi in zip(used.tolist(), first, np.append(first[1:], len(words))):
+        yield part, slice(lo, hi)
+
+
+def summed(words: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each different word and context once, in order, with its sum."""
+    if not len(words):
+        return words, contexts, counts
+    order = np.lexsort((contexts, words))
+    words, contexts = words[order], contexts[order]
+    first = np.flatnonzero(np.append(True, (words[1:] != words[:-1]) | (contexts[1:] != contexts[:-1])))
+    return words[first], contexts[first], np.add.reduceat(counts[order], first)
+
+
+def _by_part(rows: DataFrame) -> DataFrame:
+    """All rows of a part one after the other in one task, counts first."""
+    return rows.repartition("part").sortWithinPartitions("part", F.col("keys").isNotNull())
+
+
+def _counted(texts: DataFrame, common: np.ndarray, parts: int) -> DataFrame:
+    """A row for each part: how often its words followed each context. Each
+    common word is a part of its own, below 0; a task sums these over all its
+    texts. Counts are added up as they arrive, never gathered."""
     contexts = len(common) + 2
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at, part in slices(whole.column(2), CHUNK_BYTES):
-                for lo in range(0, len(part), MOST_CHUNK_TEXTS):
-                    chunk = part.slice(lo, MOST_CHUNK_TEXTS)
-                    rows = whole.slice(at + lo, len(chunk))
-                    training = ~rows.column(1).to_numpy(zero_copy_only=False)
-                    keys = rows.column(0).to_numpy().tobytes()
-                    words, number, context, text = tokens(chunk, common)
-                    pair, n = np.unique((number * contexts + context)[(number > 0) & training[text]], return_counts=True)
-                    out = [(-1, None, None, None, None, None, pair.tolist(), n.tolist())]
-                    other = np.flatnonzero(number == 0)
-                    other = other[np.argsort(words[other], kind="stable")]
-                    words, context = words[other], context[other].astype(np.uint16)
-                    text = (text[other] | training[text[other]].astype(np.int64) << 15).astype(np.uint16)
-                    first = np.flatnonzero(np.append(True, words[1:] != words[:-1])) if len(words) else np.empty(0, np.int64)
-                    ends = np.append(first[1:], len(words))
-                    place = (words[first] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-                    edges = np.searchsorted(place, np.arange(parts + 1, dtype=np.uint64))
-                    for p, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
-                        if a < b:
-                            own = slice(first[a], ends[b - 1])
-                            out.append((p, keys, words[first[a:b]].tobytes(), (ends[a:b] - first[a:b]).astype(np.uint32).tobytes(), context[own].tobytes(), text[own].tobytes(), None, None))
-                    kinds = [pa.int32(), *[pa.binary()] * 5, pa.list_(pa.int32()), pa.list_(pa.int64())]
-                    yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=["part", "keys", "words", "counts", "contexts", "texts", "pairs", "pair_counts"])
-
-    return docs.select("key", "held_out", "text").mapInArrow(pack, POSTINGS)
-
-
-class Part:
-    """All occurrences of one part's words."""
-
-    def __init__(self, chunks: list[dict], contexts: int) -> None:
-        own = [np.frombuffer(c["words"], np.uint64) for c in chunks]
-        self.words = np.unique(np.concatenate(own))
-        word = [np.repeat(np.searchsorted(self.words, w), np.frombuffer(c["counts"], np.uint32)) for w, c in zip(own, chunks)]
-        self.pair = np.concatenate([w * contexts + np.frombuffer(c["contexts"], np.uint16) for w, c in zip(word, chunks)])
-        text = np.concatenate([np.frombuffer(c["texts"], np.uint16) for c in chunks])
-        self.text = (text & 0x7FFF).astype(np.int64) + np.repeat(np.cumsum([0, *[len(c["keys"]) // 8 for c in chunks[:-1]]]), [len(w) for w in word])
-        self.keys = np.concatenate([np.frombuffer(c["keys"], np.int64) for c in chunks])
-        self.contexts = contexts
-        self.types, self.count = np.unique(self.pair[text >> 15 == 1], return_counts=True)
-        self.word, self.context = np.divmod(self.types, contexts)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(contexts * contexts, np.int64)
+        for batch in batches:
+            for _, chunk in slices(batch.column(0), CHUNK_BYTES):
+                words, number, context, _ = tokens(chunk, common)
+                pairs += np.bincount((number * contexts + context)[number > 0], minlength=len(pairs))
+                other = number == 0
+                words, context, n = summed(words[other], context[other], np.ones(int(other.sum()), np.int64))
+                yield _batch([_row(part, words[own], context[own], n[own]) for part, own in _dealt(words, parts)])
+            pa.default_memory_pool().release_unused()
+        number, context = np.divmod(np.flatnonzero(pairs), contexts)
+        yield _batch([_row(-n, np.full((number == n).sum(), n, np.uint64), context[number == n], pairs[n * contexts : (n + 1) * contexts][context[number == n]]) for n in np.unique(number).tolist()])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, held, size, added = None, [], 0, 0
+        for batch in batches:
+            for row in _rows(batch):
+                if row["part"] != part:
+                    if held:
+                        yield _batch([_row(part, *summed(*map(np.concatenate, zip(*held))))])
+                    part, held, size, added = row["part"], [], 0, 0
+                held.append((np.repeat(row["words"], row["lengths"]), row["contexts"], row["numbers"]))
+                added += len(row["contexts"])
+                if added > size + LEAST_ADDED:
+                    held, added = [summed(*map(np.concatenate, zip(*held)))], 0
+                    size = len(held[0][0])
+        if held:
+            yield _batch([_row(part, *summed(*map(np.concatenate, zip(*held))))])
+
+    return _by_part(texts.select("text").mapInArrow(count, ROW)).mapInArrow(add, ROW)
+
+
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """Rows of ``_batch`` with their arrays."""
+    kinds = {"words": np.uint64, "lengths": np.uint32, "contexts": np.uint16, "numbers": np.int64, "keys": np.int64}
+    columns = dict(zip(batch.schema.names, batch.columns))
+    for i in range(len(batch)):
+        values = {c: columns[c][i] for c in kinds}
+        yield {"part": columns["part"][i].as_py(), "heads": columns["heads"][i].as_py()} | {
+            c: np.frombuffer(v.as_buffer(), kinds[c]) if v.is_valid and len(v.as_buffer()) else np.empty(0, kinds[c]) for c, v in values.items()
+        } | {"counts": not values["keys"].is_valid}
 
 
 def _totals(word: np.ndarray, context: np.ndarray, count: np.ndarray, state: Seating | None, seed: int, contexts: int) -> pd.DataFrame:
@@ -198,6 +233,75 @@ def _probabilities(word: np.ndarray, context: np.ndarray, count: np.ndarray, sta
     return seated, [np.bincount(word, t) if len(word) else np.zeros(0) for t in seated]
 
 
+@dataclass
+class Scores:
+    """Log probabilities of some words under the kept seatings. The last entry
+    of each array stands for what training lacks."""
+
+    states: list[Seating]
+    words: np.ndarray
+    count: np.ndarray
+    word_tables: list[np.ndarray]
+    types: np.ndarray
+    logs: np.ndarray
+
+    @classmethod
+    def of(cls, words: np.ndarray, lengths: np.ndarray, context: np.ndarray, count: np.ndarray, states: list[Seating], seed: int) -> Scores:
+        word, context = np.repeat(np.arange(len(words)), lengths), context.astype(np.int64)
+        seated, by_word = _probabilities(word, context, count, states, seed)
+        logs = _mean_log(states, context, count, seated, [t[word] for t in by_word])
+        last = lambda x, end: np.append(x, np.array([end], x.dtype))
+        return cls(states, last(words, 2**64 - 1), last(np.bincount(word, count, len(words)), 0), [last(t, 0) for t in by_word], last(word * len(states[0].customers) + context, 2**62), last(logs, 0.0))
+
+    def score(self, words: np.ndarray, lengths: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log10 probability of each entry, and its word's count."""
+        at = np.searchsorted(self.words[:-1], words)
+        at = np.repeat(np.where(self.words[at] == words, at, len(self.words) - 1), lengths)
+        context = context.astype(np.int64)
+        kind = at * len(self.states[0].customers) + context
+        there = np.searchsorted(self.types[:-1], kind)
+        found = self.types[there] == kind
+        logs, new = self.logs[there], np.flatnonzero(~found)
+        logs[new] = _mean_log(self.states, context[new], 0, [0] * KEPT, [t[at[new]] for t in self.word_tables])
+        return logs, self.count[at]
+
+
+def _mean_log(states: list[Seating], context: np.ndarray, count: np.ndarray | int, seated: list, word_tables: list) -> np.ndarray:
+    kept = states[SWEEPS - KEPT + 1 :]
+    return np.log10(sum(s.probability(context, count, t, w) for s, t, w in zip(kept, seated, word_tables)) / KEPT)
+
+
+def _occurrences(texts: DataFrame, common: np.ndarray, parts: int, heads: Scores) -> DataFrame:
+    """For each chunk of texts, the occurrences of its other words by part, with
+    the texts that they stand in; and in one row more, each text's number of
+    tokens and the sums over its common words."""
+    # Every common word in every context.
+    contexts = len(common) + 2
+    numbers = np.arange(1, len(common) + 1, dtype=np.uint64)
+    head_log, head_count = heads.score(numbers, np.full(len(numbers), contexts), np.tile(np.arange(contexts), len(numbers)))
+    head_log, head_count = (np.append(np.zeros(contexts), x) for x in (head_log, head_count))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, chunk in slices(batch.column(1), CHUNK_BYTES):
+                keys = batch.column(0).slice(at, len(chunk)).to_numpy()
+                words, number, context, text = tokens(chunk, common)
+                own = number > 0
+                pair = (number * contexts + context)[own]
+                sums = [np.bincount(text, minlength=len(keys)), *(np.bincount(text[own], x, len(keys)) for x in (head_log[pair], np.log10(head_count[pair] + 0.5), head_count[pair] > 0))]
+                out = [(int(keys[0] % parts), True, None, None, None, np.array(sums, np.float64).tobytes(), keys.tobytes())]
+                other = np.flatnonzero(~own)
+                other = other[np.argsort(words[other], kind="stable")]
+                words, context, text = words[other], context[other], text[other]
+                for part, own in _dealt(words, parts):
+                    used, place = np.unique(text[own], return_inverse=True)
+                    out.append(_row(part, words[own], context[own], place, keys[used]))
+                yield _batch(out)
+            pa.default_memory_pool().release_unused()
+
+    return texts.select("key", "text").mapInArrow(pack, ROW)
+
+
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", fold: int = 1) -> DataFrame:
     """Per row of ``docs``: doc_id, held_out, n_tokens, n_known, train_tokens,
     base_score and score, the latter two log10 probabilities of the text.
@@ -212,17 +316,14 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = rows.select("doc_id", "text", held_out(F.col("doc_id"), fold).alias("held_out"), F.xxhash64("doc_id", "text").alias("key"))
     common, total = common_words(rows)
     contexts, parts = len(common) + 2, total // PART_TOKENS + 1
-    postings = _postings(rows, common, parts)
-    chunk = F.when(F.col("part") >= 0, F.struct("keys", "words", "counts", "contexts", "texts"))
-    pairs = F.when(F.col("part") < 0, F.arrays_zip("pairs", "pair_counts"))
-    # Counts of common words go by pair of words, all else by part.
-    flat = postings.select("part", chunk.alias("chunk"), F.explode_outer(pairs).alias("pair"))
-    grouped = flat.groupBy("part", "pair.pairs").agg(F.collect_list("chunk").alias("chunks"), F.sum("pair.pair_counts").alias("n"))
-    grouped = stored(grouped, "word_parts")
-    head = grouped.where("part < 0 and pairs is not null").select("pairs", "n").toPandas().sort_values("pairs")
-    head_word, head_context = np.divmod(head["pairs"].to_numpy(np.int64), contexts)
-    head_count = head["n"].to_numpy(np.int64)
-    tail = grouped.where("part >= 0").select("part", "chunks")
+    counted = stored(_counted(rows.where("not held_out"), common, parts), "word_parts")
+    # At most one row for each common word, with a number for each context.
+    head = [r for b in counted.where("part < 0").toArrow().to_batches() for r in _rows(b)]
+    head.sort(key=lambda r: -r["part"])
+    join = lambda column, kind: np.concatenate([np.empty(0, kind), *(r[column] for r in head)])
+    head_words, head_lengths, head_context, head_count = join("words", np.uint64), join("lengths", np.int64), join("contexts", np.int64), join("numbers", np.int64)
+    head_word = np.repeat(np.arange(len(head_words)), head_lengths)
+    tail = counted.where("part >= 0")
 
     states: list[Seating] = []
     for sweep in range(SWEEPS + 1):
@@ -230,68 +331,41 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
         def totals(batches: Iterator[pa.RecordBatch], state=state, sweep=sweep) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for n, chunks in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    p = Part(chunks.as_py(), contexts)
-                    yield pa.RecordBatch.from_pandas(_totals(p.word, p.context, p.count, state, n * 100 + sweep, contexts), preserve_index=False)
+                for r in _rows(batch):
+                    word = np.repeat(np.arange(len(r["words"])), r["lengths"])
+                    yield pa.RecordBatch.from_pandas(_totals(word, r["contexts"].astype(np.int64), r["numbers"], state, r["part"] * 100 + sweep, contexts), preserve_index=False)
 
-        summed = tail.mapInArrow(totals, "context long, customers long, tables long").groupBy("context").agg(F.sum("customers").alias("customers"), F.sum("tables").alias("tables"))
-        states.append(_state(pd.concat([summed.toPandas(), _totals(head_word, head_context, head_count, state, sweep + 1, contexts)]), state))
+        sums = tail.mapInArrow(totals, "context long, customers long, tables long").groupBy("context").agg(F.sum("customers").alias("customers"), F.sum("tables").alias("tables"))
+        states.append(_state(pd.concat([sums.toPandas(), _totals(head_word, head_context, head_count, state, sweep + 1, contexts)]), state))
     train_tokens, known = int(states[0].customers.sum()), states[0].known
-    kept = range(SWEEPS - KEPT, SWEEPS)
-
-    def mean_log(context, count, seated, by_word):
-        return np.log10(sum(states[s + 1].probability(context, count, t, w) for s, t, w in zip(kept, seated, by_word)) / KEPT)
 
-    def tail_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, scores, none = None, None, np.empty(0, np.int64)
         for batch in batches:
-            for n, chunks in zip(batch.column(0).to_pylist(), batch.column(1)):
-                p = Part(chunks.as_py(), contexts)
-                seated, by_word = _probabilities(p.word, p.context, p.count, states, n * 100 + 1)
-                word, context = np.divmod(p.pair, contexts)
-                if len(p.types):
-                    at = np.minimum(np.searchsorted(p.types, p.pair), len(p.types) - 1)
-                    there = p.types[at] == p.pair
-                    pad = lambda t: np.append(t, np.zeros(len(p.words) - len(t)))[word]
-                    log = mean_log(context, p.count[at] * there, [t[at] * there for t in seated], [pad(t) for t in by_word])
-                    count = np.bincount(p.word, p.count, len(p.words))[word]
+            for r in _rows(batch):
+                if r["part"] != part:
+                    part = r["part"]
+                    own = r if r["counts"] else {"words": none.astype(np.uint64), "lengths": none, "contexts": none, "numbers": none}
+                    scores = Scores.of(own["words"], own["lengths"], own["contexts"], own["numbers"], states, part * 100 + 1)
+                if r["heads"]:
+                    sums = [*r["numbers"].view(np.float64).reshape(4, -1), np.ones(len(r["keys"]))]
+                elif not r["counts"]:
+                    log, count = scores.score(r["words"], r["lengths"], r["contexts"])
+                    sums = [np.bincount(r["numbers"], x, len(r["keys"])) for x in (log, np.log10(count + 0.5), count > 0)]
+                    sums = [np.zeros(len(r["keys"])), *sums, np.zeros(len(r["keys"]))]
                 else:
-                    log, count = mean_log(context, 0, [0] * KEPT, [np.zeros(len(word))] * KEPT), np.zeros(len(word))
-                there = np.flatnonzero(np.bincount(p.text, minlength=len(p.keys)))
-                sums = [np.bincount(p.text, x, len(p.keys))[there] for x in (log, np.log10(count + 0.5), count > 0)]
-                yield pa.record_batch([pa.array(p.keys[there]), *map(pa.array, sums)], names=["key", "score", "base", "n_known"])
-                del p, word, context, log, count, sums
-            pa.default_memory_pool().release_unused()
-
-    # One row per common word and context; row 0 stays unused.
-    words, places = np.divmod(np.arange((len(common) + 1) * contexts), contexts)
-    at = np.minimum(np.searchsorted(head["pairs"].to_numpy(np.int64), np.arange(len(words))), max(0, len(head) - 1))
-    seated, by_word = _probabilities(head_word, head_context, head_count, states, 2)
-    if len(head):
-        there = head["pairs"].to_numpy(np.int64)[at] == np.arange(len(words))
-        pad = lambda t: np.append(t, np.zeros(len(common) + 1 - len(t)))[words]
-        head_log = mean_log(places, head_count[at] * there, [t[at] * there for t in seated], [pad(t) for t in by_word])
-    else:
-        head_log = mean_log(places, 0, [0] * KEPT, [np.zeros(len(words))] * KEPT)
-    word_count = np.bincount(head_word, head_count, len(common) + 1)
-
-    def head_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, part in slices(batch.column(1), SCORED_BYTES):
-                _, number, context, text = tokens(part, common)
-                own = number > 0
-                sums = [np.bincount(text[own], x, len(part)) for x in (head_log[(number * contexts + context)[own]], np.log10(word_count + 0.5)[number[own]], (word_count > 0)[number[own]])]
-                yield pa.record_batch([batch.column(0).slice(at, len(part)), pa.array(np.bincount(text, minlength=len(part))), *map(pa.array, sums)], names=["key", "n_tokens", "score", "base", "n_known"])
-            pa.default_memory_pool().release_unused()
-
-    ids = rows.select("key", "doc_id", "held_out")
-    heads = rows.select("key", "text").mapInArrow(head_scores, "key long, n_tokens long, score double, base double, n_known double")
-    tails = tail.mapInArrow(tail_scores, "key long, score double, base double, n_known double")
-    sums = heads.withColumn("rows", F.lit(1)).unionByName(tails.withColumn("rows", F.lit(0)), allowMissingColumns=True).groupBy("key").agg(
-        F.max("n_tokens").alias("n_tokens"), *[(F.sum(c) / F.sum("rows")).alias(c) for c in ("score", "base", "n_known")]
+                    continue
+                yield pa.record_batch([pa.array(r["keys"]), *map(pa.array, sums)], names=["key", "n_tokens", "score", "base", "n_known", "rows"])
+
+    heads = Scores.of(head_words, head_lengths, head_context, head_count, states, 2)
+    both = _by_part(tail.unionByName(_occurrences(rows, common, parts, heads)))
+    # Equal rows share a key, and each of them gets an equal share of its sums.
+    sums = both.mapInArrow(score, "key long, n_tokens double, score double, base double, n_known double, rows double").groupBy("key").agg(
+        *[(F.sum(c) / F.sum("rows")).alias(c) for c in ("n_tokens", "score", "base", "n_known")]
     )
     scale = float(np.log10(train_tokens + 0.5 * (known + 1)))
-    return ids.join(sums, "key").select(
-        "doc_id", "held_out", "n_tokens", F.round("n_known").cast("long").alias("n_known"), F.lit(train_tokens).cast("long").alias("train_tokens"),
+    return rows.select("key", "doc_id", "held_out").join(sums, "key").select(
+        "doc_id", "held_out", F.round("n_tokens").cast("long").alias("n_tokens"), F.round("n_known").cast("long").alias("n_known"), F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * scale).alias("base_score"), "score",
     )
 
