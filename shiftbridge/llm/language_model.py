@@ -27,12 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbridge.llm.toxicity import held_out
-from shiftbridge.llm.work import hash_words, slices, stored
+from shiftbridge.llm.work import hash_words, mix, slices, stored
 
 COMMON_SHARE = 500
-PART_TOKENS = 1_000_000
+PART_TOKENS = 3_000_000
 LEAST_ADDED = 500_000
 CHUNK_BYTES = 4 << 20
+MOST_CHUNK_TEXTS = 1 << 16
 SWEEPS, KEPT = 3, 2
 STRENGTH = 10.0
 END = np.uint64(0x9E3779B97F4A7C15)
@@ -117,20 +118,37 @@ def common_words(docs: DataFrame) -> tuple[np.ndarray, int]:
     return (words if len(words) else np.array([END])), total
 
 
-ROW = "part int, heads boolean, words binary, lengths binary, contexts binary, numbers binary, keys binary"
+# Arrays travel as bytes, as these need a fraction of the space and time.
+KINDS = {"words": np.uint64, "lengths": np.uint32, "contexts": np.uint16, "counts": np.int64, "texts": np.uint16, "keys": np.int64, "sums": np.float64}
+ROW = "part int, chunk bigint, words binary, lengths binary, contexts binary, counts binary, texts binary, keys binary, sums binary"
+SUMS = "chunk bigint, texts binary, keys binary, sums binary"
 
 
-def _row(part: int, words: np.ndarray, contexts: np.ndarray, numbers: np.ndarray, keys: np.ndarray | None = None) -> tuple:
-    """Entries sorted by word, each word written once."""
+def _by_word(words: np.ndarray, contexts: np.ndarray) -> dict[str, np.ndarray]:
+    """Entries sorted by word, with each word written once."""
     first = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
-    lengths = np.diff(np.append(first, len(words)))
-    return part, False, *(x.tobytes() for x in (words[first], lengths.astype(np.uint32), contexts.astype(np.uint16), numbers)), keys.tobytes() if keys is not None else None
+    return {"words": words[first], "lengths": np.diff(np.append(first, len(words))), "contexts": contexts}
 
 
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.int32(), pa.bool_(), *[pa.binary()] * 5]
-    columns = zip(*rows) if rows else [()] * len(kinds)
-    return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=["part", "heads", "words", "lengths", "contexts", "numbers", "keys"])
+def _batch(rows: list[dict], columns: str) -> pa.RecordBatch:
+    names = [c.split()[0] for c in columns.split(", ")]
+    numbers = {"part": pa.int32(), "chunk": pa.int64()}
+    of = lambda r, c: r.get(c) if c in numbers or c not in r else r[c].astype(KINDS[c], copy=False).tobytes()
+    return pa.record_batch([pa.array([of(r, c) for r in rows], numbers.get(c, pa.binary())) for c in names], names=names)
+
+
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of ``_batch``, without columns that are NULL."""
+    columns = dict(zip(batch.schema.names, batch.columns))
+    for i in range(len(batch)):
+        there = {c: v[i] for c, v in columns.items() if v[i].is_valid}
+        yield {c: np.frombuffer(v.as_py(), KINDS[c]) if c in KINDS else v.as_py() for c, v in there.items()}
+
+
+def _chunks(column: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    for at, part in slices(column, CHUNK_BYTES):
+        for lo in range(0, len(part), MOST_CHUNK_TEXTS):
+            yield at + lo, part.slice(lo, MOST_CHUNK_TEXTS)
 
 
 def _dealt(words: np.ndarray, parts: int) -> Iterator[tuple[int, slice]]:
@@ -153,7 +171,7 @@ def summed(words: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> tuple
 
 def _by_part(rows: DataFrame) -> DataFrame:
     """All rows of a part one after the other in one task, counts first."""
-    return rows.repartition("part").sortWithinPartitions("part", F.col("keys").isNotNull())
+    return rows.repartition("part").sortWithinPartitions("part", F.col("counts").isNull())
 
 
 def _counted(texts: DataFrame, common: np.ndarray, parts: int) -> DataFrame:
@@ -165,15 +183,21 @@ def _counted(texts: DataFrame, common: np.ndarray, parts: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.zeros(contexts * contexts, np.int64)
         for batch in batches:
-            for _, chunk in slices(batch.column(0), CHUNK_BYTES):
+            for _, chunk in _chunks(batch.column(0)):
                 words, number, context, _ = tokens(chunk, common)
                 pairs += np.bincount((number * contexts + context)[number > 0], minlength=len(pairs))
                 other = number == 0
                 words, context, n = summed(words[other], context[other], np.ones(int(other.sum()), np.int64))
-                yield _batch([_row(part, words[own], context[own], n[own]) for part, own in _dealt(words, parts)])
+                yield _batch([{"part": part, "counts": n[own]} | _by_word(words[own], context[own]) for part, own in _dealt(words, parts)], ROW)
             pa.default_memory_pool().release_unused()
-        number, context = np.divmod(np.flatnonzero(pairs), contexts)
-        yield _batch([_row(-n, np.full((number == n).sum(), n, np.uint64), context[number == n], pairs[n * contexts : (n + 1) * contexts][context[number == n]]) for n in np.unique(number).tolist()])
+        for n, own in enumerate(pairs.reshape(contexts, contexts)):
+            if own.any():
+                context = np.flatnonzero(own)
+                yield _batch([{"part": -n, "counts": own[context]} | _by_word(np.full(len(context), n, np.uint64), context)], ROW)
+
+    def merged(part: int, held: list[tuple]) -> pa.RecordBatch:
+        words, context, n = summed(*map(np.concatenate, zip(*held)))
+        return _batch([{"part": part, "counts": n} | _by_word(words, context)], ROW)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, held, size, added = None, [], 0, 0
@@ -181,30 +205,19 @@ def _counted(texts: DataFrame, common: np.ndarray, parts: int) -> DataFrame:
             for row in _rows(batch):
                 if row["part"] != part:
                     if held:
-                        yield _batch([_row(part, *summed(*map(np.concatenate, zip(*held))))])
+                        yield merged(part, held)
                     part, held, size, added = row["part"], [], 0, 0
-                held.append((np.repeat(row["words"], row["lengths"]), row["contexts"], row["numbers"]))
+                held.append((np.repeat(row["words"], row["lengths"]), row["contexts"], row["counts"]))
                 added += len(row["contexts"])
                 if added > size + LEAST_ADDED:
                     held, added = [summed(*map(np.concatenate, zip(*held)))], 0
                     size = len(held[0][0])
         if held:
-            yield _batch([_row(part, *summed(*map(np.concatenate, zip(*held))))])
+            yield merged(part, held)
 
     return _by_part(texts.select("text").mapInArrow(count, ROW)).mapInArrow(add, ROW)
 
 
-def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
-    """Rows of ``_batch`` with their arrays."""
-    kinds = {"words": np.uint64, "lengths": np.uint32, "contexts": np.uint16, "numbers": np.int64, "keys": np.int64}
-    columns = dict(zip(batch.schema.names, batch.columns))
-    for i in range(len(batch)):
-        values = {c: columns[c][i] for c in kinds}
-        yield {"part": columns["part"][i].as_py(), "heads": columns["heads"][i].as_py()} | {
-            c: np.frombuffer(v.as_buffer(), kinds[c]) if v.is_valid and len(v.as_buffer()) else np.empty(0, kinds[c]) for c, v in values.items()
-        } | {"counts": not values["keys"].is_valid}
-
-
 def _totals(word: np.ndarray, context: np.ndarray, count: np.ndarray, state: Seating | None, seed: int, contexts: int) -> pd.DataFrame:
     """Per context what a part adds to the totals. Rows beyond the contexts
     count types and words with one and two customers, and the words."""
@@ -283,20 +296,20 @@ def _occurrences(texts: DataFrame, common: np.ndarray, parts: int, heads: Scores
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, chunk in slices(batch.column(1), CHUNK_BYTES):
-                keys = batch.column(0).slice(at, len(chunk)).to_numpy()
-                words, number, context, text = tokens(chunk, common)
+            for at, texts in _chunks(batch.column(1)):
+                keys = batch.column(0).slice(at, len(texts)).to_numpy()
+                # Equal for a repeated task; chunks of equal rows may share it.
+                chunk = int(mix(keys.view(np.uint64) + np.arange(len(keys), dtype=np.uint64)).sum(dtype=np.uint64).astype(np.int64))
+                words, number, context, text = tokens(texts, common)
                 own = number > 0
                 pair = (number * contexts + context)[own]
                 sums = [np.bincount(text, minlength=len(keys)), *(np.bincount(text[own], x, len(keys)) for x in (head_log[pair], np.log10(head_count[pair] + 0.5), head_count[pair] > 0))]
-                out = [(int(keys[0] % parts), True, None, None, None, np.array(sums, np.float64).tobytes(), keys.tobytes())]
+                out = [{"part": chunk % parts, "chunk": chunk, "keys": keys, "sums": np.array(sums, np.float64)}]
                 other = np.flatnonzero(~own)
                 other = other[np.argsort(words[other], kind="stable")]
                 words, context, text = words[other], context[other], text[other]
-                for part, own in _dealt(words, parts):
-                    used, place = np.unique(text[own], return_inverse=True)
-                    out.append(_row(part, words[own], context[own], place, keys[used]))
-                yield _batch(out)
+                out += [{"part": part, "chunk": chunk, "texts": text[own]} | _by_word(words[own], context[own]) for part, own in _dealt(words, parts)]
+                yield _batch(out, ROW)
             pa.default_memory_pool().release_unused()
 
     return texts.select("key", "text").mapInArrow(pack, ROW)
@@ -320,8 +333,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # At most one row for each common word, with a number for each context.
     head = [r for b in counted.where("part < 0").toArrow().to_batches() for r in _rows(b)]
     head.sort(key=lambda r: -r["part"])
-    join = lambda column, kind: np.concatenate([np.empty(0, kind), *(r[column] for r in head)])
-    head_words, head_lengths, head_context, head_count = join("words", np.uint64), join("lengths", np.int64), join("contexts", np.int64), join("numbers", np.int64)
+    join = lambda column, kind: np.concatenate([np.empty(0, kind), *(r[column].astype(kind) for r in head)])
+    head_words, head_lengths, head_context, head_count = join("words", np.uint64), join("lengths", np.int64), join("contexts", np.int64), join("counts", np.int64)
     head_word = np.repeat(np.arange(len(head_words)), head_lengths)
     tail = counted.where("part >= 0")
 
@@ -333,34 +346,47 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             for batch in batches:
                 for r in _rows(batch):
                     word = np.repeat(np.arange(len(r["words"])), r["lengths"])
-                    yield pa.RecordBatch.from_pandas(_totals(word, r["contexts"].astype(np.int64), r["numbers"], state, r["part"] * 100 + sweep, contexts), preserve_index=False)
+                    yield pa.RecordBatch.from_pandas(_totals(word, r["contexts"].astype(np.int64), r["counts"], state, r["part"] * 100 + sweep, contexts), preserve_index=False)
 
         sums = tail.mapInArrow(totals, "context long, customers long, tables long").groupBy("context").agg(F.sum("customers").alias("customers"), F.sum("tables").alias("tables"))
         states.append(_state(pd.concat([sums.toPandas(), _totals(head_word, head_context, head_count, state, sweep + 1, contexts)]), state))
     train_tokens, known = int(states[0].customers.sum()), states[0].known
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, scores, none = None, None, np.empty(0, np.int64)
+        part, scores = None, None
+        unseen = {"words": np.empty(0, np.uint64)} | {c: np.empty(0, np.int64) for c in ("lengths", "contexts", "counts")}
         for batch in batches:
             for r in _rows(batch):
                 if r["part"] != part:
-                    part = r["part"]
-                    own = r if r["counts"] else {"words": none.astype(np.uint64), "lengths": none, "contexts": none, "numbers": none}
-                    scores = Scores.of(own["words"], own["lengths"], own["contexts"], own["numbers"], states, part * 100 + 1)
-                if r["heads"]:
-                    sums = [*r["numbers"].view(np.float64).reshape(4, -1), np.ones(len(r["keys"]))]
-                elif not r["counts"]:
+                    part, own = r["part"], r if "counts" in r else unseen
+                    scores = Scores.of(own["words"], own["lengths"], own["contexts"], own["counts"], states, part * 100 + 1)
+                if "texts" in r:
                     log, count = scores.score(r["words"], r["lengths"], r["contexts"])
-                    sums = [np.bincount(r["numbers"], x, len(r["keys"])) for x in (log, np.log10(count + 0.5), count > 0)]
-                    sums = [np.zeros(len(r["keys"])), *sums, np.zeros(len(r["keys"]))]
+                    used, place = np.unique(r["texts"], return_inverse=True)
+                    sums = [np.bincount(place, x, len(used)) for x in (log, np.log10(count + 0.5), count > 0)]
+                    yield _batch([{"chunk": r["chunk"], "texts": used, "sums": np.array(sums, np.float64)}], SUMS)
+                elif "keys" in r:
+                    yield _batch([r], SUMS)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["key", "n_tokens", "score", "base", "n_known", "rows"]
+        chunk, keys, sums = None, np.empty(0, np.int64), np.zeros((5, 0))
+        for batch in batches:
+            for r in _rows(batch):
+                if r["chunk"] != chunk:
+                    yield pa.record_batch([pa.array(keys), *map(pa.array, sums)], names=names)
+                    chunk, keys, sums = r["chunk"], r["keys"], np.zeros((5, len(r["keys"])))
+                if "keys" in r:
+                    sums += np.vstack([r["sums"].reshape(4, -1), np.ones(len(keys))])
                 else:
-                    continue
-                yield pa.record_batch([pa.array(r["keys"]), *map(pa.array, sums)], names=["key", "n_tokens", "score", "base", "n_known", "rows"])
+                    sums[1:4, r["texts"]] += r["sums"].reshape(3, -1)
+        yield pa.record_batch([pa.array(keys), *map(pa.array, sums)], names=names)
 
     heads = Scores.of(head_words, head_lengths, head_context, head_count, states, 2)
-    both = _by_part(tail.unionByName(_occurrences(rows, common, parts, heads)))
+    scored = _by_part(tail.unionByName(_occurrences(rows, common, parts, heads))).mapInArrow(score, SUMS)
+    scored = scored.repartition("chunk").sortWithinPartitions("chunk", F.col("keys").isNull())
     # Equal rows share a key, and each of them gets an equal share of its sums.
-    sums = both.mapInArrow(score, "key long, n_tokens double, score double, base double, n_known double, rows double").groupBy("key").agg(
+    sums = scored.mapInArrow(add, "key long, n_tokens double, score double, base double, n_known double, rows double").groupBy("key").agg(
         *[(F.sum(c) / F.sum("rows")).alias(c) for c in ("n_tokens", "score", "base", "n_known")]
     )
     scale = float(np.log10(train_tokens + 0.5 * (known + 1)))
