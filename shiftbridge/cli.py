@@ -4,8 +4,14 @@
         --employee-feed DIR --attendance-feed DIR --batch-ts "2024-10-08 12:00:00" [--details]
     python -m shiftbridge export --store ROOT --out DIR --from 2024-05-01 --to 2024-05-31 \\
         --run-ts "2024-10-08 12:30:00" [--strip-check-digit]
+    python -m shiftbridge exchange --store ROOT --out NEW_DIR --employee-feed DIR --attendance-feed DIR \\
+        --batch-ts "2024-10-08 12:00:00" --from 2024-05-01 --to 2024-05-31 --run-ts "2024-10-08 12:30:00"
     python -m shiftbridge report NAME --store ROOT --out DIR
 
+An import skips files with a wrong header; with ``--all-or-nothing``, one such
+file or a missing feed fails the whole run, as it does in an exchange, which
+imports, exports and prints the four table counts.
+
 Feed arguments name folders of delivered text files (read as UTF-8, split
 on LF) or, with ``--line-tables``, Parquet tables of feed lines. The
 session comes from ``SparkSession.builder``, so cluster settings are taken
@@ -21,7 +27,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from shiftbridge import schemas
-from shiftbridge.plans import exports, feed_reports, id_reports, loads, quality, store_reports
+from shiftbridge.plans import exports, feed_reports, id_reports, jobs, loads, quality, store_reports
 from shiftbridge.session import RECOMMENDED_CONF
 from shiftbridge.sources import feeds, store
 
@@ -65,6 +71,15 @@ def main(argv: list[str] | None = None) -> int:
     imp.add_argument("--details", action="store_true", help="also load work schedules and timecards")
     imp.add_argument("--strict-ids", action="store_true", help="refuse numeric IDs of more than six digits")
 
+    imp.add_argument("--all-or-nothing", action="store_true", help="fail if a file is refused or a feed has none")
+
+    exc = sub.add_parser("exchange", help="import both feeds, export a period and count the tables")
+    for name in ("--store", "--out", "--employee-feed", "--attendance-feed", "--batch-ts", "--run-ts"):
+        exc.add_argument(name, required=True)
+    exc.add_argument("--from", dest="date_from", required=True)
+    exc.add_argument("--to", dest="date_to", required=True)
+    exc.add_argument("--line-tables", action="store_true", help="feeds are Parquet line tables")
+
     exp = sub.add_parser("export", help="write the employee and attendance export files")
     exp.add_argument("--store", required=True)
     exp.add_argument("--out", required=True)
@@ -81,12 +96,20 @@ def main(argv: list[str] | None = None) -> int:
 
     args = parser.parse_args(argv)
     spark = _session()
+    feed_lines = {}
+    if args.command in ("import", "exchange"):
+        feed_lines = {
+            schemas.EMPLOYEES_FEED: _lines(spark, args.employee_feed, args.line_tables),
+            schemas.ATTENDANCES_FEED: _lines(spark, args.attendance_feed, args.line_tables),
+        }
+        if args.command == "exchange" or args.all_or_nothing:
+            loads.check_deliveries(feed_lines)
     if args.command == "import":
         published = loads.run_import(
             spark,
             loads.store_table_paths(args.store),
-            _lines(spark, args.employee_feed, args.line_tables),
-            _lines(spark, args.attendance_feed, args.line_tables),
+            feed_lines[schemas.EMPLOYEES_FEED],
+            feed_lines[schemas.ATTENDANCES_FEED],
             args.out,
             args.batch_ts,
             details=args.details,
@@ -94,6 +117,10 @@ def main(argv: list[str] | None = None) -> int:
         )
         for name, path in sorted(published.items()):
             print(f"{name}\t{path}")
+    elif args.command == "exchange":
+        counts = jobs.exchange(spark, args.store, feed_lines, args.out, args.date_from, args.date_to, args.batch_ts, args.run_ts)
+        for row in counts.collect():
+            print(f"{row['table_name']}\t{row['row_count']}")
     elif args.command == "export":
         tables = store.read_store(spark, args.store)
         paths = exports.run_export(

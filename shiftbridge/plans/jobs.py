@@ -16,7 +16,7 @@ from shiftbridge.operators import extract, merge
 from shiftbridge.plans import exports, loads
 from shiftbridge.plans.common import FeedLines
 from shiftbridge.plans.store_reports import EXPORT_FROM, EXPORT_TO
-from shiftbridge.session import new_work_dir
+from shiftbridge.session import new_work_dir, run_folder
 from shiftbridge.sources import feeds, sink, store
 
 BATCH_TS = loads.BATCH_TS
@@ -152,13 +152,21 @@ def upsert_change_summary(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def exchange_run(spark: SparkSession, root: str) -> DataFrame:
-    """Import, export May 2024 from the imported tables, then count the
-    four tables, as the exchange script does."""
-    work = new_work_dir(spark, "exchange_run")
-    paths = _import(spark, root, "exchange_run", out_dir=f"{work}/import")
+def exchange(
+    spark: SparkSession,
+    root: str,
+    lines: dict[str, DataFrame],
+    out_dir: str,
+    date_from: str = EXPORT_FROM,
+    date_to: str = EXPORT_TO,
+    batch_ts: str = BATCH_TS,
+    run_ts: str = RUN_TS,
+) -> DataFrame:
+    """Import both feeds, export the period from the imported tables, and
+    count the four tables. A failed import writes no export."""
+    paths = _import(spark, root, "exchange", lines=lines, out_dir=f"{out_dir}/import", batch_ts=batch_ts)
     tables = {n: loads.read_published(spark, paths, n) for n in schemas.STORE_TABLES}
-    exports.run_export(tables, EXPORT_FROM, EXPORT_TO, f"{work}/export", RUN_TS)
+    exports.run_export(tables, date_from, date_to, f"{out_dir}/export", run_ts)
     out = None
     for name in schemas.STORE_TABLES:
         c = tables[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
@@ -166,6 +174,14 @@ def exchange_run(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def exchange_run(spark: SparkSession, root: str) -> DataFrame:
+    """The exchange of May 2024 over the store's own feeds; a run that fails
+    leaves nothing behind."""
+    lines = {feed: _feed(spark, root, feed) for feed in (schemas.EMPLOYEES_FEED, schemas.ATTENDANCES_FEED)}
+    with run_folder(spark, "exchange_run") as work:
+        return exchange(spark, root, lines, work)
+
+
 def export_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Write the May 2024 export files and return their data lines."""
     paths = exports.run_export(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -57,3 +59,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under the shared root."""
     return f"{checkpoint_root(spark)}/shiftbridge/{job}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def run_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """A new folder for one run of ``job``; removed again if the run fails."""
+    path = new_work_dir(spark, job)
+    try:
+        yield path
+    except BaseException:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+        raise

@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from shiftbridge import cli, schemas
 from shiftbridge.plans import loads
+from shiftbridge.session import run_folder
 from shiftbridge.sources import sink, store
 
 
@@ -46,3 +49,31 @@ def test_import_and_export_from_text_folders(spark):
     assert cli.main(["report", "table_row_counts", "--store", new_root, "--out", f"{work}/counts"]) == 0
     counts = {r["table_name"]: r["row_count"] for r in spark.read.parquet(f"{work}/counts").collect()}
     assert counts == {"employees": 1, "attendances": 1, "work_schedules": 1, "timecards": 0}
+
+
+def test_exchange_counts_tables_and_refuses_a_wrong_header(spark, capsys):
+    work = tempfile.mkdtemp(prefix="cli-")
+    for name, schema in schemas.STORE_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(store.table_path(f"{work}/store", name))
+    # Made-up delivery files for the test.
+    _write(f"{work}/emp/site_001/hr_employees_202405020700.csv", schemas.EMPLOYEE_HEADER + "\n1,,Ito,Ken,1\n2,,Abe,Mio,1\n")
+    day = "1,,2024/05/01,01,540,1080,,,480,60,0,0,0,0\n"
+    _write(f"{work}/att/site_001/hr_attendances_202405060700.csv", schemas.ATTENDANCE_HEADER + "\n" + day)
+    _write(f"{work}/bad/site_001/hr_attendances_202405060700.csv", "wrong\n" + day)
+    call = lambda att, out: cli.main([
+        "exchange", "--store", f"{work}/store", "--out", f"{work}/{out}", "--employee-feed", f"{work}/emp", "--attendance-feed", f"{work}/{att}",
+        "--batch-ts", "2024-10-08 12:00:00", "--from", "2024-05-01", "--to", "2024-05-31", "--run-ts", "2024-10-08 12:30:00",
+    ])
+    assert call("att", "run") == 0
+    assert dict(line.split("\t") for line in capsys.readouterr().out.splitlines()) == {"employees": "2", "attendances": "1", "work_schedules": "0", "timecards": "0"}
+    assert sorted(os.listdir(f"{work}/run/export")) == ["systemB_attendances_202410081230.csv", "systemB_employees_202410081230.csv"]
+    with pytest.raises(loads.FeedRefused):
+        call("bad", "refused")
+    assert not os.path.exists(f"{work}/refused")
+
+
+def test_a_failed_run_leaves_no_folder(spark):
+    with pytest.raises(ValueError), run_folder(spark, "failing") as path:
+        spark.range(3).write.parquet(f"{path}/rows")
+        raise ValueError("made up")
+    assert not os.path.exists(path.removeprefix("file:"))
