@@ -12,6 +12,15 @@ def _least_neighbour(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.min("b").alias("least"))
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node either has one link, to its component's smallest
+    node, or is such a smallest node."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.unionByName(links.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    seen = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return seen.where("up > 1 or up = 1 and down = 1").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """node and component (the smallest node reachable) for every node of
     ``links`` (columns a and b, any order, repeats allowed).
@@ -22,8 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     do, as the distance to the smallest node shrinks by a factor each time.
     """
     links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
-    while True:
+    while not _are_stars(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = _least_neighbour(both).select("a", F.least("a", "least").alias("least"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
@@ -31,9 +39,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         down = large.join(_least_neighbour(large), "a")
         small = down.select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b").unionByName(_least_neighbour(large).withColumnRenamed("least", "b"))
         links = stored(small.distinct(), "small_stars")
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
     ends = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return ends.unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -195,7 +195,8 @@ def _close(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
 
 
 def _alike(close: DataFrame, sets: DataFrame, least: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets are alike."""
+    """The pairs (a, b) of nodes whose sets are alike. Of the shingles, only
+    those of sets in such a pair go through the join."""
 
     @F.arrow_udf("boolean")
     def linked(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -206,8 +207,9 @@ def _alike(close: DataFrame, sets: DataFrame, least: int) -> DataFrame:
             out.append(100 * common >= least * (len(x) + len(y) - common))
         return pa.array(out, pa.bool_())
 
-    whole = sets.select("node", "shingles")
-    exact = stored(close, "close_pairs").join(_side(whole, "a"), "a").join(_side(whole, "b"), "b")
+    whole, close = sets.select("node", "shingles"), stored(close, "close_pairs")
+    a, b = (_side(whole, end).join(close.select(end), end, "left_semi") for end in ("a", "b"))
+    exact = close.join(a, "a").join(b, "b")
     return exact.where(linked("a_shingles", "b_shingles")).select("a", "b")
 
 
@@ -243,7 +245,7 @@ def similar_documents(docs: DataFrame, words: int = 5, least: int = 80, id_col:
     tiles = stored(_tiles(docs, words, least), "tiles")
     nodes = tiles.select("node").distinct()
     holders = stored(sizes.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "set_holders")
-    texts = docs.join(holders.select("doc_id").distinct(), "doc_id", "left_semi")
+    texts = docs.join(holders.select("doc_id"), "doc_id", "left_semi")
     sets = stored(_sets(texts, words), "sets")
 
     links = None
@@ -257,6 +259,7 @@ def similar_documents(docs: DataFrame, words: int = 5, least: int = 80, id_col:
         found = stored(_alike(_close(pairs, sets, least), sets, least), "star_links")
         links = links.unionByName(found) if links is not None else found
         parts = stored(connected_components(links), "components")
+        links = parts.toDF("a", "b")
         labelled = tiles.join(parts, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
         ends = labelled.select("*", F.min("component").over(tile).alias("low"), F.max("component").over(tile).alias("high"))
         open_tiles = stored(ends.where("low < high").drop("low", "high"), "open_tiles")
