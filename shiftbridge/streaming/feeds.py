@@ -140,6 +140,13 @@ def current_table(spark: SparkSession, table: str, stored: DataFrame, state_dir:
     return merge.new_table(merged)
 
 
+def rejected_lines(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The lines that a merge stream rejected, each once, however often its
+    batch was replayed."""
+    log = _log(spark, f"{state_dir}/rejects").dropDuplicates(["batch_id", "feed", "file_name", "line_no", "line"])
+    return log.select(*schemas.REJECTS.names)
+
+
 def daily_line_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     """Accepted lines and distinct employees per attendance date."""
     log = _log(spark, f"{state_dir}/daily").dropDuplicates(["batch_id", "attendance_date", "employee_id"])
