@@ -5,23 +5,26 @@ are the words that followed it; its tables are customers of one shared parent
 restaurant, which holds the words of all contexts. Seatings are sampled by
 Gibbs sweeps, and a text's probability averages the predictions of several.
 
-Contexts are the common words (each at least a five-hundredth of all tokens),
-the start of a text, and one restaurant for all other words. So the restaurants
-are few, however large the corpus. The other words are without bound; they are
-dealt to parts by hash. A part's counts are seated on their own, and only totals
-per restaurant leave it. To score texts, the occurrences of a part's words pass
-by its counts one chunk of texts after the other, so that a frequent word needs
-no more memory than a rare one. The counts of common words fit into one small
-table, and these words are scored where the texts are read.
+Every word is a context of its own, and so is the start of a text. The pairs of
+context and word are dealt to parts by their context's hash, and each part is
+seated on its own. The parent is dealt by word: each part tells how many tables
+its words have, and gets their number over all parts back. A common context (at
+least a five-hundredth of all tokens) would be too much for one part; its pairs
+are dealt by word, and only its totals are shared by all parts.
+
+Texts are read in chunks. A chunk asks each part once for the pairs that it
+holds, however often they occur in it, and then adds up its texts. Pairs of
+held-out texts are listed too, without customers, so that a part knows what the
+parent makes of each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from itertools import chain, groupby
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +33,7 @@ from shiftbridge.llm.toxicity import held_out
 from shiftbridge.llm.work import hash_words, mix, slices, stored
 
 COMMON_SHARE = 500
-PART_TOKENS = 3_000_000
+PART_TOKENS = 1_000_000
 LEAST_ADDED = 500_000
 CHUNK_BYTES = 4 << 20
 MOST_CHUNK_TEXTS = 1 << 16
@@ -41,8 +44,9 @@ END = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass
 class Seating:
-    """Totals of all restaurants after a sweep: customers and tables of each
-    context, the words known, and the discounts."""
+    """Totals after a sweep: customers and tables of each context at hand, and
+    last those of all other contexts together; the words known, and the
+    discounts."""
 
     customers: np.ndarray
     tables: np.ndarray
@@ -61,17 +65,20 @@ class Seating:
         return (count - self.discount * seated + passed_on * self.parent(word_tables)) / (STRENGTH + self.customers[context])
 
 
-def seat(word: np.ndarray, context: np.ndarray, count: np.ndarray, state: Seating | None, seed: int) -> np.ndarray:
+def seat(word: np.ndarray, context: np.ndarray, count: np.ndarray, state: Seating | None, seed: int, word_tables: np.ndarray | None = None) -> np.ndarray:
     """Tables of each (word, context) with ``count`` customers, drawn one
     customer after the other given the last sweep's totals; without any, one
-    table each. After 16 customers they come in groups of an eighth of those
-    seated, whose chances are taken as equal."""
-    tables = np.ones(len(count), np.int64)
+    table each. ``word_tables`` are each word's tables in all contexts, by
+    default one for each entry. After 16 customers they come in groups of an
+    eighth of those seated, whose chances are taken as equal."""
+    tables = np.minimum(count, 1).astype(np.int64)
     if state is None or not len(count):
         return tables
     random = np.random.default_rng(seed)
-    pull = (STRENGTH + state.discount * state.tables[context]) * state.parent(np.bincount(word)[word])
     active, seated = np.flatnonzero(count > 1), 1
+    by_word = np.bincount(word) if word_tables is None else word_tables
+    pull = np.zeros(len(count))
+    pull[active] = (STRENGTH + state.discount * state.tables[context[active]]) * state.parent(by_word[word[active]])
     while len(active):
         group = np.minimum(max(1, seated // 8 if seated >= 16 else 1), count[active] - seated)
         new = pull[active] / (pull[active] + np.maximum(seated - state.discount * tables[active], 1e-9))
@@ -81,21 +88,16 @@ def seat(word: np.ndarray, context: np.ndarray, count: np.ndarray, state: Seatin
     return tables
 
 
-def tokens(column: pa.Array, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All tokens of the texts, an end after each: hash, number among the
-    common words (from 1; 0: another word), context and text."""
+def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All tokens of the texts, an end after each: hash and context, which is
+    the word before or, at the start of a text, an end; and each text's number
+    of tokens."""
     hashed, counts = hash_words(column)
-    text = np.repeat(np.arange(len(counts)), counts + 1)
-    ends = np.cumsum(counts + 1) - 1
-    words = np.full(len(text), END)
-    inner = np.ones(len(text), bool)
-    inner[ends] = False
+    words = np.full(len(hashed) + len(counts), END)
+    inner = np.ones(len(words), bool)
+    inner[np.cumsum(counts + 1) - 1] = False
     words[inner] = hashed
-    at = np.minimum(np.searchsorted(common, words), len(common) - 1)
-    number = np.where(common[at] == words, at + 1, 0)
-    context = np.roll(number, 1)
-    context[ends - counts] = len(common) + 1
-    return words, number, context, text
+    return words, np.roll(words, 1), counts + 1
 
 
 def common_words(docs: DataFrame) -> tuple[np.ndarray, int]:
@@ -119,30 +121,29 @@ def common_words(docs: DataFrame) -> tuple[np.ndarray, int]:
 
 
 # Arrays travel as bytes, as these need a fraction of the space and time.
-KINDS = {"words": np.uint64, "lengths": np.uint32, "contexts": np.uint16, "counts": np.int64, "texts": np.uint16, "keys": np.int64, "sums": np.float64}
-ROW = "part int, chunk bigint, words binary, lengths binary, contexts binary, counts binary, texts binary, keys binary, sums binary"
-SUMS = "chunk bigint, texts binary, keys binary, sums binary"
+KINDS = {
+    "contexts": np.uint64, "lengths": np.uint32, "words": np.uint64, "places": np.uint32, "counts": np.uint32,
+    "tables": np.uint32, "chances": np.float32, "customers": np.int64, "keys": np.int64, "sums": np.int64,
+}
+# Rows of a part come in turn: its pairs, the parent's answers, the chunks' questions.
+PAIRS, QUESTION = -1, 2**31 - 1
+ROW = "part int, turn int, chunk bigint, " + ", ".join(f"{c} binary" for c in KINDS)
 
 
-def _by_word(words: np.ndarray, contexts: np.ndarray) -> dict[str, np.ndarray]:
-    """Entries sorted by word, with each word written once."""
-    first = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
-    return {"words": words[first], "lengths": np.diff(np.append(first, len(words))), "contexts": contexts}
-
-
-def _batch(rows: list[dict], columns: str) -> pa.RecordBatch:
-    names = [c.split()[0] for c in columns.split(", ")]
-    numbers = {"part": pa.int32(), "chunk": pa.int64()}
+def _batch(rows: list[dict]) -> pa.RecordBatch:
+    numbers = {"part": pa.int32(), "turn": pa.int32(), "chunk": pa.int64()}
     of = lambda r, c: r.get(c) if c in numbers or c not in r else r[c].astype(KINDS[c], copy=False).tobytes()
+    names = [*numbers, *KINDS]
     return pa.record_batch([pa.array([of(r, c) for r in rows], numbers.get(c, pa.binary())) for c in names], names=names)
 
 
-def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """The rows of ``_batch``, without columns that are NULL."""
-    columns = dict(zip(batch.schema.names, batch.columns))
-    for i in range(len(batch)):
-        there = {c: v[i] for c, v in columns.items() if v[i].is_valid}
-        yield {c: np.frombuffer(v.as_py(), KINDS[c]) if c in KINDS else v.as_py() for c, v in there.items()}
+    for batch in batches:
+        columns = dict(zip(batch.schema.names, batch.columns))
+        for i in range(len(batch)):
+            there = {c: v[i] for c, v in columns.items() if v[i].is_valid}
+            yield {c: np.frombuffer(v.as_py(), KINDS[c]) if c in KINDS else v.as_py() for c, v in there.items()}
 
 
 def _chunks(column: pa.Array) -> Iterator[tuple[int, pa.Array]]:
@@ -151,168 +152,237 @@ def _chunks(column: pa.Array) -> Iterator[tuple[int, pa.Array]]:
             yield at + lo, part.slice(lo, MOST_CHUNK_TEXTS)
 
 
-def _dealt(words: np.ndarray, parts: int) -> Iterator[tuple[int, slice]]:
-    """The parts of sorted words, and where each begins and ends."""
-    place = (words >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-    used, first = np.unique(place, return_index=True)
-    for part, lo, hi in zip(used.tolist(), first, np.append(first[1:], len(words))):
-        yield part, slice(lo, hi)
-
+def _place(hashed: np.ndarray, parts: int) -> np.ndarray:
+    return ((hashed >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
 
-def summed(words: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each different word and context once, in order, with its sum."""
-    if not len(words):
-        return words, contexts, counts
-    order = np.lexsort((contexts, words))
-    words, contexts = words[order], contexts[order]
-    first = np.flatnonzero(np.append(True, (words[1:] != words[:-1]) | (contexts[1:] != contexts[:-1])))
-    return words[first], contexts[first], np.add.reduceat(counts[order], first)
 
+def _runs(place: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each value of a sorted array, and where it begins and ends."""
+    used, first = np.unique(place, return_index=True)
+    for part, lo, hi in zip(used.tolist(), first, np.append(first[1:], len(place))):
+        yield part, slice(lo, hi)
 
-def _by_part(rows: DataFrame) -> DataFrame:
-    """All rows of a part one after the other in one task, counts first."""
-    return rows.repartition("part").sortWithinPartitions("part", F.col("counts").isNull())
 
+def _among(common: np.ndarray, hashed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each hash stands or would stand among the common ones, and
+    whether it is one."""
+    at = np.minimum(np.searchsorted(common, hashed), len(common) - 1)
+    return at, common[at] == hashed
 
-def _counted(texts: DataFrame, common: np.ndarray, parts: int) -> DataFrame:
-    """A row for each part: how often its words followed each context. Each
-    common word is a part of its own, below 0; a task sums these over all its
-    texts. Counts are added up as they arrive, never gathered."""
-    contexts = len(common) + 2
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = np.zeros(contexts * contexts, np.int64)
-        for batch in batches:
-            for _, chunk in _chunks(batch.column(0)):
-                words, number, context, _ = tokens(chunk, common)
-                pairs += np.bincount((number * contexts + context)[number > 0], minlength=len(pairs))
-                other = number == 0
-                words, context, n = summed(words[other], context[other], np.ones(int(other.sum()), np.int64))
-                yield _batch([{"part": part, "counts": n[own]} | _by_word(words[own], context[own]) for part, own in _dealt(words, parts)], ROW)
-            pa.default_memory_pool().release_unused()
-        for n, own in enumerate(pairs.reshape(contexts, contexts)):
-            if own.any():
-                context = np.flatnonzero(own)
-                yield _batch([{"part": -n, "counts": own[context]} | _by_word(np.full(len(context), n, np.uint64), context)], ROW)
+def _by_context(contexts: np.ndarray, words: np.ndarray) -> dict[str, np.ndarray]:
+    """Pairs sorted by context, with each context written once."""
+    first = np.flatnonzero(np.append(True, contexts[1:] != contexts[:-1])[: len(contexts)])
+    return {"contexts": contexts[first], "lengths": np.diff(np.append(first, len(contexts))), "words": words}
 
-    def merged(part: int, held: list[tuple]) -> pa.RecordBatch:
-        words, context, n = summed(*map(np.concatenate, zip(*held)))
-        return _batch([{"part": part, "counts": n} | _by_word(words, context)], ROW)
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, held, size, added = None, [], 0, 0
-        for batch in batches:
-            for row in _rows(batch):
-                if row["part"] != part:
-                    if held:
-                        yield merged(part, held)
-                    part, held, size, added = row["part"], [], 0, 0
-                held.append((np.repeat(row["words"], row["lengths"]), row["contexts"], row["counts"]))
-                added += len(row["contexts"])
-                if added > size + LEAST_ADDED:
-                    held, added = [summed(*map(np.concatenate, zip(*held)))], 0
-                    size = len(held[0][0])
-        if held:
-            yield merged(part, held)
+def distinct(contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each different pair once, in order, and the place of each given one."""
+    order = np.lexsort((words, contexts))
+    contexts, words = contexts[order], words[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (contexts[1:] != contexts[:-1]) | (words[1:] != words[:-1])
+    place = np.empty(len(order), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return contexts[new], words[new], place
 
-    return _by_part(texts.select("text").mapInArrow(count, ROW)).mapInArrow(add, ROW)
 
+def _dealt(contexts: np.ndarray, words: np.ndarray, common: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The different pairs sorted by part, context and word, with their part,
+    and the place of each given pair among them."""
+    contexts, words, place = distinct(contexts, words)
+    part = _place(np.where(_among(common, contexts)[1], words, contexts), parts)
+    order = np.argsort(part, kind="stable")
+    moved = np.empty(len(order), np.int64)
+    moved[order] = np.arange(len(order))
+    return contexts[order], words[order], part[order], moved[place]
 
-def _totals(word: np.ndarray, context: np.ndarray, count: np.ndarray, state: Seating | None, seed: int, contexts: int) -> pd.DataFrame:
-    """Per context what a part adds to the totals. Rows beyond the contexts
-    count types and words with one and two customers, and the words."""
-    tables = seat(word, context, count, state, seed)
-    by_word = np.bincount(word, tables) if len(word) else np.zeros(0)
-    more = [(count == 1).sum(), (count == 2).sum(), (by_word == 1).sum(), (by_word == 2).sum(), (by_word > 0).sum()]
-    return pd.DataFrame({
-        "context": np.arange(contexts + 5), "customers": np.append(np.bincount(context, count, contexts), more).astype(np.int64),
-        "tables": np.append(np.bincount(context, tables, contexts), [0] * 5).astype(np.int64),
-    })
 
+def _in_turn(rows: DataFrame) -> DataFrame:
+    """All rows of a part one after the other in one task."""
+    return rows.repartition("part").sortWithinPartitions("part", "turn")
 
-def _state(totals: pd.DataFrame, before: Seating | None) -> Seating:
-    totals = totals.groupby("context")[["customers", "tables"]].sum().sort_index()
-    *customers, once, twice, word_once, word_twice, known = totals["customers"].tolist()
-    tables = totals["tables"].to_numpy()[:-5]
-    if before:
-        return replace(before, tables=tables)
-    share = lambda one, two: min(0.95, max(0.05, one / max(1, one + 2 * two)))
-    return Seating(np.array(customers), tables, known, share(once, twice), share(word_once, word_twice))
 
+@dataclass
+class Shared:
+    """What all parts know after a sweep: customers and tables of the common
+    contexts and of all contexts together, the words known, the discounts."""
 
-def _probabilities(word: np.ndarray, context: np.ndarray, count: np.ndarray, states: list[Seating], seed: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """The tables by type and by word in each kept seating."""
-    seated = [seat(word, context, count, states[s], seed + s) for s in range(SWEEPS - KEPT, SWEEPS)]
-    return seated, [np.bincount(word, t) if len(word) else np.zeros(0) for t in seated]
+    customers: np.ndarray
+    tables: np.ndarray
+    all_customers: int
+    all_tables: int
+    known: int
+    discount: float
+    parent_discount: float
 
 
 @dataclass
-class Scores:
-    """Log probabilities of some words under the kept seatings. The last entry
-    of each array stands for what training lacks."""
+class Part:
+    """The pairs of one part, sorted by context and word. ``places`` are those
+    of the pairs' words among ``words``; ``chances`` add up over kept sweeps."""
 
-    states: list[Seating]
+    part: int
+    contexts: np.ndarray
+    lengths: np.ndarray
     words: np.ndarray
-    count: np.ndarray
-    word_tables: list[np.ndarray]
-    types: np.ndarray
-    logs: np.ndarray
+    places: np.ndarray
+    counts: np.ndarray
+    tables: np.ndarray
+    chances: np.ndarray | None = None
 
     @classmethod
-    def of(cls, words: np.ndarray, lengths: np.ndarray, context: np.ndarray, count: np.ndarray, states: list[Seating], seed: int) -> Scores:
-        word, context = np.repeat(np.arange(len(words)), lengths), context.astype(np.int64)
-        seated, by_word = _probabilities(word, context, count, states, seed)
-        logs = _mean_log(states, context, count, seated, [t[word] for t in by_word])
-        last = lambda x, end: np.append(x, np.array([end], x.dtype))
-        return cls(states, last(words, 2**64 - 1), last(np.bincount(word, count, len(words)), 0), [last(t, 0) for t in by_word], last(word * len(states[0].customers) + context, 2**62), last(logs, 0.0))
-
-    def score(self, words: np.ndarray, lengths: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The log10 probability of each entry, and its word's count."""
-        at = np.searchsorted(self.words[:-1], words)
-        at = np.repeat(np.where(self.words[at] == words, at, len(self.words) - 1), lengths)
-        context = context.astype(np.int64)
-        kind = at * len(self.states[0].customers) + context
-        there = np.searchsorted(self.types[:-1], kind)
-        found = self.types[there] == kind
-        logs, new = self.logs[there], np.flatnonzero(~found)
-        logs[new] = _mean_log(self.states, context[new], 0, [0] * KEPT, [t[at[new]] for t in self.word_tables])
-        return logs, self.count[at]
-
-
-def _mean_log(states: list[Seating], context: np.ndarray, count: np.ndarray | int, seated: list, word_tables: list) -> np.ndarray:
-    kept = states[SWEEPS - KEPT + 1 :]
-    return np.log10(sum(s.probability(context, count, t, w) for s, t, w in zip(kept, seated, word_tables)) / KEPT)
-
-
-def _occurrences(texts: DataFrame, common: np.ndarray, parts: int, heads: Scores) -> DataFrame:
-    """For each chunk of texts, the occurrences of its other words by part, with
-    the texts that they stand in; and in one row more, each text's number of
-    tokens and the sums over its common words."""
-    # Every common word in every context.
-    contexts = len(common) + 2
-    numbers = np.arange(1, len(common) + 1, dtype=np.uint64)
-    head_log, head_count = heads.score(numbers, np.full(len(numbers), contexts), np.tile(np.arange(contexts), len(numbers)))
-    head_log, head_count = (np.append(np.zeros(contexts), x) for x in (head_log, head_count))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def of(cls, part: int, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> Part:
+        own, places = np.unique(words, return_inverse=True)
+        named = _by_context(contexts, words)
+        return cls(part, named["contexts"], named["lengths"], own, places, counts, seat(places, places, counts, None, 0))
+
+    def context(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.contexts)), self.lengths)
+
+    def row(self) -> pa.RecordBatch:
+        return _batch([{c: v for c, v in vars(self).items() if v is not None} | {"turn": PAIRS}])
+
+    def told(self, common: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
+        """For the parent, the tables and customers of the part's words, by
+        word; and below part 0 what the part adds to the shared totals."""
+        customers, tables = (np.bincount(self.places, x, len(self.words)) for x in (self.counts, self.tables))
+        yield _batch([{"part": to, "turn": self.part, "words": self.words[own], "customers": customers[own], "tables": tables[own]} for to, own in _runs(_place(self.words, parts))])
+        at, there = _among(common, self.contexts)
+        context = self.context()
+        totals = [np.bincount(at[there], np.bincount(context, x, len(at))[there], len(common)) for x in (self.counts, self.tables)]
+        yield _batch([{"part": -1, "sums": np.concatenate([*totals, [(self.counts == 1).sum(), (self.counts == 2).sum()]])}])
+
+    def sweep(self, word_tables: np.ndarray, common: np.ndarray, shared: Shared, number: int) -> None:
+        """Add the chances under the present tables, if this sweep is kept, and
+        draw the next ones, unless it is the last."""
+        context = self.context()
+        customers, tables = (np.bincount(context, x, len(self.contexts)) for x in (self.counts, self.tables))
+        at, there = _among(common, self.contexts)
+        customers[there], tables[there] = shared.customers[at[there]], shared.tables[at[there]]
+        state = Seating(np.append(customers, shared.all_customers - customers.sum()), np.append(tables, shared.all_tables - tables.sum()), shared.known, shared.discount, shared.parent_discount)
+        if number > SWEEPS - KEPT:
+            now = (state.probability(context, self.counts, self.tables, word_tables[self.places]) / KEPT).astype(np.float32)
+            self.chances = now if self.chances is None else self.chances + now
+        if number < SWEEPS:
+            self.tables = seat(self.places, context, self.counts, state, self.part * 100 + number, word_tables)
+
+
+def _counted(texts: DataFrame, common: np.ndarray, parts: int) -> DataFrame:
+    """A row for each part, before the first sweep. Counts are added up as
+    they arrive, never gathered."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, chunk in _chunks(batch.column(0)):
+                words, context, lengths = tokens(chunk)
+                trained = np.repeat(~batch.column(1).slice(at, len(chunk)).to_numpy(zero_copy_only=False).astype(bool), lengths)
+                contexts, words, part, place = _dealt(context, words, common, parts)
+                n = np.bincount(place, trained, len(words))
+                yield _batch([{"part": to, "counts": n[own]} | _by_context(contexts[own], words[own]) for to, own in _runs(part)])
+            pa.default_memory_pool().release_unused()
+
+    def summed(held: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        contexts, words, n = map(np.concatenate, zip(*held))
+        contexts, words, place = distinct(contexts, words)
+        return contexts, words, np.bincount(place, n, len(words)).astype(np.uint32)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, held, size, added = None, [], 0, 0
+        for row in _rows(batches):
+            if row["part"] != part:
+                if held:
+                    yield Part.of(part, *summed(held)).row()
+                part, held, size, added = row["part"], [], 0, 0
+            held.append((np.repeat(row["contexts"], row["lengths"]), row["words"], row["counts"]))
+            added += len(row["words"])
+            if added > size + LEAST_ADDED:
+                held, added = [summed(held)], 0
+                size = len(held[0][0])
+        if held:
+            yield Part.of(part, *summed(held)).row()
+
+    return _in_turn(texts.select("text", "held_out").mapInArrow(count, ROW)).mapInArrow(add, ROW)
+
+
+def _answers(told: DataFrame, number: int, parts: int) -> DataFrame:
+    """The parent: for each part that told of its words, their customers and
+    tables over all parts; and below part 0 the totals of contexts and words."""
+
+    def answered(to: int, held: list[dict]) -> pa.RecordBatch:
+        _, place = np.unique(np.concatenate([r["words"] for r in held]), return_inverse=True)
+        customers, tables = (np.bincount(place, np.concatenate([r[c] for r in held])) for c in ("customers", "tables"))
+        ends = np.cumsum([len(r["words"]) for r in held])
+        out = [{"part": r["turn"], "turn": number * parts + to, "customers": customers[own], "tables": tables[own]} for r, own in zip(held, np.split(place, ends[:-1]))]
+        return _batch([*out, {"part": -2, "sums": np.array([customers.sum(), tables.sum(), (tables > 0).sum(), (tables == 1).sum(), (tables == 2).sum()])}])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, held = None, []
+        for row in _rows(batches):
+            if row["part"] < 0:
+                yield _batch([row])
+                continue
+            if row["part"] != part:
+                if held:
+                    yield answered(part, held)
+                part, held = row["part"], []
+            held.append(row)
+        if held:
+            yield answered(part, held)
+
+    return _in_turn(told).mapInArrow(answer, ROW)
+
+
+def _shared(answers: DataFrame, common: np.ndarray, before: Shared | None) -> Shared:
+    """The totals over all parts, from one short row of each."""
+    totals = {-1: np.zeros(2 * len(common) + 2, np.int64), -2: np.zeros(5, np.int64)}
+    for row in _rows(answers.where("part < 0").select("part", "sums").toArrow().to_batches()):
+        totals[row["part"]] += row["sums"]
+    *contexts, once, twice = totals[-1]
+    customers, tables, known, word_once, word_twice = totals[-2].tolist()
+    share = lambda one, two: float(min(0.95, max(0.05, one / max(1, one + 2 * two))))
+    discounts = (before.discount, before.parent_discount) if before else (share(once, twice), share(word_once, word_twice))
+    return Shared(*np.array(contexts).reshape(2, -1), customers, tables, known, *discounts)
+
+
+def _swept(rows: Iterator[dict], common: np.ndarray, sweeps: list[Shared]) -> Iterator[tuple[Part, np.ndarray, Iterator[dict]]]:
+    """Each part after the sweeps so far, with its words' customers and the
+    questions that follow; these must be read before the next part. Sweeps are
+    drawn anew from the parent's answers, which are far fewer than the pairs."""
+    for _, own in groupby(rows, lambda r: r["part"]):
+        first, customers, tables, rest = next(own), [], [], iter(())
+        for row in own:
+            if row["turn"] == QUESTION:
+                rest = chain([row], own)
+                break
+            customers.append(row["customers"])
+            tables.append(row["tables"])
+        part = Part(**{c: first[c] for c in Part.__dataclass_fields__ if c in first})
+        if sweeps:
+            customers = np.concatenate(customers)[: len(part.words)]
+            for number, word_tables in enumerate(np.concatenate(tables).reshape(len(sweeps), -1)):
+                part.sweep(word_tables, common, sweeps[number], number)
+        yield part, customers, rest
+
+
+def _questions(texts: DataFrame, common: np.ndarray, parts: int) -> DataFrame:
+    """For each chunk of texts, its different pairs by part; and in one row
+    below part 0, the texts' keys and lengths and the place of each token's
+    pair."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, texts in _chunks(batch.column(1)):
-                keys = batch.column(0).slice(at, len(texts)).to_numpy()
+            for at, chunk_texts in _chunks(batch.column(1)):
+                keys = batch.column(0).slice(at, len(chunk_texts)).to_numpy()
                 # Equal for a repeated task; chunks of equal rows may share it.
                 chunk = int(mix(keys.view(np.uint64) + np.arange(len(keys), dtype=np.uint64)).sum(dtype=np.uint64).astype(np.int64))
-                words, number, context, text = tokens(texts, common)
-                own = number > 0
-                pair = (number * contexts + context)[own]
-                sums = [np.bincount(text, minlength=len(keys)), *(np.bincount(text[own], x, len(keys)) for x in (head_log[pair], np.log10(head_count[pair] + 0.5), head_count[pair] > 0))]
-                out = [{"part": chunk % parts, "chunk": chunk, "keys": keys, "sums": np.array(sums, np.float64)}]
-                other = np.flatnonzero(~own)
-                other = other[np.argsort(words[other], kind="stable")]
-                words, context, text = words[other], context[other], text[other]
-                out += [{"part": part, "chunk": chunk, "texts": text[own]} | _by_word(words[own], context[own]) for part, own in _dealt(words, parts)]
-                yield _batch(out, ROW)
+                words, context, lengths = tokens(chunk_texts)
+                contexts, words, part, place = _dealt(context, words, common, parts)
+                out = [{"part": -1 - chunk % parts, "turn": QUESTION, "chunk": chunk, "keys": keys, "lengths": lengths, "places": place}]
+                yield _batch(out + [{"part": to, "turn": QUESTION, "chunk": chunk} | _by_context(contexts[own], words[own]) for to, own in _runs(part)])
             pa.default_memory_pool().release_unused()
 
-    return texts.select("key", "text").mapInArrow(pack, ROW)
+    return texts.select("key", "text").mapInArrow(ask, ROW)
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", fold: int = 1) -> DataFrame:
@@ -328,68 +398,60 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rows = rows.select("doc_id", "text", held_out(F.col("doc_id"), fold).alias("held_out"), F.xxhash64("doc_id", "text").alias("key"))
     common, total = common_words(rows)
-    contexts, parts = len(common) + 2, total // PART_TOKENS + 1
-    counted = stored(_counted(rows.where("not held_out"), common, parts), "word_parts")
-    # At most one row for each common word, with a number for each context.
-    head = [r for b in counted.where("part < 0").toArrow().to_batches() for r in _rows(b)]
-    head.sort(key=lambda r: -r["part"])
-    join = lambda column, kind: np.concatenate([np.empty(0, kind), *(r[column].astype(kind) for r in head)])
-    head_words, head_lengths, head_context, head_count = join("words", np.uint64), join("lengths", np.int64), join("contexts", np.int64), join("counts", np.int64)
-    head_word = np.repeat(np.arange(len(head_words)), head_lengths)
-    tail = counted.where("part >= 0")
-
-    states: list[Seating] = []
-    for sweep in range(SWEEPS + 1):
-        state = states[-1] if states else None
-
-        def totals(batches: Iterator[pa.RecordBatch], state=state, sweep=sweep) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for r in _rows(batch):
-                    word = np.repeat(np.arange(len(r["words"])), r["lengths"])
-                    yield pa.RecordBatch.from_pandas(_totals(word, r["contexts"].astype(np.int64), r["counts"], state, r["part"] * 100 + sweep, contexts), preserve_index=False)
-
-        sums = tail.mapInArrow(totals, "context long, customers long, tables long").groupBy("context").agg(F.sum("customers").alias("customers"), F.sum("tables").alias("tables"))
-        states.append(_state(pd.concat([sums.toPandas(), _totals(head_word, head_context, head_count, state, sweep + 1, contexts)]), state))
-    train_tokens, known = int(states[0].customers.sum()), states[0].known
+    parts = total // PART_TOKENS + 1
+
+    known = stored(_counted(rows, common, parts), "word_pairs")
+    sweeps: list[Shared] = []
+    for number in range(SWEEPS + 1):
+
+        def tell(batches: Iterator[pa.RecordBatch], sweeps=tuple(sweeps)) -> Iterator[pa.RecordBatch]:
+            for part, _, _ in _swept(_rows(batches), common, sweeps):
+                yield from part.told(common, parts)
+                pa.default_memory_pool().release_unused()
+
+        answers = stored(_answers(_in_turn(known).mapInArrow(tell, ROW), number, parts), "word_tables")
+        sweeps.append(_shared(answers, common, sweeps[-1] if sweeps else None))
+        known = known.unionByName(answers.where("part >= 0"))
+    shared = sweeps[-1]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, scores = None, None
-        unseen = {"words": np.empty(0, np.uint64)} | {c: np.empty(0, np.int64) for c in ("lengths", "contexts", "counts")}
-        for batch in batches:
-            for r in _rows(batch):
-                if r["part"] != part:
-                    part, own = r["part"], r if "counts" in r else unseen
-                    scores = Scores.of(own["words"], own["lengths"], own["contexts"], own["counts"], states, part * 100 + 1)
-                if "texts" in r:
-                    log, count = scores.score(r["words"], r["lengths"], r["contexts"])
-                    used, place = np.unique(r["texts"], return_inverse=True)
-                    sums = [np.bincount(place, x, len(used)) for x in (log, np.log10(count + 0.5), count > 0)]
-                    yield _batch([{"chunk": r["chunk"], "texts": used, "sums": np.array(sums, np.float64)}], SUMS)
-                elif "keys" in r:
-                    yield _batch([r], SUMS)
+        rows = _rows(batches)
+        for row in rows:
+            if row["part"] >= 0:
+                rows = chain([row], rows)
+                break
+            yield _batch([row])
+        for part, customers, questions in _swept(rows, common, sweeps):
+            pairs = part.context() * len(part.words) + part.places
+            for row in questions:
+                context = np.repeat(np.searchsorted(part.contexts, row["contexts"]), row["lengths"])
+                word = np.searchsorted(part.words, row["words"])
+                found = np.searchsorted(pairs, context * len(part.words) + word)
+                yield _batch([{"part": part.part, "chunk": row["chunk"], "chances": np.log10(part.chances[found]), "customers": customers[word]}])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["key", "n_tokens", "score", "base", "n_known", "rows"]
-        chunk, keys, sums = None, np.empty(0, np.int64), np.zeros((5, 0))
-        for batch in batches:
-            for r in _rows(batch):
-                if r["chunk"] != chunk:
-                    yield pa.record_batch([pa.array(keys), *map(pa.array, sums)], names=names)
-                    chunk, keys, sums = r["chunk"], r["keys"], np.zeros((5, len(r["keys"])))
-                if "keys" in r:
-                    sums += np.vstack([r["sums"].reshape(4, -1), np.ones(len(keys))])
+        for _, own in groupby(_rows(batches), lambda r: r["chunk"]):
+            # Chunks of equal rows get equal answers.
+            texts, answers = [], {}
+            for row in own:
+                if "keys" in row:
+                    texts.append(row)
                 else:
-                    sums[1:4, r["texts"]] += r["sums"].reshape(3, -1)
-        yield pa.record_batch([pa.array(keys), *map(pa.array, sums)], names=names)
-
-    heads = Scores.of(head_words, head_lengths, head_context, head_count, states, 2)
-    scored = _by_part(tail.unionByName(_occurrences(rows, common, parts, heads))).mapInArrow(score, SUMS)
-    scored = scored.repartition("chunk").sortWithinPartitions("chunk", F.col("keys").isNull())
-    # Equal rows share a key, and each of them gets an equal share of its sums.
-    sums = scored.mapInArrow(add, "key long, n_tokens double, score double, base double, n_known double, rows double").groupBy("key").agg(
-        *[(F.sum(c) / F.sum("rows")).alias(c) for c in ("n_tokens", "score", "base", "n_known")]
+                    answers[row["part"]] = row
+            log, count = (np.concatenate([answers[p][c] for p in sorted(answers)]) for c in ("chances", "customers"))
+            for row in texts:
+                text, place = np.repeat(np.arange(len(row["keys"])), row["lengths"]), row["places"]
+                sums = [np.bincount(text, x[place], len(row["keys"])) for x in (log, np.log10(count + 0.5), count > 0)]
+                yield pa.record_batch([pa.array(row["keys"]), pa.array(row["lengths"].astype(float)), *map(pa.array, sums)], names=["key", "n_tokens", "score", "base", "n_known"])
+
+    scored = _in_turn(known.unionByName(_questions(rows, common, parts))).mapInArrow(score, ROW)
+    scored = scored.repartition("chunk").sortWithinPartitions("chunk", "part")
+    # Equal rows share a key and have equal sums.
+    sums = scored.mapInArrow(add, "key long, n_tokens double, score double, base double, n_known double").groupBy("key").agg(
+        *[F.avg(c).alias(c) for c in ("n_tokens", "score", "base", "n_known")]
     )
-    scale = float(np.log10(train_tokens + 0.5 * (known + 1)))
+    train_tokens = shared.all_customers
+    scale = float(np.log10(train_tokens + 0.5 * (shared.known + 1)))
     return rows.select("key", "doc_id", "held_out").join(sums, "key").select(
         "doc_id", "held_out", F.round("n_tokens").cast("long").alias("n_tokens"), F.round("n_known").cast("long").alias("n_known"), F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * scale).alias("base_score"), "score",

@@ -10,6 +10,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -205,16 +206,25 @@ def test_language_model_counts_and_sums_to_one(docs, monkeypatch):
     tested = [r for r in scored if r.held_out and r.n_tokens > 1]
     assert sum(r.score for r in tested) > sum(r.base_score for r in tested)
     word, context, count = np.array([0, 0, 1, 2, 2]), np.array([0, 1, 1, 0, 1]), np.array([5, 1, 30, 2, 1])
-    state = language_model._state(language_model._totals(word, context, count, None, 1, 2), None)
+    state = language_model.Seating(np.bincount(context, count, 2), np.bincount(context, minlength=2), 3, 0.5, 0.5)
     tables = language_model.seat(word, context, count, state, 4)
     assert (tables >= 1).all() and (tables <= count).all()
-    state = language_model.replace(state, tables=np.bincount(context, tables, 2))
+    state = replace(state, tables=np.bincount(context, tables, 2))
     by_word = np.bincount(word, tables)
     own = lambda values, w: sum(values[i] for i in range(5) if word[i] == w and context[i] == 0)
     known = sum(state.probability(0, own(count, w), own(tables, w), by_word[w]) for w in range(3))
     assert known + state.probability(0, 0, 0, 0) == pytest.approx(1)
 
 
+def test_rare_words_are_contexts_too(spark, monkeypatch):
+    # None of the 1,200 words is common, and each a is followed by its own b.
+    monkeypatch.setattr(language_model, "PART_TOKENS", 9000)
+    rng = random.Random(11)
+    rows = [(i, " ".join(f"a{k} b{k}" for k in rng.choices(range(600), k=60))) for i in range(300)]
+    scored = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).where("held_out").collect()
+    assert sum(r.score - r.base_score for r in scored) > sum(r.n_tokens for r in scored)
+
+
 def test_fingerprints_survive_shifts(spark):
     rng = random.Random(1)
     passage, other = _text(rng, 600, 5000), _text(rng, 600, 5000)
