@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftbridge.llm.url_filter import url_host
 from shiftbridge.llm.work import slices, stored, text_bytes
 
 BUCKETS = 1 << 16
@@ -29,6 +30,13 @@ PRIOR_WEIGHT = 20.0
 # Top-level domains that speak for a language.
 SUFFIXES = {"de": "de", "at": "de", "fr": "fr", "es": "es", "mx": "es", "uk": "en", "us": "en"}
 
+# Comments, scripts, styles, tags and character references.
+MARKUP = r"(?is)<!--.*?-->|<(script|style)\b[^>]*>.*?</\1\s*>|<[^>]*>|&#?\w+;"
+NOT_READ = r"(?is)<!--.*?-->|<(script|style)\b[^>]*>.*?</\1\s*>"
+HTML_LANGUAGE = r"(?is)<html\b[^>]*?\s(?:xml:)?lang\s*=\s*[\"']?\s*([a-z]{2,3})\b"
+META = r"(?is)<meta\b[^>]*\bcontent-language\b[^>]*>"
+META_LANGUAGE = r"(?is)\scontent\s*=\s*[\"']?\s*([a-z]{2,3})\b"
+
 
 @dataclass
 class TextModel:
@@ -156,10 +164,38 @@ def identify_documents(docs: DataFrame) -> DataFrame:
     return identify(docs, model, declared_col="lang", host_col="source")
 
 
-def document_languages(spark: SparkSession, root: str) -> DataFrame:
-    """The language of every document and how sure it is."""
-    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "lang", "source")
-    return identify_documents(docs).select("doc_id", "identified.*")
+def page_text(html: Column) -> Column:
+    """The text between the tags, without scripts, styles and comments."""
+    return F.regexp_replace(html, MARKUP, " ")
+
+
+def declared_language(html: Column) -> Column:
+    """The language that the html element declares, or else a content-language
+    meta element; without its region, in lower case. NULL if there is none."""
+    read = F.regexp_replace(html, NOT_READ, " ")
+    meta = F.regexp_extract(F.regexp_extract(read, META, 0), META_LANGUAGE, 1)
+    told = [F.nullif(found, F.lit("")) for found in (F.regexp_extract(read, HTML_LANGUAGE, 1), meta)]
+    return F.lower(F.coalesce(*told))
+
+
+def identify_pages(pages: DataFrame, html_col: str = "html", url_col: str = "url") -> DataFrame:
+    """The columns of ``pages`` but for the markup, and ``identified``: the
+    declaration comes from the markup, host and suffix from the address."""
+    kept = [c for c in pages.columns if c not in (html_col, "identified")]
+    host = F.nullif(F.regexp_replace(url_host(F.col(url_col)), r"^.*@|:\d*$", ""), F.lit(""))
+    rows = pages.select(
+        F.struct(*[F.col(f"`{c}`") for c in kept]).alias("page"), page_text(F.col(html_col)).alias("text"), declared_language(F.col(html_col)).alias("declared"),
+        host.alias("host"), F.nullif(F.regexp_extract(host, r"([^.]+)\.?$", 1), F.lit("")).alias("suffix"),
+    )
+    model = fit_text_model(rows, "text", "declared")
+    found = identify(rows, model, declared_col="declared", host_col="host", suffix_col="suffix")
+    return found.select(*[F.col(f"page.`{c}`") for c in kept], "identified")
+
+
+def page_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every page and how sure it is."""
+    pages = spark.read.parquet(f"{root}/pages.parquet").select("page_id", "url", "html")
+    return identify_pages(pages).select("page_id", "identified.*")
 
 
 def keep_identified(docs: DataFrame, least: float = 0.5) -> DataFrame:

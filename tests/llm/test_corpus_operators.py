@@ -191,6 +191,20 @@ def test_languages_are_told_apart(spark):
     assert language.keep_identified(docs).columns == docs.columns and language.keep_identified(docs).count() == 300
 
 
+def test_pages_tell_their_language(spark):
+    pages = [
+        ('<!-- <html lang="fr"> --><HTML class=x LANG=de-AT><p>eins', "http://u@A.example.de:80/x"), ("<html data-lang='fr'><meta content='es, en' http-equiv='Content-Language'>dos", "https://b.example.es./"),
+        ("<script>'<html lang=fr>'</script><b>one</b>&nbsp;two", "x"), (None, None),
+    ]
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, html string, url string")
+    found = rows.orderBy("page_id").select(language.declared_language(F.col("html")), language.page_text(F.col("html"))).collect()
+    assert [(r[0], r[1] and r[1].split()) for r in found] == [("de", ["eins"]), ("es", ["dos"]), (None, ["one", "two"]), (None, None)]
+    # Without text or declaration, the address decides.
+    more = [(10 + i, f"<html lang={lang}>", None) for i, lang in enumerate(["de", "es"] * 3)] + [(20, "", "http://c.example.de:80/"), (21, None, "http://d.example.es")]
+    told = {r.page_id: r.identified.language for r in language.identify_pages(rows.unionByName(spark.createDataFrame(more, rows.schema))).collect()}
+    assert len(told) == 12 and (told[0], told[1], told[20], told[21]) == ("de", "es", "de", "es")
+
+
 def test_language_model_counts_and_sums_to_one(docs, monkeypatch):
     monkeypatch.setattr(language_model, "PART_TOKENS", 2000)
     scored = language_model.score_texts(docs).collect()
