@@ -2,8 +2,8 @@
 
 Every source's documents fall into blocks by a random key, so that a
 source's blocks stand in random order. Its target is met by whole passes over
-the source and then by further blocks; the last of them is filled with single
-documents. A splitting tree deals the taken blocks to output shards: at each
+the source and then by further blocks. What room is left for less than a block
+is filled with single documents from there on, until none fits any more. A splitting tree deals the taken blocks to output shards: at each
 node the quotas of all sources are halved by a multivariate hypergeometric
 draw, as if all blocks were shuffled together, and every shard then takes its
 own run of each source's blocks and shuffles within itself.
@@ -113,6 +113,34 @@ def split_quotas(quotas: DataFrame, shards: int) -> DataFrame:
     return nodes.select("shard", F.posexplode("blocks").alias("place", "blocks"))
 
 
+def _fill(docs: DataFrame, room: DataFrame) -> DataFrame:
+    """Documents (place, block, size, key) for the ``room`` of each place, from
+    block ``from_block`` on: place, block and the keys taken there.
+
+    Documents longer than the room don't count. The others are taken block by
+    block; in the block where the room runs out, longest first. That leaves less
+    than half of the room, which later blocks fill in the same way, until it is
+    used up or no document fits.
+    """
+    fitting = F.aggregate(
+        F.sort_array(F.collect_list(F.struct("size", "key")), asc=False),
+        F.struct(F.first("left").alias("left"), F.expr("cast(array() as array<bigint>)").alias("keys")),
+        lambda a, d: F.when(d["size"] <= a["left"], F.struct((a["left"] - d["size"]).alias("left"), F.concat(a["keys"], F.array(d["key"])).alias("keys"))).otherwise(a),
+    )
+    earlier = Window.partitionBy("place").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    filled = None
+    while True:
+        short = docs.join(room, "place").where("block >= from_block and size between 1 and room")
+        words = short.groupBy("place", "block").agg(F.sum("size").alias("words"), F.first("room").alias("room"))
+        left = words.select("place", "block", (F.col("room") - F.coalesce(F.sum("words").over(earlier), F.lit(0))).alias("left")).where("left > 0")
+        taken = short.join(left, ["place", "block"]).groupBy("place", "block").agg(fitting.alias("taken"))
+        taken = stored(taken.select("place", "block", "taken.*"), "mix_filled")
+        filled = taken if filled is None else filled.unionByName(taken)
+        room = taken.groupBy("place").agg((F.max("block") + 1).alias("from_block"), F.max_by("left", "block").alias("room")).where("room > 0")
+        if room.isEmpty():
+            return filled.select("place", "block", "keys")
+
+
 def place_documents(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
     weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: int = MOST_REPEATS, shards: int = SHARDS,
@@ -139,26 +167,20 @@ def place_documents(
     def in_blocks(rows: DataFrame) -> DataFrame:
         return rows.join(sources, F.col("source").eqNullSafe(F.col("of_source"))).withColumn("block", F.pmod("key", "n_blocks"))
 
-    # Whole passes, then blocks up to the target; the last has room for some.
+    # Whole passes, then blocks up to the target; single documents fill the rest.
     passes = F.when(F.col("source_size") > 0, F.floor((F.round("target")) / F.col("source_size"))).otherwise(0)
-    before = F.coalesce(F.sum("words").over(Window.partitionBy("place").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    earlier = Window.partitionBy("place").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("words").over(earlier), F.lit(0))
     blocks = in_blocks(slim).groupBy("place", "block").agg(F.sum("size").alias("words"), F.first("source_size").alias("source_size"), F.first("target").alias("target"))
     blocks = blocks.withColumn("passes", passes).withColumn("room", F.round("target") - F.col("passes") * F.col("source_size") - before)
     blocks = blocks.withColumn("passes", F.col("passes") + ((F.col("room") >= F.col("words")) & (F.col("room") > 0)).cast("long"))
-    blocks = blocks.withColumn("room", F.when((F.col("room") > 0) & (F.col("room") < F.col("words")), F.col("room")))
+    blocks = blocks.withColumn("room", F.when((F.col("room") > 0) & (F.col("room") < F.col("words")), F.col("room").cast("long")))
     blocks = stored(blocks.select("place", "block", "passes", "room"), "mix_blocks")
+    last = _fill(in_blocks(slim).select("place", "block", "size", "key"), blocks.where("room is not null").select("place", F.col("block").alias("from_block"), "room"))
+    blocks = blocks.drop("room").join(last.select("place", "block", F.lit(True).alias("partly")), ["place", "block"], "left").withColumn("partly", F.col("partly").isNotNull())
 
-    # Longest first, each document that still fits.
-    fitting = F.aggregate(
-        F.sort_array(F.collect_list(F.struct("size", "key")), asc=False),
-        F.struct(F.first("room").cast("long").alias("room"), F.expr("cast(array() as array<bigint>)").alias("keys")),
-        lambda a, d: F.when(d["size"] <= a["room"], F.struct((a["room"] - d["size"]).alias("room"), F.concat(a["keys"], F.array(d["key"])).alias("keys"))).otherwise(a),
-        lambda a: a["keys"],
-    )
-    last = in_blocks(slim).join(blocks.where("room is not null"), ["place", "block"]).groupBy("place", "block").agg(fitting.alias("keys"))
-
-    turns = F.explode(F.sequence(F.lit(1), F.col("passes") + F.col("room").isNotNull().cast("long")))
-    slots = blocks.where(F.col("passes") + F.col("room").isNotNull().cast("long") > 0).select("place", "block", (F.col("room").isNotNull()).alias("partly"), "passes", turns.alias("turn"))
+    turns = F.explode(F.sequence(F.lit(1), F.col("passes") + F.col("partly").cast("long")))
+    slots = blocks.where(F.col("passes") + F.col("partly").cast("long") > 0).select("place", "block", "partly", "passes", turns.alias("turn"))
     slots = slots.withColumn("slot", F.row_number().over(Window.partitionBy("place").orderBy("turn", "block")))
     quotas = slots.groupBy("place").agg(F.count("*").alias("n"))
     quotas = sources.select("place").join(quotas, "place", "left").agg(

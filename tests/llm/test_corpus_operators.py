@@ -109,6 +109,15 @@ def test_mix_meets_its_targets(docs):
     assert mixing.mix_documents(docs, shards=4).columns == docs.columns
 
 
+def test_mix_goes_on_after_long_documents(spark):
+    # All blocks hold documents above the target; short ones of several blocks reach it.
+    rows = [(i, "w " * (40 if i % 50 else 30_000), "s") for i in range(1024)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    placed = mixing.place_documents(docs, share=0.04, shards=4)
+    taken, target = placed.agg(F.sum(F.col("size") * F.size("copies")), F.first("target")).first()
+    assert 20_000 < target < 30_000 and target - 41 < taken <= target + 1
+
+
 def test_hypergeometric_draws(spark):
     rows = spark.range(4000).select(mixing.hypergeometric((F.col("id") + 0.5) / 4000, F.lit(20), F.lit(8), F.lit(5)).alias("x"))
     found = {r.x: r["count"] / 4000 for r in rows.groupBy("x").count().collect()}
