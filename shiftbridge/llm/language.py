@@ -88,10 +88,12 @@ def fit_texts(texts: list[str], languages: list[str]) -> TextModel:
 
 def fit_text_model(docs: DataFrame, text_col: str, declared_col: str, most: int = MOST_TRAINING_TEXTS) -> TextModel:
     """Fitted to at most about ``most`` texts that declare a language, spread
-    over all of them by a hash of the text."""
-    known = docs.select(F.col(text_col).alias("text"), F.col(declared_col).alias("language")).where("text is not null and language is not null")
+    over all of them by a hash of the whole row, so that copies of a text under
+    other IDs don't all come along."""
+    row = F.xxhash64(*[F.to_json(F.struct(F.col(f"`{c}`"))) if "map<" in kind else F.col(f"`{c}`") for c, kind in docs.dtypes])
+    known = docs.select(F.col(text_col).alias("text"), F.col(declared_col).alias("language"), row.alias("row")).where("text is not null and language is not null")
     share = min(1.0, most / max(1, docs.where(F.col(declared_col).isNotNull()).count()))
-    rows = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).toPandas()
+    rows = known.where(F.pmod("row", F.lit(1_000_000)) < share * 1_000_000).select("text", "language").toPandas()
     return fit_texts(rows["text"].tolist(), rows["language"].tolist())
 
 

@@ -200,6 +200,12 @@ def test_languages_are_told_apart(spark):
     assert language.keep_identified(docs).columns == docs.columns and language.keep_identified(docs).count() == 300
 
 
+def test_copies_of_a_text_are_sampled_apart(spark, monkeypatch):
+    monkeypatch.setattr(language, "fit_texts", lambda texts, languages: len(texts))
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("one text").alias("text"), F.lit("en").alias("lang"))
+    assert 450 < language.fit_text_model(docs, "text", "lang", most=600) < 750
+
+
 def test_pages_tell_their_language(spark):
     pages = [
         ('<!-- <html lang="fr"> --><HTML class=x LANG=de-AT><p>eins', "http://u@A.example.de:80/x"), ("<html data-lang='fr'><meta content='es, en' http-equiv='Content-Language'>dos", "https://b.example.es./"),
