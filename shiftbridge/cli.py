@@ -115,8 +115,9 @@ def main(argv: list[str] | None = None) -> int:
             details=args.details,
             strict_ids=args.strict_ids,
         )
-        for name, path in sorted(published.items()):
-            print(f"{name}\t{path}")
+        for name, parts in sorted(published.items()):
+            for month, path in sorted(parts.items()):
+                print("\t".join(filter(None, (name, month, path))))
     elif args.command == "exchange":
         counts = jobs.exchange(spark, args.store, feed_lines, args.out, args.date_from, args.date_to, args.batch_ts, args.run_ts)
         for row in counts.collect():

@@ -25,7 +25,9 @@ from shiftbridge import schemas
 from shiftbridge.functions import ids, values
 from shiftbridge.sources.feeds import FIELD_COUNTS, field
 
-
+# What identifies a line and puts it in delivery order.
+LINE_KEY = ["file_name", "line_no", "delivery_no"]
+ACCEPTED, REJECTED = "accepted", "rejected"
 _NUMERIC = {schemas.EMPLOYEES_FEED: [5], schemas.ATTENDANCES_FEED: list(range(9, 15))}
 
 
@@ -124,8 +126,7 @@ def parse_employees(classified: DataFrame) -> DataFrame:
     empty flag stays NULL.
     """
     return classified.where((F.col("feed") == schemas.EMPLOYEES_FEED) & F.col("reason").isNull()).select(
-        "file_name",
-        "line_no",
+        *LINE_KEY,
         _stored_id().alias("employee_id"),
         values.import_name(field(3)).alias("family_name"),
         values.import_name(field(4)).alias("given_name"),
@@ -151,17 +152,20 @@ def attendance_values() -> list[Column]:
 def parse_attendances(classified: DataFrame) -> DataFrame:
     """Typed rows of the accepted attendance lines (one per line)."""
     return classified.where((F.col("feed") == schemas.ATTENDANCES_FEED) & F.col("reason").isNull()).select(
-        "file_name", "line_no", *attendance_values()
+        *LINE_KEY, *attendance_values()
     )
 
 
 def classified_table(classified: DataFrame) -> DataFrame:
-    """Every classified line in one table: key, reason, the raw text for
-    rejected lines only, and the typed values of both feeds (NULL where a
-    value does not belong to the line's feed). Written once, it serves the
-    rejects table and both parsed batches without parsing again."""
+    """Every classified line in one table, to be written by ``outcome``.
+
+    Rejected lines keep their reason and raw text, accepted ones only their
+    typed values (of both feeds, NULL where a value does not belong to the
+    line's feed). Written once, the table serves the rejects and both batches
+    without parsing again, and raw text stands in the rejects' folder alone."""
     emp = F.col("feed") == schemas.EMPLOYEES_FEED
     att = F.col("feed") == schemas.ATTENDANCES_FEED
+    ok = F.col("reason").isNull()
     typed_attendance = [
         ("attendance_date", F.col("_date")),
         ("attendance_type_code", field(4)),
@@ -172,36 +176,35 @@ def classified_table(classified: DataFrame) -> DataFrame:
         ],
     ]
     return classified.select(
+        F.when(ok, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("outcome"),
         "feed",
-        "file_name",
-        "line_no",
+        *LINE_KEY,
         "reason",
-        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
-        F.when(F.col("reason").isNull(), _stored_id()).alias("employee_id"),
-        F.when(emp, values.import_name(field(3))).alias("family_name"),
-        F.when(emp, values.import_name(field(4))).alias("given_name"),
-        F.when(emp, F.col("_n5")).alias("is_valid"),
-        *[F.when(att, expr).alias(name) for name, expr in typed_attendance],
+        F.when(~ok, F.col("line")).alias("line"),
+        F.when(ok, _stored_id()).alias("employee_id"),
+        F.when(ok & emp, values.import_name(field(3))).alias("family_name"),
+        F.when(ok & emp, values.import_name(field(4))).alias("given_name"),
+        F.when(ok & emp, F.col("_n5")).alias("is_valid"),
+        *[F.when(ok & att, expr).alias(name) for name, expr in typed_attendance],
     )
 
 
 def rejects_of(table: DataFrame) -> DataFrame:
     """The rejects of a classified table."""
-    return table.where(F.col("reason").isNotNull()).select("feed", "file_name", "line_no", "reason", "line")
+    return table.where(F.col("outcome") == REJECTED).select("feed", "file_name", "line_no", "reason", "line")
 
 
 def employees_of(table: DataFrame) -> DataFrame:
     """Parsed employee rows of a classified table."""
-    return table.where((F.col("feed") == schemas.EMPLOYEES_FEED) & F.col("reason").isNull()).select(
-        "file_name", "line_no", "employee_id", "family_name", "given_name", "is_valid"
+    return table.where((F.col("feed") == schemas.EMPLOYEES_FEED) & (F.col("outcome") == ACCEPTED)).select(
+        *LINE_KEY, "employee_id", "family_name", "given_name", "is_valid"
     )
 
 
 def attendances_of(table: DataFrame) -> DataFrame:
     """Parsed attendance rows of a classified table."""
-    return table.where((F.col("feed") == schemas.ATTENDANCES_FEED) & F.col("reason").isNull()).select(
-        "file_name", "line_no", "employee_id", *schemas.ATTENDANCE_FIELDS[2:4], *schemas.CLOCK_FIELDS,
-        *schemas.DURATION_FIELDS,
+    return table.where((F.col("feed") == schemas.ATTENDANCES_FEED) & (F.col("outcome") == ACCEPTED)).select(
+        *LINE_KEY, "employee_id", *schemas.ATTENDANCE_FIELDS[2:4], *schemas.CLOCK_FIELDS, *schemas.DURATION_FIELDS
     )
 
 

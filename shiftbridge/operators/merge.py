@@ -20,18 +20,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftbridge.sources.feeds import delivery_order
-
 INSERT, UPDATE, KEEP = "insert", "update", "keep"
 
 
-def latest_per_key(rows: DataFrame, keys: list[str], payload: list[str], order: Column | None = None) -> DataFrame:
-    """One row per key: the payload of the key's last row in ``order``
-    (default: delivery order of ``file_name``, ``line_no``), with the
-    winner's ``file_name``/``line_no`` and ``lines``, the key's row count."""
-    order = delivery_order(F.col("file_name"), F.col("line_no")) if order is None else order
+def last_lines(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, ``delivery_no`` of its last line and ``lines``, its number of
+    lines. Both are plain numbers, so each task adds up its own lines in a hash
+    table, without sorting them."""
+    return rows.groupBy(*keys).agg(F.max("delivery_no").alias("delivery_no"), F.count(F.lit(1)).alias("lines"))
+
+
+def latest_per_key(rows: DataFrame, keys: list[str], payload: list[str]) -> DataFrame:
+    """One row per key: the payload of the key's last row in delivery order
+    (``delivery_no``), with the winner's ``file_name``/``line_no`` and ``lines``,
+    the key's row count."""
     carried = list(dict.fromkeys(payload + ["file_name", "line_no"]))
-    winner = F.max_by(F.struct(*carried), order).alias("_w")
+    winner = F.max_by(F.struct(*carried), "delivery_no").alias("_w")
     agg = rows.groupBy(*keys).agg(winner, F.count(F.lit(1)).alias("lines"))
     return agg.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in carried], "lines")
 

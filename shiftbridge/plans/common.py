@@ -2,9 +2,10 @@
 
 ``FeedLines`` builds, lazily and once per job, the chain every feed
 report starts from: scan both feeds, check headers, keep the data lines
-of accepted files, split them and classify them. Nothing is computed until a
-report runs an action; Catalyst then prunes whatever the report does not
-use.
+of accepted files, split them and classify them. Only the header check runs (and
+is written) as soon as data lines are asked for, so that the planner knows its
+size; all else waits for the report's action, and Catalyst prunes whatever the
+report does not use.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shiftbridge import schemas
 from shiftbridge.operators import ingest
+from shiftbridge.session import written
 from shiftbridge.sources import feeds, store
 
 
@@ -27,6 +29,7 @@ class FeedLines:
     employee_lines: DataFrame | None
     attendance_lines: DataFrame | None
     strict_ids: bool = False
+    checked_files: DataFrame | None = None  # the written file table, if there is one
 
     @classmethod
     def from_root(cls, spark: SparkSession, root: str) -> "FeedLines":
@@ -43,7 +46,7 @@ class FeedLines:
         if lines is None:
             return self
         own = feed == schemas.EMPLOYEES_FEED
-        return FeedLines(lines if own else None, None if own else lines, self.strict_ids)
+        return FeedLines(lines if own else None, None if own else lines, self.strict_ids, self.checked_files)
 
     @cached_property
     def scanned(self) -> DataFrame:
@@ -55,10 +58,19 @@ class FeedLines:
         """One row per delivered file with its header verdict."""
         return feeds.check_headers(self.scanned)
 
+    @cached_property
+    def files(self) -> DataFrame:
+        """The header verdicts with each file's place in delivery order, as a
+        written table. Only header lines are looked at."""
+        if self.checked_files is not None:
+            return self.checked_files
+        heads = feeds.check_headers(self.scanned.where("line_no = 0")).drop("data_lines")
+        return written(feeds.number_files(heads), "checked_files")
+
     @cached_property
     def split(self) -> DataFrame:
         """Split data lines of accepted files."""
-        return feeds.split_fields(feeds.accepted_data_lines(self.scanned))
+        return feeds.split_fields(feeds.accepted_data_lines(self.scanned, self.files))
 
     @cached_property
     def classified(self) -> DataFrame:

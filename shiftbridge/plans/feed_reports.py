@@ -15,6 +15,7 @@ from shiftbridge.functions import values
 from shiftbridge.operators import ingest, merge
 from shiftbridge.plans.common import FeedLines
 from shiftbridge.operators.extract import in_period
+from shiftbridge.session import written
 from shiftbridge.sources import feeds, store
 from shiftbridge.sources.feeds import field
 
@@ -132,18 +133,18 @@ def feed_field_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def reject_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every data line of an accepted file that cannot be loaded, with
-    the first reason that applies."""
-    return _fl(spark, root).rejects
+    the first reason that applies, as the rejects table that this run writes."""
+    return written(_fl(spark, root).rejects, "rejects")
 
 
 def parse_employees(spark: SparkSession, root: str) -> DataFrame:
     """Typed employee rows of the accepted employee-feed lines."""
-    return _fl(spark, root).employees
+    return _fl(spark, root).employees.drop("delivery_no")
 
 
 def parse_attendances(spark: SparkSession, root: str) -> DataFrame:
     """Typed attendance, schedule and timecard values of accepted lines."""
-    return _fl(spark, root).attendances
+    return _fl(spark, root).attendances.drop("delivery_no")
 
 
 def drop_keyless(spark: SparkSession, root: str) -> DataFrame:
@@ -214,9 +215,15 @@ def import_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def last_write_wins(spark: SparkSession, root: str) -> DataFrame:
     """Per employee and day, the last accepted attendance line in
     delivery order, and how many accepted lines the key had."""
-    parsed = _fl(spark, root).attendances
-    w = merge.latest_per_key(parsed, schemas.DAY_KEY, [])
-    return w.select(*schemas.DAY_KEY, "file_name", "line_no", "lines")
+    fl = _fl(spark, root).only(schemas.ATTENDANCES_FEED)
+    last = merge.last_lines(fl.attendances, schemas.DAY_KEY)
+    place = last.select(
+        *schemas.DAY_KEY,
+        F.shiftright("delivery_no", feeds.LINE_BITS).cast("int").alias("file_no"),
+        F.col("delivery_no").bitwiseAND((1 << feeds.LINE_BITS) - 1).alias("line_no"),
+        "lines",
+    )
+    return place.join(fl.files.select("file_no", "file_name"), "file_no").select(*schemas.DAY_KEY, "file_name", "line_no", "lines")
 
 
 def superseded_feed_lines(spark: SparkSession, root: str) -> DataFrame:

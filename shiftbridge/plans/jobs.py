@@ -29,7 +29,7 @@ def _feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
     return store.read_feed_lines(spark, root, feed)
 
 
-def _import(spark: SparkSession, root: str, job: str, **kw) -> dict[str, str]:
+def _import(spark: SparkSession, root: str, job: str, **kw) -> dict[str, store.Parts]:
     lines = kw.pop("lines", None) or {
         schemas.EMPLOYEES_FEED: _feed(spark, root, schemas.EMPLOYEES_FEED),
         schemas.ATTENDANCES_FEED: _feed(spark, root, schemas.ATTENDANCES_FEED),
@@ -51,7 +51,7 @@ def upsert_employees(spark: SparkSession, root: str) -> DataFrame:
     paths = _import(
         spark, root, "upsert_employees",
         lines={schemas.EMPLOYEES_FEED: _feed(spark, root, schemas.EMPLOYEES_FEED)},
-        tables=["employees"],
+        only=["employees"],
     )
     return loads.read_published(spark, paths, "employees")
 
@@ -60,7 +60,7 @@ def _day_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     paths = _import(
         spark, root, f"upsert_{name}",
         lines={schemas.ATTENDANCES_FEED: _feed(spark, root, schemas.ATTENDANCES_FEED)},
-        tables=[name],
+        only=[name],
         details=True,
     )
     return loads.read_published(spark, paths, name)
@@ -87,7 +87,7 @@ def multi_table_upsert(spark: SparkSession, root: str) -> DataFrame:
     paths = _import(
         spark, root, "multi_table_upsert",
         lines={schemas.ATTENDANCES_FEED: _feed(spark, root, schemas.ATTENDANCES_FEED)},
-        tables=["attendances", "work_schedules", "timecards"],
+        only=["attendances", "work_schedules", "timecards"],
         details=True,
     )
     return loads.change_log(spark, paths)

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: UTC instants, adaptive execution (partition
 # coalescing and skew-join splitting) and no web UI.
@@ -61,6 +61,14 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/shiftbridge/{job}/{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new work folder and read back. The planner then knows
+    its true size, and several readers share one computation."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def run_folder(spark: SparkSession, job: str) -> Iterator[str]:
     """A new folder for one run of ``job``; removed again if the run fails."""

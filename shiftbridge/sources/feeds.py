@@ -6,9 +6,10 @@ the name is the delivery time and fixes the delivery order (stamp, then
 file name, then line number).
 
 Lines are kept as a ``(feed, file_name, line_no, line)`` table; line 0
-is the header. All steps here are narrow projections, small per-file
-aggregates and a semi join against the (small) table of accepted files,
-so no data line is shuffled to check a header.
+is the header. Headers are checked first, giving a small table with one row
+per delivered file. Once that is written and its size known, the data lines of
+accepted files are read by a join that broadcasts it, so no data line is
+shuffled to check a header.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ FIELD_COUNTS = {
     schemas.ATTENDANCES_FEED: len(schemas.ATTENDANCE_FIELDS),
 }
 
+# A file's number and a line's number in it share one 64-bit number.
+LINE_BITS = 32
+
 _STAMP = r"([0-9]{12})\.csv\z"
 
 
@@ -162,17 +166,24 @@ def check_headers(lines: DataFrame) -> DataFrame:
     return per_file.select("feed", "file_name", (F.col("_ok") == 1).alias("header_ok"), "data_lines")
 
 
-def accepted_data_lines(lines: DataFrame) -> DataFrame:
-    """Data lines (``line_no > 0``) of files whose header is accepted.
+def number_files(files: DataFrame) -> DataFrame:
+    """Add ``file_no``, a file's place in the delivery order of its feed, to a
+    table of one row per ``(feed, file_name)``."""
+    order = Window.partitionBy("feed").orderBy(delivery_stamp(F.col("file_name")), "file_name")
+    return files.withColumn("file_no", F.row_number().over(order))
+
+
+def accepted_data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Data lines (``line_no > 0``) of files whose header is accepted, with
+    ``delivery_no``, one number that puts all lines of a feed in delivery order.
 
-    The accepted files are read straight off their header lines (one row
-    per file, no aggregation); adaptive execution broadcasts that small
-    table into a semi join, so data lines are never shuffled for it.
+    ``files`` is the checked and numbered file table. It should be read from
+    storage: the planner then knows that it is small and broadcasts it. Beyond
+    the session's broadcast limit, the lines are shuffled by file instead.
     """
-    ok_files = lines.where(
-        (F.col("line_no") == 0) & (F.col("line") == expected_header(F.col("feed")))
-    ).select("feed", "file_name")
-    return lines.where(F.col("line_no") > 0).join(ok_files, ["feed", "file_name"], "left_semi")
+    ok_files = files.where("header_ok").select("feed", "file_name", "file_no")
+    delivery_no = F.shiftleft(F.col("file_no").cast("long"), LINE_BITS) + F.col("line_no")
+    return lines.where(F.col("line_no") > 0).join(ok_files, ["feed", "file_name"]).withColumn("delivery_no", delivery_no).drop("file_no")
 
 
 def split_fields(lines: DataFrame) -> DataFrame:

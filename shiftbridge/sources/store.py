@@ -10,13 +10,25 @@ and no job ever infers types.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import calendar
+import datetime as dt
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiftbridge import schemas
 
 FEED_TABLES = {schemas.EMPLOYEES_FEED: "employee_feed", schemas.ATTENDANCES_FEED: "attendance_feed"}
 
 
+# A version of a table: the folder of each month (YYYY-MM) that an import has
+# written, and of all other rows.
+Parts = dict[str, str]
+OTHER_ROWS = ""
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -26,6 +38,37 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.STORE_SCHEMAS[name]).parquet(path)
 
 
+def month_of(date: Column) -> Column:
+    return F.date_format(date, "yyyy-MM")
+
+
+def _in_months(months: Iterable[str]) -> Column:
+    """Whether ``attendance_date`` lies in one of the months, as comparisons that
+    reach the Parquet scan."""
+
+    def days(month: str) -> Column:
+        year, number = map(int, month.split("-"))
+        last = calendar.monthrange(year, number)[1]
+        return F.col("attendance_date").between(F.lit(dt.date(year, number, 1)), F.lit(dt.date(year, number, last)))
+
+    return reduce(Column.__or__, [days(m) for m in sorted(months)], F.lit(False))
+
+
+def read_parts(spark: SparkSession, name: str, parts: Parts, months: Iterable[str] | None = None) -> DataFrame:
+    """A version of store table ``name``, or only its rows of some ``months``.
+
+    Rows that a month's own folder replaces are passed over in the others."""
+    wanted = None if months is None else set(months)
+    own = {m for m in parts if m != OTHER_ROWS}
+    rows = read_table(spark, parts[OTHER_ROWS], name)
+    if wanted is not None:
+        rows = rows.where(_in_months(wanted - own))
+    elif own:
+        rows = rows.where(F.col("attendance_date").isNull() | ~_in_months(own))
+    folders = [parts[m] for m in sorted(own if wanted is None else own & wanted)]
+    return rows.unionByName(spark.read.schema(schemas.STORE_SCHEMAS[name]).parquet(*folders)) if folders else rows
+
+
 def read_store_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Store table ``name`` under the store root ``root``."""
     return read_table(spark, table_path(root, name), name)

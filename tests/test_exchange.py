@@ -6,6 +6,7 @@ The names and IDs below are made up for the tests.
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -240,3 +241,45 @@ def test_strict_ids_refuse_long_numbers(spark):
     assert loose.rejects.count() == 0
     assert [(r["line_no"], r["reason"]) for r in strict.rejects.collect()] == [(1, "id_too_long")]
     assert [r["employee_id"] for r in strict.employees.collect()] == ["H1234569"]
+
+
+def _files_of(parts):
+    """Every file of a table version, by name."""
+    return {m: sorted(os.listdir(p.removeprefix("file:"))) for m, p in parts.items()}
+
+
+def test_one_day_rewrites_one_month(spark, empty_store, feeds):
+    first_out, first = _import(spark, empty_store, feeds)
+    assert set(first["attendances"]) == {store.OTHER_ROWS, "2024-05", "2024-06"}
+    before = sorted(loads.read_published(spark, first, "attendances").collect())
+    # One made-up day in June and a new employee's day.
+    late = _lines(spark, ATT_FILE.replace("0506", "0701"), schemas.ATTENDANCE_HEADER, [
+        "2,,2024/06/01,Z,,,,,1,,,,,", "9,,2024/06/02,W,,,,,2,,,,,",
+    ])
+    out = tempfile.mkdtemp(prefix="import-") + "/run"
+    second = loads.run_import(spark, first, None, late, out, "2024-10-01 00:00:00")
+    changed = {m for m, path in second["attendances"].items() if path != first["attendances"].get(m)}
+    assert changed == {"2024-06"} and second["work_schedules"] == first["work_schedules"]
+    assert {k: v for k, v in _files_of(second["attendances"]).items() if k != "2024-06"} == {
+        k: v for k, v in _files_of(first["attendances"]).items() if k != "2024-06"
+    }
+    days = {(r["employee_id"], str(r["attendance_date"])): r["attendance_type_code"] for r in loads.read_published(spark, second, "attendances").collect()}
+    assert days == {("H0000019", "2024-05-01"): "X", ("H0000028", "2024-05-31"): "W", ("H0000028", "2024-06-01"): "Z", ("H0000091", "2024-06-02"): "W"}
+    # The earlier version stays as it was.
+    assert sorted(loads.read_published(spark, loads.published_tables(spark, first_out), "attendances").collect()) == before
+
+
+def test_raw_lines_stand_only_in_the_rejects(spark, empty_store, feeds):
+    out, paths = _import(spark, empty_store, feeds)
+    assert loads.read_published(spark, paths, "rejects").count() == 6
+    for folder, _, names in os.walk(out.removeprefix("file:")):
+        for name in names:
+            if name.endswith(".parquet") and "outcome=rejected" not in folder:
+                table = spark.read.parquet(f"{folder}/{name}")
+                assert "line" not in table.columns or table.where("line IS NOT NULL").count() == 0
+
+
+def test_an_import_without_rejects_has_an_empty_rejects_table(spark, empty_store):
+    lines = _lines(spark, EMP_FILE, schemas.EMPLOYEE_HEADER, ["1,,A,B,1"])
+    _, paths = _import(spark, empty_store, {schemas.EMPLOYEES_FEED: lines})
+    assert loads.read_published(spark, paths, "rejects").count() == 0

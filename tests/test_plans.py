@@ -34,10 +34,22 @@ def test_period_filter_reaches_every_scan(spark, small):
     assert all("PushedFilters: [IsNotNull(attendance_date), GreaterThanOrEqual(attendance_date" in s for s in scans)
 
 
-def test_last_write_wins_combines_map_side(spark, small):
+def test_last_write_wins_combines_map_side_without_sorting(spark, small):
     plan = _plan(feed_reports.last_write_wins(spark, small))
-    assert "partial_max_by" in plan
-    assert "Window" not in plan
+    assert "partial_max(delivery_no" in plan
+    assert "Window" not in plan and "Sort" not in plan
+
+
+@pytest.mark.parametrize("fn", [feed_reports.parse_attendances, feed_reports.reject_rows, feed_reports.feed_split])
+def test_header_check_shuffles_no_data_line(spark, small, fn):
+    """Even where the feed itself is far above the broadcast limit."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        plan = _plan(fn(spark, small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
 
 
 def test_scan_reads_only_needed_columns(spark, small):
@@ -56,4 +68,4 @@ def test_scan_reads_only_needed_columns(spark, small):
 )
 def test_each_feed_is_parsed_on_its_own(spark, small, fn, own, other):
     scans = [line for line in _plan(fn(spark, small)).splitlines() if "FileScan parquet" in line]
-    assert scans and all(own in s for s in scans) and not any(other in s for s in scans)
+    assert any(own in s for s in scans) and not any(other in s for s in scans)
