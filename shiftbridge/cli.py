@@ -27,11 +27,11 @@ import sys
 from pyspark.sql import SparkSession
 
 from shiftbridge import schemas
-from shiftbridge.plans import exports, feed_reports, id_reports, jobs, loads, quality, store_reports
+from shiftbridge.plans import exports, feed_reports, id_reports, jobs, loads, payroll, quality, site_reports, store_reports
 from shiftbridge.session import RECOMMENDED_CONF
 from shiftbridge.sources import feeds, store
 
-REPORT_MODULES = (feed_reports, id_reports, store_reports, quality)
+REPORT_MODULES = (feed_reports, id_reports, store_reports, quality, payroll, site_reports)
 
 
 def _session() -> SparkSession:

@@ -10,15 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # \z, not $: the latter also matches before a final line break.
-_NUMBER = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
-_LONG_FRACTION = r"^([+-]?[0-9]+\.[0-9]{17})[0-9]+\z"
+_NUMBER = r"^[+-]?([0-9]+)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?\z"
 _SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 _SHORT_INT = r"^[+-]?[0-9]{1,9}\z"
 _SEPARATED_DATE = r"^(?!0000)([0-9]{4})[/.-]([0-9]{1,2})[/.-]([0-9]{1,2})\z"
 _COMPACT_DATE = r"^(?!0000)([0-9]{4})([0-9]{2})([0-9]{2})\z"
 _WELL_FORMED_CLOCK = r"^[0-9]{2}:[0-5][0-9]\z"
-# Minute counts whose hours, rounded up, are a one and zeros.
-_ALMOST_POWER = r"^59*(4[1-9]|[5-9][0-9])\z"
+# Last digits that, with 59 added, carry one to the digits before them.
+_CARRIES = r"^9*(4[1-9]|[5-9][0-9])\z"
 
 
 def feed_number(text: Column) -> Column:
@@ -27,10 +26,18 @@ def feed_number(text: Column) -> Column:
     NULL for anything else or for values outside the 32-bit range.
 
     Plain integers of up to nine digits take a direct cast, which gives the
-    same and is cheaper. Only the first digit of a fraction decides, so one
-    too long for a decimal is cut, not rounded twice."""
+    same and is cheaper. For all others the exponent first moves the point; the
+    digit behind it then rounds the digits before it, however many follow."""
     t = F.trim(text)
-    exact = F.round(F.regexp_replace(t, _LONG_FRACTION, "$1").try_cast("decimal(38,18)"), 0).try_cast("int")
+    before, after, exponent = (F.regexp_extract(t, _NUMBER, group) for group in (1, 2, 3))
+    far = F.when(exponent.startswith("-"), -(10**12)).when(exponent == "", 0).otherwise(10**12)
+    digits = F.regexp_replace(F.concat(before, after), "^0+", "")
+    point = F.length(before) + F.coalesce(exponent.try_cast("int").cast("long"), far) - F.length(before) - F.length(after) + F.length(digits)
+    # At most ten digits fit, and one more rounds them.
+    start, at = F.rpad(digits, 11, "0"), point.try_cast("int")
+    whole = F.coalesce(F.substring(start, F.lit(1), at).try_cast("long"), F.lit(0)) + F.when(F.substring(start, at + 1, F.lit(1)) >= "5", 1).otherwise(0)
+    size = F.when((digits == "") | (point < 0), F.lit(0)).when(point <= 10, whole)
+    exact = (size * F.when(t.startswith("-"), -1).otherwise(1)).try_cast("int")
     return F.when(t.rlike(_SHORT_INT), t.try_cast("int")).when(t.rlike(_NUMBER), exact)
 
 
@@ -50,20 +57,26 @@ def minutes_to_clock(text: Column) -> Column:
     ``m``. Each part is left-padded with 0 to two characters or cut to its
     first two (6000 gives ``10:00``, -30 gives ``-1:-3``). Anything but an
     optionally signed run of ASCII digits gives NULL. A count may have any
-    number of digits: beyond 15, the first two characters of the hours follow
+    number of digits: beyond 17, the first two characters of the hours follow
     from the leading digits, the minutes from the last two and the sum of
     the others (every higher power of ten leaves 40 when divided by 60).
     """
     t = F.trim(text)
     digits = F.regexp_replace(t, r"^[+-]?0*", "")
     minus = t.startswith("-")
-    m = F.coalesce(digits.try_cast("long"), F.lit(0)) * F.when(minus, -1).otherwise(1)
+    m = F.coalesce(F.substring(digits, 1, 17).try_cast("long"), F.lit(0)) * F.when(minus, -1).otherwise(1)
+    short = _clock(F.call_function("div", m - F.pmod(m, F.lit(60)), F.lit(60)), m % 60)
     ones, twos = (F.length(digits) - 2 - F.length(F.translate(F.substring(digits, F.lit(1), F.length(digits) - 2), c, "")) for c in ("147", "258"))
     rest = (40 * ((ones + 2 * twos) % 3) + F.substring(digits, -2, 2).try_cast("int")) % 60
-    lead = F.floor(F.substring(digits, 1, 15).try_cast("long") / F.lit(60.0))
-    hours = F.when(~minus, lead).when(digits.rlike(_ALMOST_POWER), F.lit(-1)).otherwise(-lead)
-    long_count = _clock(hours, F.when(minus, -rest).otherwise(rest))
-    return F.when(t.rlike(_SIGNED_DIGITS), F.when(F.length(digits) <= 15, _clock(F.floor(m / F.lit(60.0)), m % 60)).otherwise(long_count))
+    # Hours below zero are rounded away from it: 59 more minutes before division.
+    carried = F.when(minus & F.substring(digits, F.lit(16), F.length(digits)).rlike(_CARRIES), 1).otherwise(0)
+    lead = F.call_function("div", F.substring(digits, 1, 15).try_cast("long") + carried, F.lit(60))
+    long_count = _clock(F.when(minus, -lead).otherwise(lead), F.when(minus, -rest).otherwise(rest))
+    few = t.try_cast("int")
+    return (
+        F.when(t.rlike(_SHORT_INT), _clock(F.floor(few / F.lit(60.0)), few % 60))
+        .when(t.rlike(_SIGNED_DIGITS), F.when(F.length(digits) <= 17, short).otherwise(long_count))
+    )
 
 
 def is_well_formed_clock(text: Column) -> Column:

@@ -209,6 +209,29 @@ def import_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def refused_file_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Per refused file, how many of its lines later accepted files delivered
+    again, how many are missing, and the file that holds most of them.
+
+    Accepted lines only meet the refused ones if their texts are equal, and each
+    file's repeats of a text are counted before."""
+    fl = _fl(spark, root)
+    texts = fl.scanned.where((F.col("line_no") > 0) & (F.trim("line") != "")).join(fl.files, ["feed", "file_name"])
+    refused = texts.where("NOT header_ok").groupBy("feed", "file_name", "file_no", "line").agg(F.count(F.lit(1)).alias("n"))
+    refused = written(refused, "refused_lines")
+    again = texts.where("header_ok").join(refused.select("feed", "line").distinct(), ["feed", "line"], "left_semi")
+    again = again.select("feed", "line", F.col("file_no").alias("later_no"), F.col("file_name").alias("later")).distinct()
+    found = written(refused.join(again, ["feed", "line"]).where("later_no > file_no"), "recovered_lines")
+    per_file = found.groupBy("feed", "file_name", "later", "later_no").agg(F.sum("n").alias("held"))
+    best = per_file.groupBy("feed", "file_name").agg(F.max_by("later", F.struct("held", -F.col("later_no"))).alias("resent_in"))
+    recovered = found.groupBy("feed", "file_name", "line").agg(F.max("n").alias("n")).groupBy("feed", "file_name").agg(F.sum("n").alias("recovered"))
+    lines = refused.groupBy("feed", "file_name").agg(F.sum("n").alias("lines"))
+    key, n = ["feed", "file_name"], F.coalesce("recovered", F.lit(0))
+    files = fl.files.where("NOT header_ok").select(*key).join(lines, key, "left").join(recovered, key, "left").join(best, key, "left")
+    lines = F.coalesce("lines", F.lit(0))
+    return files.select(*key, lines.alias("lines"), n.alias("recovered"), (lines - n).alias("missing"), "resent_in")
+
+
 # ---------------------------------------------------------------- delivery order
 
 

@@ -8,6 +8,10 @@ and returns a DataFrame read back from what it wrote.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,6 +156,95 @@ def upsert_change_summary(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+@dataclass(frozen=True)
+class ExchangeCall:
+    """The two files of an exchange, the exported period and the run's times."""
+
+    employee_file: str
+    attendance_file: str
+    date_from: str
+    date_to: str
+    batch_ts: str
+    run_ts: str
+
+
+def exchange_files(
+    spark: SparkSession, tables: dict[str, store.Parts], lines: dict[str, DataFrame], call: ExchangeCall, out_dir: str
+) -> tuple[dict[str, store.Parts], dict[str, str], DataFrame]:
+    """Import just the two files of ``call`` into the store version ``tables``,
+    export its period and count the tables.
+
+    Returns the new store version, the paths of the export files and the counts.
+    Raises ``FeedRefused``, naming the file, before anything is written if one is
+    missing or has a wrong header."""
+    names = {schemas.EMPLOYEES_FEED: call.employee_file, schemas.ATTENDANCES_FEED: call.attendance_file}
+    chosen = {feed: lines[feed].where(F.col("file_name") == name) for feed, name in names.items()}
+    loads.check_deliveries(chosen, names)
+    published = loads.run_import(
+        spark, tables, chosen[schemas.EMPLOYEES_FEED], chosen[schemas.ATTENDANCES_FEED], f"{out_dir}/import", call.batch_ts
+    )
+    new = {n: loads.read_published(spark, published, n) for n in schemas.STORE_TABLES}
+    exported = exports.run_export(new, call.date_from, call.date_to, f"{out_dir}/export", call.run_ts)
+    return {n: published[n] for n in schemas.STORE_TABLES}, exported, _row_counts(new)
+
+
+NAMED_CALLS = (
+    ExchangeCall(
+        "site_000/hr_employees_202407020718.csv", "site_000/hr_attendances_202407290623.csv",
+        "2024-06-01", "2024-07-31", "2024-10-08 12:00:00", "2024-10-08 12:30:00",
+    ),
+    ExchangeCall(
+        "site_000/hr_employees_202408020731.csv", "site_000/hr_attendances_202407300823.csv",
+        "2024-06-01", "2024-07-31", "2024-10-08 13:00:00", "2024-10-08 13:30:00",
+    ),
+)
+
+
+def exchange_named_files(spark: SparkSession, root: str, calls: Sequence[ExchangeCall] = NAMED_CALLS) -> DataFrame:
+    """Exchanges run in turn on one store, each on the version that the last
+    successful one left; returns every exported line with its call's number. A
+    refused call changes nothing, leaves no file and has no lines."""
+    tables = loads.store_table_paths(root)
+    lines = {feed: _feed(spark, root, feed) for feed in (schemas.EMPLOYEES_FEED, schemas.ATTENDANCES_FEED)}
+    found = spark.createDataFrame([], "call int, feed string, line string")
+    for number, call in enumerate(calls, start=1):
+        try:
+            with run_folder(spark, "exchange_named_files") as work:
+                tables, exported, counts = exchange_files(spark, tables, lines, call, work)
+                counts.write.parquet(f"{work}/table_counts")
+        except loads.FeedRefused:
+            continue
+        found = found.unionByName(exports.read_export_lines(spark, exported).withColumn("call", F.lit(number)))
+    return found
+
+
+FIRST_RUN_UNTIL = "2024-07-01 00:00:00"
+
+
+def import_delta_report(spark: SparkSession, root: str, until: str = FIRST_RUN_UNTIL) -> DataFrame:
+    """What two imports in turn changed in employees and attendances, read from
+    the store versions before and after each: first the files delivered up to
+    ``until``, then the later ones."""
+    versions = [loads.store_table_paths(root)]
+    out = None
+    early = feeds.delivered_at(F.col("file_name")) <= loads.utc_ts(until)
+    for run, (chosen, batch_ts) in enumerate(((early, until), (~early, BATCH_TS)), start=1):
+        lines = [_feed(spark, root, feed).where(chosen) for feed in (schemas.EMPLOYEES_FEED, schemas.ATTENDANCES_FEED)]
+        versions.append(loads.run_import(spark, versions[-1], *lines, new_work_dir(spark, "import_delta_report"), batch_ts))
+        for name in ("employees", "attendances"):
+            diff = loads.version_diff(spark, *versions[-2:], name).select(F.lit(run).alias("run"), "*")
+            out = diff if out is None else out.unionByName(diff)
+    return out
+
+
+def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    counts = [
+        tables[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name in schemas.STORE_TABLES
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def exchange(
     spark: SparkSession,
     root: str,
@@ -167,11 +260,7 @@ def exchange(
     paths = _import(spark, root, "exchange", lines=lines, out_dir=f"{out_dir}/import", batch_ts=batch_ts)
     tables = {n: loads.read_published(spark, paths, n) for n in schemas.STORE_TABLES}
     exports.run_export(tables, date_from, date_to, f"{out_dir}/export", run_ts)
-    out = None
-    for name in schemas.STORE_TABLES:
-        c = tables[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-        out = c if out is None else out.unionByName(c)
-    return out
+    return _row_counts(tables)
 
 
 def exchange_run(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,11 @@ texts, dates and names."""
 
 from __future__ import annotations
 
+import math
+import random
+import re
+from decimal import ROUND_HALF_UP, Decimal, getcontext
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -157,3 +162,32 @@ def test_name_escapes(spark):
 def test_well_formed_clock(spark):
     got = _map(spark, ["09:00", "25:00", "99:59", "9:00", "-1:-3", "10:60"], values.is_well_formed_clock)
     assert got == {"09:00": True, "25:00": True, "99:59": True, "9:00": False, "-1:-3": False, "10:60": False}
+
+
+def test_numbers_and_clocks_of_any_length(spark):
+    """Random numbers of up to 40 digits, with signs, fractions and exponents,
+    against exact arithmetic; also those just beside a rounding border."""
+    rng = random.Random(11)
+    digits = lambda n: "".join(rng.choice("000999123456789") for _ in range(n))
+    texts = ["4.4999999999999999999999e0", "0.5", "-0.5", "2147483647.4999", "2147483647.5", "-2147483648.4", "1e99999999999", "0e99999999999", "1e-99999999999", "-1199999999999999", "000", "-0"]
+    for _ in range(3000):
+        n = rng.choice("+- ").strip() + digits(rng.randrange(1, rng.choice([4, 12, 40])))
+        texts.append(n)
+        texts.append(n + rng.choice(["", ".", "." + digits(rng.randrange(1, 25))]) + rng.choice(["", f"e{rng.randrange(-40, 12)}", f"E+{rng.randrange(9)}"]))
+    for lead in range(1, 10):
+        for zeros in range(12, 30):
+            texts += [str(-(lead * 60 * 10**zeros) + d) for d in (-1, 0, 1, 59, 60, 61)]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", values.feed_number(F.col("t")).alias("n"), values.minutes_to_clock(F.col("t")).alias("c")).collect()
+    getcontext().prec = 100
+    for r in rows:
+        mantissa, _, exponent = r["t"].lower().partition("e")
+        if abs(int(exponent or 0)) > 100:
+            whole = 0 if exponent.startswith("-") or not Decimal(mantissa) else None
+        else:
+            whole = int(Decimal(r["t"]).quantize(Decimal(1), ROUND_HALF_UP)) if abs(Decimal(r["t"])) < 10**60 else None
+        assert r["n"] == (whole if whole is not None and -(2**31) <= whole < 2**31 else None), r
+        clock = None
+        if re.fullmatch(r"[+-]?[0-9]+", r["t"]):
+            m = int(r["t"])
+            clock = ":".join(str(part).rjust(2, "0")[:2] for part in (m // 60, int(math.copysign(abs(m) % 60, m)) if m else 0))
+        assert r["c"] == clock, r
