@@ -285,9 +285,8 @@ def detail_presence_filter(spark: SparkSession, root: str) -> DataFrame:
     """Accepted attendance lines that carry a schedule, and those that
     carry a timecard (a start or end clock present)."""
     p = ingest.with_detail_presence(_fl(spark, root).attendances)
-    ws = p.where("has_schedule").select(F.lit("work_schedules").alias("detail"), "file_name", "line_no")
-    tc = p.where("has_timecard").select(F.lit("timecards").alias("detail"), "file_name", "line_no")
-    return ws.unionByName(tc)
+    carried = F.array_compact(F.array(F.when(F.col("has_schedule"), "work_schedules"), F.when(F.col("has_timecard"), "timecards")))
+    return p.select(F.explode(carried).alias("detail"), "file_name", "line_no")
 
 
 def delivery_lag_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -301,13 +300,16 @@ def delivery_lag_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
-    """Employee-days sent more than once, and how many versions."""
+    """Employee-days sent more than once, and how many versions.
+
+    Lines equal in file and values are counted first, so only one row for each
+    of them is told apart by file and by version."""
     parsed = _fl(spark, root).attendances
+    counted = parsed.groupBy(*schemas.DAY_KEY, "file_name", *VALUE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     version = F.struct(*[F.col(c) for c in VALUE_COLUMNS])
-    g = parsed.groupBy(*schemas.DAY_KEY).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.countDistinct("file_name").alias("files"),
-        F.countDistinct(version).alias("versions"),
+    g = counted.groupBy(*schemas.DAY_KEY).agg(
+        F.sum("n").alias("lines"), F.size(F.collect_set("file_name")).cast("long").alias("files"),
+        F.size(F.collect_set(version)).cast("long").alias("versions"),
     )
     return g.where(F.col("lines") >= 2)
 
@@ -320,12 +322,15 @@ def hot_key_profile(spark: SparkSession, root: str, k: int = HOT_KEYS) -> DataFr
     never lands in one task as raw lines."""
     parsed = _fl(spark, root).attendances
     per_day = parsed.groupBy(*schemas.DAY_KEY).agg(F.count(F.lit(1)).alias("n"))
-    per_emp = per_day.groupBy("employee_id").agg(
-        F.sum("n").cast("long").alias("lines"),
-        F.count(F.lit(1)).alias("days"),
-        F.max("n").cast("long").alias("max_per_day"),
+    per_emp = written(
+        per_day.groupBy("employee_id").agg(
+            F.sum("n").cast("long").alias("lines"),
+            F.count(F.lit(1)).alias("days"),
+            F.max("n").cast("long").alias("max_per_day"),
+        ),
+        "lines_per_employee",
     )
-    total = per_day.agg(F.sum("n")).scalar()
+    total = per_emp.agg(F.sum("lines")).scalar()
     top = per_emp.orderBy(F.col("lines").desc(), F.col("employee_id").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("lines").desc(), F.col("employee_id").asc()))
     return top.select(

@@ -86,7 +86,7 @@ def attendance_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
         negative = negative | (F.col(c) < 0)
     clock_bad = F.lit(False)
     for c in schemas.CLOCK_FIELDS:
-        clock_bad = clock_bad | F.col(c).startswith("-") | (F.substring(F.col(c), 1, 2).cast("int") >= 48)
+        clock_bad = clock_bad | F.col(c).startswith("-") | (F.substring(F.col(c), 1, 2).try_cast("int") >= 48)
     flags = F.array_compact(
         F.array(
             _flag(F.col("working_minutes") > MAX_WORKING, "long_working"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -49,7 +50,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
         return current.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     folder = tempfile.mkdtemp(prefix="shiftbridge-")
     sc.setCheckpointDir(folder)
