@@ -70,6 +70,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``new_work_dir`` named in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
 @contextmanager
 def run_folder(spark: SparkSession, job: str) -> Iterator[str]:
     """A new folder for one run of ``job``; removed again if the run fails."""
@@ -77,6 +83,5 @@ def run_folder(spark: SparkSession, job: str) -> Iterator[str]:
     try:
         yield path
     except BaseException:
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+        remove_own_folder(spark, path)
         raise
