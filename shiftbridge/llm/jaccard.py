@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftbridge.llm.components import connected_components
-from shiftbridge.llm.work import hash_words, mix, slices, stored
+from shiftbridge.llm.work import hash_words, mix, result_only, slices, stored
 
 BITMAP_WORDS = 16
 LARGE_TILE = 16
@@ -241,6 +241,10 @@ def similar_documents(docs: DataFrame, words: int = 5, least: int = 80, id_col:
     component has no other. IDs are integers; other columns are left out.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    return result_only(lambda: _grouped(docs, words, least), "similar_documents")
+
+
+def _grouped(docs: DataFrame, words: int, least: int) -> DataFrame:
     sizes = stored(_sizes(docs, words), "set_sizes")
     tiles = stored(_tiles(docs, words, least), "tiles")
     nodes = tiles.select("node").distinct()

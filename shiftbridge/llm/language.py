@@ -30,11 +30,13 @@ PRIOR_WEIGHT = 20.0
 # Top-level domains that speak for a language.
 SUFFIXES = {"de": "de", "at": "de", "fr": "fr", "es": "es", "mx": "es", "uk": "en", "us": "en"}
 
-# Comments, scripts, styles, tags and character references.
-MARKUP = r"(?is)<!--.*?-->|<(script|style)\b[^>]*>.*?</\1\s*>|<[^>]*>|&#?\w+;"
-NOT_READ = r"(?is)<!--.*?-->|<(script|style)\b[^>]*>.*?</\1\s*>"
-HTML_LANGUAGE = r"(?is)<html\b[^>]*?\s(?:xml:)?lang\s*=\s*[\"']?\s*([a-z]{2,3})\b"
-META = r"(?is)<meta\b[^>]*\bcontent-language\b[^>]*>"
+# Comments, scripts, styles, tags and character references. A tag holds no other
+# tag's beginning, and what isn't closed runs to the end, as in browsers; so no
+# part of a broken page is searched over and over.
+NOT_READ = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b[^<>]*+>.*?(?:</\1\s*+>|\z)"
+MARKUP = NOT_READ + r"|<[^<>]*+>|&#?+\w++;"
+HTML_LANGUAGE = r"(?is)<html\b(?=[^<>]*+>)[^<>]*?\s(?:xml:)?lang\s*+=\s*+[\"']?\s*+([a-z]{2,3})\b"
+META = r"(?is)<meta\b(?=[^<>]*+>)[^<>]*?\bcontent-language\b[^<>]*+>"
 META_LANGUAGE = r"(?is)\scontent\s*=\s*[\"']?\s*([a-z]{2,3})\b"
 
 

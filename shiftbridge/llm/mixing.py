@@ -26,7 +26,7 @@ WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_REPEATS = 2
 BLOCK_DOCUMENTS = 256
-SHARDS = 64
+BLOCKS_PER_SHARD = 16
 SEED = 20240501
 
 
@@ -61,28 +61,35 @@ def hypergeometric(u: Column, total: Column, marked: Column, drawn: Column) -> C
     ones, by inversion at the uniform number ``u``.
 
     The sum runs over all counts within 30 standard deviations of the mean;
-    the rest has no weight in double precision.
+    the rest has no weight in double precision. Weights are logarithms until the
+    heaviest is known, so that no number of items is too large.
     """
     mean = drawn * marked / F.greatest(total, F.lit(1))
     spread = 30 * F.sqrt(mean * (1 - marked / F.greatest(total, F.lit(1)))) + 2
     low = F.greatest(F.lit(0), drawn + marked - total, F.floor(mean - spread)).cast("long")
     high = F.least(drawn, marked, F.ceil(mean + spread)).cast("long")
+    steps, zero = F.sequence(low, high), F.lit(0.0)
 
-    def heavier(weight: Column, x: Column) -> Column:
-        return weight * ((marked - x) * (drawn - x) / ((x + 1) * (total - marked - drawn + x + 1)).cast("double"))
+    def following(log: Column, x: Column) -> Column:
+        more, fewer = (marked - x).cast("double") * (drawn - x), (x + 1).cast("double") * (total - marked - drawn + x + 1)
+        return F.when(x < high, log + F.log(more / fewer)).otherwise(log).alias("log")
 
-    one = F.lit(1.0)
-    steps = F.sequence(low, high)
+    heaviest = F.aggregate(
+        steps, F.struct(zero.alias("log"), zero.alias("most")),
+        lambda a, x: F.struct(following(a["log"], x), F.greatest(a["most"], a["log"]).alias("most")),
+        lambda a: a["most"],
+    )
+    start = F.struct(zero.alias("log"), heaviest.alias("most"), zero.alias("sum"))
     whole = F.aggregate(
-        steps, F.struct(one.alias("w"), F.lit(0.0).alias("sum")),
-        lambda a, x: F.struct(F.when(x < high, heavier(a["w"], x)).otherwise(0.0).alias("w"), (a["sum"] + a["w"]).alias("sum")),
-        lambda a: a["sum"],
+        steps, start,
+        lambda a, x: F.struct(following(a["log"], x), a["most"].alias("most"), (a["sum"] + F.exp(a["log"] - a["most"])).alias("sum")),
+        lambda a: F.struct(a["most"].alias("most"), (u * a["sum"]).alias("left")),
     )
-    start = F.struct(one.alias("w"), (u * whole).alias("left"), low.alias("pick"))
+    start = F.transform(F.array(whole), lambda w: F.struct(zero.alias("log"), w["most"].alias("most"), w["left"].alias("left"), low.alias("pick")))[0]
     return F.aggregate(
         steps, start,
         lambda a, x: F.struct(
-            F.when(x < high, heavier(a["w"], x)).otherwise(0.0).alias("w"), (a["left"] - a["w"]).alias("left"),
+            following(a["log"], x), a["most"].alias("most"), (a["left"] - F.exp(a["log"] - a["most"])).alias("left"),
             F.when(a["left"] >= 0, x).otherwise(a["pick"]).alias("pick"),
         ),
         lambda a: a["pick"],
@@ -143,14 +150,15 @@ def _fill(docs: DataFrame, room: DataFrame) -> DataFrame:
 
 def place_documents(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-    weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: int = MOST_REPEATS, shards: int = SHARDS,
+    weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: int = MOST_REPEATS, shards: int | None = None,
 ) -> DataFrame:
     """Every document's part in the mix: ``row`` (all columns of ``docs``),
     size, source_size, target and ``copies``, an array with the output shard
     of each time the mix takes the document.
 
     Documents are taken whole, so a source comes as near its target as its
-    short documents allow. A NULL or empty text has size 0. A NULL source is a
+    short documents allow. ``shards`` is a power of two; by default it follows the
+    number of documents. A NULL or empty text has size 0. A NULL source is a
     source of its own. Equal input gives an equal mix.
     """
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
@@ -163,6 +171,8 @@ def place_documents(
     sources = source_targets(sources, weights, share, most).withColumn("n_blocks", F.ceil(F.col("documents") / BLOCK_DOCUMENTS))
     sources = sources.withColumn("place", F.row_number().over(Window.orderBy("source")) - 1)
     sources = stored(sources.withColumnRenamed("source", "of_source"), "mix_sources")
+    if shards is None:
+        shards = 1 << ((sources.agg(F.sum("n_blocks")).first()[0] or 0) // BLOCKS_PER_SHARD).bit_length()
 
     def in_blocks(rows: DataFrame) -> DataFrame:
         return rows.join(sources, F.col("source").eqNullSafe(F.col("of_source"))).withColumn("block", F.pmod("key", "n_blocks"))

@@ -2,20 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from shiftbridge.session import new_work_dir
+from shiftbridge.session import new_work_dir, remove_own_folder
 
 # Shuffle files of a finished write are of no further use once its result is
 # stored; without this setting they stay until the driver collects garbage.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+_SCOPES: list[list[str]] = []
+
+
+def result_only(make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """The stored result of ``make``. All other tables that were stored on the
+    way to it are deleted."""
+    made: list[str] = []
+    _SCOPES.append(made)
+    try:
+        result = stored(make(), name)
+    finally:
+        _SCOPES.remove(made)
+    for path in made[:-1]:
+        remove_own_folder(result.sparkSession, path)
+    return result
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet in the shared work folder and read back.
 
@@ -24,6 +41,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_work_dir(spark, name)
+    for made in _SCOPES[-1:]:
+        made.append(path)
     before = spark.conf.get(SHUFFLE_CLEANUP, None)
     try:
         spark.conf.set(SHUFFLE_CLEANUP, "true")
