@@ -10,7 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # \z, not $: the latter also matches before a final line break.
-_NUMBER = r"^[+-]?([0-9]+)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?\z"
+_NUMBER = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
+# Zero with any exponent, or any number with a negative one of nine digits or more.
+_NOTHING = r"^[+-]?(0+(\.0*)?[eE].*|.*[eE]-0*[1-9][0-9]{8,})\z"
 _SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 _SHORT_INT = r"^[+-]?[0-9]{1,9}\z"
 _SEPARATED_DATE = r"^(?!0000)([0-9]{4})[/.-]([0-9]{1,2})[/.-]([0-9]{1,2})\z"
@@ -26,18 +28,11 @@ def feed_number(text: Column) -> Column:
     NULL for anything else or for values outside the 32-bit range.
 
     Plain integers of up to nine digits take a direct cast, which gives the
-    same and is cheaper. For all others the exponent first moves the point; the
-    digit behind it then rounds the digits before it, however many follow."""
+    same and is cheaper. All others are rounded once, from all their digits, by
+    the cast to a decimal without fraction; exponents too long for it are told
+    apart before."""
     t = F.trim(text)
-    before, after, exponent = (F.regexp_extract(t, _NUMBER, group) for group in (1, 2, 3))
-    far = F.when(exponent.startswith("-"), -(10**12)).when(exponent == "", 0).otherwise(10**12)
-    digits = F.regexp_replace(F.concat(before, after), "^0+", "")
-    point = F.length(before) + F.coalesce(exponent.try_cast("int").cast("long"), far) - F.length(before) - F.length(after) + F.length(digits)
-    # At most ten digits fit, and one more rounds them.
-    start, at = F.rpad(digits, 11, "0"), point.try_cast("int")
-    whole = F.coalesce(F.substring(start, F.lit(1), at).try_cast("long"), F.lit(0)) + F.when(F.substring(start, at + 1, F.lit(1)) >= "5", 1).otherwise(0)
-    size = F.when((digits == "") | (point < 0), F.lit(0)).when(point <= 10, whole)
-    exact = (size * F.when(t.startswith("-"), -1).otherwise(1)).try_cast("int")
+    exact = F.when(t.rlike(_NOTHING), F.lit(0)).otherwise(t.try_cast("decimal(38,0)").try_cast("int"))
     return F.when(t.rlike(_SHORT_INT), t.try_cast("int")).when(t.rlike(_NUMBER), exact)
 
 
