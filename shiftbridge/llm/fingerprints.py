@@ -7,8 +7,9 @@ hash of its symbols and is one symbol of the next level. Where a phrase ends
 depends on a few symbols around it only, so equal passages get equal names
 but for their edges, wherever they stand.
 
-The fingerprint keeps the smallest of the phrase names of the upper levels,
-whose overlap estimates how much content two texts share.
+The fingerprint keeps the smallest phrase names, most of them from the upper
+levels; their overlap estimates how much content two texts share. A few names of
+the lower levels make short texts comparable, which have hardly any others.
 """
 
 from __future__ import annotations
@@ -20,10 +21,10 @@ from pyspark.sql import functions as F
 
 from shiftbridge.llm.work import mix, slices, text_bytes
 
-NAMES = 64
 LEVELS = 4
-LOWEST_KEPT = 3
-SLICE_BYTES = 1 << 20
+# Levels whose names are drawn from together, and how many names are kept.
+SAMPLES = (((3, 4), 64), ((2,), 12), ((1,), 6))
+SLICE_BYTES = 1 << 18
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -86,45 +87,45 @@ def phrase_names(column: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray]]:
 
 
 def fingerprint_texts(column: pa.Array) -> list[str]:
-    """One fingerprint per text, up to ``NAMES`` names of eight hex digits in
-    order; a NULL or empty text has an empty one."""
+    """One fingerprint per text: for each of ``SAMPLES`` the smallest names in
+    eight hex digits each, in order, with a hyphen between the samples. A NULL
+    or empty text has an empty fingerprint."""
     out = []
     for _, part in slices(column, SLICE_BYTES):
         names, bounds = phrase_names(part)
-        kept = [((names[n] >> np.uint64(32)).astype(">u4"), bounds[n]) for n in range(LOWEST_KEPT, LEVELS + 1)]
+        names = [(n >> np.uint64(32)).astype(np.uint32) if n.dtype == np.uint64 else n for n in names]
         for i in range(len(part)):
-            found = np.unique(np.concatenate([n[b[i] : b[i + 1]] for n, b in kept]))
-            out.append(found[:NAMES].astype(">u4").tobytes().hex())
+            found = (np.unique(np.concatenate([names[n][bounds[n][i] : bounds[n][i + 1]] for n in levels]))[:most] for levels, most in SAMPLES)
+            out.append("-".join(f.astype(">u4").tobytes().hex() for f in found) if bounds[0][i] < bounds[0][i + 1] else "")
     return out
 
 
 def fingerprints(*texts: Column) -> Column:
-    """An array with the fingerprint of each of the columns. Texts that occur
-    in several rows or columns of a batch are parsed once."""
+    """An array with the fingerprint of each of the columns."""
 
     @F.arrow_udf("array<string>")
     def of(*columns: pa.Array) -> pa.Array:
-        rows = len(columns[0])
-        different = pa.concat_arrays([c.fill_null("").cast(pa.large_string()) for c in columns]).dictionary_encode()
-        found = pa.array(fingerprint_texts(different.dictionary), pa.string())
-        by_row = np.arange(rows * len(columns)).reshape(len(columns), rows).T.ravel()
-        return pa.ListArray.from_arrays(np.arange(0, rows * len(columns) + 1, len(columns), dtype=np.int32), found.take(different.indices.take(pa.array(by_row))))
+        return pa.array(list(zip(*map(fingerprint_texts, columns))), pa.list_(pa.string()))
 
     return of(*texts)
 
 
 def shared_content(a: str, b: str) -> float:
     """From 0 to 1: the part of two texts' phrases that both hold, estimated
-    from the smallest names of both together."""
+    from the smallest names of both together. Each sample counts by its number
+    of names, so that long phrases decide for long texts and short ones for
+    texts that have few others."""
     if a == b:
         return 1.0
-    x, y = (np.frombuffer(bytes.fromhex(s), ">u4") for s in (a, b))
-    if not len(x) or not len(y):
+    if not a or not b:
         return 0.0
-    both = np.union1d(x, y)[:NAMES]
-    common = np.isin(both, x) & np.isin(both, y)
-    overlap = common.mean()
-    return float(2 * overlap / (1 + overlap))
+    common = seen = 0
+    for x, y, (_, most) in zip(a.split("-"), b.split("-"), SAMPLES):
+        x, y = (np.frombuffer(bytes.fromhex(s), ">u4") for s in (x, y))
+        both = np.union1d(x, y)[:most]
+        common += int((np.isin(both, x) & np.isin(both, y)).sum())
+        seen += len(both)
+    return 2 * common / (seen + common)
 
 
 def likeness(a: Column, b: Column) -> Column:
