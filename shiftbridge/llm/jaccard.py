@@ -115,15 +115,33 @@ def part_signatures(shingles: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.
 
 
 def bitmap(shingles: np.ndarray) -> np.ndarray:
-    bits = np.zeros(BITMAP_WORDS * 64, bool)
-    bits[(shingles % np.uint64(len(bits))).astype(np.int64)] = True
-    return np.packbits(bits).view(np.int64)
+    """Which bits an odd number of shingles falls on. Two sets' bitmaps differ
+    in no more bits than there are shingles that only one set has. Large sets
+    get wider bitmaps behind the first, each of eight times the width, as they
+    would fill a narrow one at random."""
+    out, width = [], BITMAP_WORDS
+    while not out or len(shingles) >= 16 * width:
+        bits = np.bincount((shingles % np.uint64(width * 64)).astype(np.int64), minlength=width * 64) % 2
+        out.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
+        width *= 8
+    return np.concatenate(out)
 
 
-def may_be_alike(least: int) -> Column:
-    """Whether the bitmaps of the sets a and b leave room for the similarity:
-    each bit in which they differ is a shingle that only one set has."""
-    differ = sum((F.bit_count(F.col("a_bits")[i].bitwiseXOR(F.col("b_bits")[i])) for i in range(BITMAP_WORDS)), F.lit(0))
+def narrow_difference() -> Column:
+    """In how many bits the first bitmaps of the sets a and b differ."""
+    return sum((F.bit_count(F.col("a_bits")[i].bitwiseXOR(F.col("b_bits")[i])) for i in range(BITMAP_WORDS)), F.lit(0))
+
+
+def widest_difference() -> Column:
+    """The same for the widest bitmaps that both sets have."""
+    end = F.least(F.size("a_bits"), F.size("b_bits"))
+    start = F.floor((end - BITMAP_WORDS) / 8).cast("int")
+    a, b = (F.slice(bits, start + 1, end - start) for bits in ("a_bits", "b_bits"))
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+
+
+def may_be_alike(least: int, differ: Column) -> Column:
+    """Whether sets that differ in so many bits leave room for the similarity."""
     both = F.col("a_size") + F.col("b_size")
     return (100 + least) * (both - differ) >= 2 * least * both
 
@@ -191,7 +209,7 @@ def _side(rows: DataFrame, end: str) -> DataFrame:
 def _close(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
     """The pairs (a, b) of nodes that their bitmaps don't rule out."""
     slim = sets.select("node", "size", "bits")
-    return pairs.join(_side(slim, "a"), "a").join(_side(slim, "b"), "b").where(may_be_alike(least)).select("a", "b")
+    return pairs.join(_side(slim, "a"), "a").join(_side(slim, "b"), "b").where(may_be_alike(least, widest_difference())).select("a", "b")
 
 
 def _alike(close: DataFrame, sets: DataFrame, least: int) -> DataFrame:
@@ -219,7 +237,7 @@ def _open_pairs(open_tiles: DataFrame, sets: DataFrame, least: int) -> DataFrame
     of its tiles, and a pair isn't given again where these show that it
     shares an earlier one."""
     first = open_tiles.groupBy("node").agg(F.slice(F.sort_array(F.collect_set("signature")), 1, FIRST_TILES).alias("first"))
-    members = open_tiles.join(sets.select("node", "size", "bits").dropDuplicates(["node"]).join(first, "node"), "node")
+    members = open_tiles.join(sets.select("node", "size", F.slice("bits", 1, BITMAP_WORDS).alias("bits")).dropDuplicates(["node"]).join(first, "node"), "node")
     members = stored(members, "tile_members")
     a = members.select("signature", F.col("node").alias("a"), *[F.col(c).alias(f"a_{c}") for c in ("component", "size", "bits", "first")])
     b = members.select(F.col("signature").alias("b_signature"), F.col("node").alias("b"), *[F.col(c).alias(f"b_{c}") for c in ("component", "size", "bits", "first")])
@@ -227,7 +245,7 @@ def _open_pairs(open_tiles: DataFrame, sets: DataFrame, least: int) -> DataFrame
     new = F.coalesce(earlier, F.col("signature")) >= F.col("signature")
     same = F.col("signature") == F.col("b_signature")
     apart = (F.col("a") < F.col("b")) & (F.col("a_component") != F.col("b_component"))
-    return a.join(b, same & apart & may_be_alike(least) & new).select("a", "b").distinct()
+    return a.join(b, same & apart & may_be_alike(least, narrow_difference()) & new).select("a", "b").distinct()
 
 
 def similar_documents(docs: DataFrame, words: int = 5, least: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -264,10 +282,11 @@ def _grouped(docs: DataFrame, words: int, least: int) -> DataFrame:
         links = links.unionByName(found) if links is not None else found
         parts = stored(connected_components(links), "components")
         links = parts.toDF("a", "b")
-        labelled = tiles.join(parts, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
+        # A tile whose members are in one component stays so.
+        labelled = open_tiles.select("signature", "node").join(parts, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
         ends = labelled.select("*", F.min("component").over(tile).alias("low"), F.max("component").over(tile).alias("high"))
         open_tiles = stored(ends.where("low < high").drop("low", "high"), "open_tiles")
-    links = links.unionByName(_alike(_open_pairs(open_tiles, sets, least), sets, least))
+    links = links.unionByName(_alike(_close(_open_pairs(open_tiles, sets, least), sets, least), sets, least))
     parts = connected_components(links).withColumnRenamed("node", "linked")
 
     rows = sizes.join(parts, F.col("node") == F.col("linked"), "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component"))

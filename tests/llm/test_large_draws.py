@@ -1,13 +1,14 @@
-"""Draws from very many blocks, and pages of broken markup."""
+"""Draws from very many blocks, pages of broken markup, and bitmaps of large sets."""
 
 from __future__ import annotations
 
 import math
 import time
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from shiftbridge.llm import language, mixing
+from shiftbridge.llm import jaccard, language, mixing
 
 
 def _drawn(u, total, marked, drawn):
@@ -45,3 +46,22 @@ def test_unclosed_markup_takes_no_longer_than_its_length(spark):
     began = time.monotonic()
     pages.select(*[F.regexp_extract("html", p, 0) for p in (language.HTML_LANGUAGE, language.META)], F.regexp_replace("html", language.MARKUP, " ")).collect()
     assert time.monotonic() - began < 30
+
+
+def test_bitmaps_never_differ_in_more_bits_than_the_sets(spark):
+    rng = np.random.default_rng(5)
+    pairs = []
+    for size, changed in [(0, 0), (5, 2), (400, 30), (2047, 3), (2100, 150), (17_000, 900), (3000, 3000)]:
+        a = np.unique(rng.integers(0, 2**63, size).astype(np.uint64))
+        b = np.unique(np.append(a[changed:], rng.integers(0, 2**63, changed).astype(np.uint64)))
+        pairs.append((len(np.setxor1d(a, b)), *(jaccard.bitmap(x).tolist() for x in (a, b))))
+    rows = spark.createDataFrame(pairs, "differ long, a_bits array<long>, b_bits array<long>")
+    for r in rows.select("differ", jaccard.narrow_difference().alias("narrow"), jaccard.widest_difference().alias("widest")).collect():
+        assert r.narrow <= r.widest <= r.differ
+
+
+def test_bitmaps_rule_out_unlike_sets_of_any_size(spark):
+    rng = np.random.default_rng(6)
+    sets = [[np.unique(rng.integers(0, 2**63, size).astype(np.uint64)) for _ in "ab"] for size in (50, 400, 3000, 20_000)]
+    rows = spark.createDataFrame([(len(a), len(b), jaccard.bitmap(a).tolist(), jaccard.bitmap(b).tolist()) for a, b in sets], "a_size long, b_size long, a_bits array<long>, b_bits array<long>")
+    assert rows.where(jaccard.may_be_alike(85, jaccard.widest_difference())).isEmpty()
