@@ -120,7 +120,7 @@ def common_words(docs: DataFrame) -> tuple[np.ndarray, int]:
     return (words if len(words) else np.array([END])), total
 
 
-# Arrays travel as bytes, as these need a fraction of the space and time.
+# Arrays travel as compressed bytes, as these need a fraction of the space.
 KINDS = {
     "contexts": np.uint64, "lengths": np.uint32, "words": np.uint64, "places": np.uint32, "counts": np.uint32,
     "tables": np.uint32, "chances": np.float32, "customers": np.int64, "keys": np.int64, "sums": np.int64,
@@ -130,9 +130,38 @@ PAIRS, QUESTION = -1, 2**31 - 1
 ROW = "part int, turn int, chunk bigint, " + ", ".join(f"{c} binary" for c in KINDS)
 
 
+# Columns of hashes that occur more than once: these are listed once.
+REPEATING = {"words"}
+
+
+def pack(values: np.ndarray) -> bytes:
+    """An array as compressed bytes behind its length. Bytes of one rank stand
+    together, as the high ones of small numbers are all zero."""
+    ranked = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    return len(values).to_bytes(8, "little") + pa.compress(ranked, codec="zstd", asbytes=True)
+
+
+def unpack(data: memoryview, kind: type) -> np.ndarray:
+    length, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    ranked = np.frombuffer(pa.decompress(data[8:], length * width, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(ranked.reshape(width, length).T).view(kind).reshape(length)
+
+
+def pack_repeating(values: np.ndarray) -> bytes:
+    """The different values, and the place of each among them."""
+    different, place = np.unique(values, return_inverse=True)
+    places = pack(place.astype(np.uint32))
+    return len(places).to_bytes(8, "little") + places + pack(different)
+
+
+def unpack_repeating(data: memoryview, kind: type) -> np.ndarray:
+    end = 8 + int.from_bytes(data[:8], "little")
+    return unpack(data[end:], kind)[unpack(data[8:end], np.uint32)]
+
+
 def _batch(rows: list[dict]) -> pa.RecordBatch:
     numbers = {"part": pa.int32(), "turn": pa.int32(), "chunk": pa.int64()}
-    of = lambda r, c: r.get(c) if c in numbers or c not in r else r[c].astype(KINDS[c], copy=False).tobytes()
+    of = lambda r, c: r.get(c) if c in numbers or c not in r else (pack_repeating if c in REPEATING else pack)(np.ascontiguousarray(r[c], KINDS[c]))
     names = [*numbers, *KINDS]
     return pa.record_batch([pa.array([of(r, c) for r in rows], numbers.get(c, pa.binary())) for c in names], names=names)
 
@@ -143,7 +172,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         columns = dict(zip(batch.schema.names, batch.columns))
         for i in range(len(batch)):
             there = {c: v[i] for c, v in columns.items() if v[i].is_valid}
-            yield {c: np.frombuffer(v.as_py(), KINDS[c]) if c in KINDS else v.as_py() for c, v in there.items()}
+            yield {c: (unpack_repeating if c in REPEATING else unpack)(memoryview(v.as_buffer()), KINDS[c]) if c in KINDS else v.as_py() for c, v in there.items()}
 
 
 def _chunks(column: pa.Array) -> Iterator[tuple[int, pa.Array]]:

@@ -254,6 +254,15 @@ def test_rare_words_are_contexts_too(spark, monkeypatch):
     assert sum(r.score - r.base_score for r in scored) > sum(r.n_tokens for r in scored)
 
 
+def test_packed_arrays_come_back():
+    rng = np.random.default_rng(3)
+    for values in (rng.integers(0, 2**63, 999).astype(np.uint64), np.zeros(0, np.uint64), np.repeat(np.uint64(2**64 - 1), 5)):
+        assert np.array_equal(language_model.unpack(memoryview(language_model.pack(values)), np.uint64), values)
+        assert np.array_equal(language_model.unpack_repeating(memoryview(language_model.pack_repeating(values)), np.uint64), values)
+    chances = rng.random(77).astype(np.float32)
+    assert np.array_equal(language_model.unpack(memoryview(language_model.pack(chances)), np.float32), chances)
+
+
 def test_fingerprints_survive_shifts(spark):
     rng = random.Random(1)
     passage, other = _text(rng, 600, 5000), _text(rng, 600, 5000)
@@ -266,6 +275,14 @@ def test_fingerprints_survive_shifts(spark):
     assert found[2][0] == found[2][1] == found[0][1] and found[1][0] == ""
 
 
+def test_short_texts_share_their_unchanged_half():
+    texts = ["The harbour froze early.", "Only two boats left before noon, both of them empty."]
+    for text in texts:
+        half = len(text) // 2
+        own, edited, other = fingerprints.fingerprint_texts(pa.array([text, text[:-half] + "0123456789" * 3, "Quick sums: 1 + 1 = 2"]))
+        assert fingerprints.shared_content(own, edited) > fingerprints.shared_content(own, other)
+
+
 def test_neighbours_are_exact(spark):
     rng = np.random.default_rng(2)
     vectors = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(700, 12)).astype(np.float32))]
