@@ -101,11 +101,18 @@ def fingerprint_texts(column: pa.Array) -> list[str]:
 
 
 def fingerprints(*texts: Column) -> Column:
-    """An array with the fingerprint of each of the columns."""
+    """An array with the fingerprint of each of the columns. Texts that occur
+    in several rows or columns close to each other are parsed once."""
 
     @F.arrow_udf("array<string>")
     def of(*columns: pa.Array) -> pa.Array:
-        return pa.array(list(zip(*map(fingerprint_texts, columns))), pa.list_(pa.string()))
+        out = []
+        for at, part in slices(columns[0]):
+            near = [c.slice(at, len(part)).fill_null("").cast(pa.large_string()) for c in columns]
+            different = pa.concat_arrays(near).dictionary_encode()
+            found = np.array(fingerprint_texts(different.dictionary), object)[different.indices.to_numpy()]
+            out += found.reshape(len(columns), -1).T.tolist()
+        return pa.array(out, pa.list_(pa.string()))
 
     return of(*texts)
 
