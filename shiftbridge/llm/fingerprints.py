@@ -128,9 +128,9 @@ def shared_content(a: str, b: str) -> float:
         return 0.0
     common = seen = 0
     for x, y, (_, most) in zip(a.split("-"), b.split("-"), SAMPLES):
-        x, y = (np.frombuffer(bytes.fromhex(s), ">u4") for s in (x, y))
-        both = np.union1d(x, y)[:most]
-        common += int((np.isin(both, x) & np.isin(both, y)).sum())
+        x, y = ({s[i : i + 8] for i in range(0, len(s), 8)} for s in (x, y))
+        both = sorted(x | y)[:most]
+        common += len((x & y).intersection(both))
         seen += len(both)
     return 2 * common / (seen + common)
 
