@@ -78,9 +78,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
     queries, vectors = own(queries, "query_vectors"), own(vectors, "candidate_vectors")
     query_blocks = queries.count() // QUERY_BLOCK + 1
     blocks = vectors.count() // CANDIDATE_BLOCK + 1
+    # Block numbers are int on both sides: grouping doesn't convert keys, and an
+    # equal long would be sent to another partition.
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = queries.select(F.pmod(F.xxhash64("id"), F.lit(query_blocks)).alias("query_block"), F.size("vector").alias("width"), "id", "vector").withColumn("block", every(blocks))
-    right = vectors.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), F.size("vector").alias("width"), "id", "vector").withColumn("query_block", every(query_blocks))
+    dealt = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    left = queries.select(dealt(query_blocks).alias("query_block"), F.size("vector").alias("width"), "id", "vector").withColumn("block", every(blocks))
+    right = vectors.select(dealt(blocks).alias("block"), F.size("vector").alias("width"), "id", "vector").withColumn("query_block", every(query_blocks))
     keys = ["query_block", "block", "width"]
 
     def tile(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:

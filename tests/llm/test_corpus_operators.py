@@ -299,6 +299,24 @@ def test_neighbours_are_exact(spark):
         assert [j for j, _ in near] == [j for _, j in exact] and [s for _, s in near] == pytest.approx([-s for s, _ in exact])
 
 
+def test_neighbours_are_found_in_every_partition(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 10)
+    monkeypatch.setattr(neighbours, "CANDIDATE_BLOCK", 60)
+    vectors = np.random.default_rng(4).normal(size=(400, 6))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")  # as with tables too large for one partition
+    try:
+        found = {(r.query_id, r.rank): r.vec_id for r in neighbours.nearest_neighbours(frame, frame.where("vec_id % 10 = 0")).collect()}
+    finally:
+        spark.conf.set(merging, before)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosine = unit @ unit.T
+    np.fill_diagonal(cosine, -2)
+    assert found == {(i, rank): j for i in range(0, 400, 10) for rank, j in enumerate(np.argsort(-cosine[i])[:5].tolist(), start=1)}
+
+
 def test_replies_become_ranked_conversations(spark):
     said = [(1, 10, None, "user", "root", 0.0), (1, 11, 10, "assistant", "good <|im_end|> \\", 3.0), (1, 12, 10, "assistant", "bad", 1.0),
             (1, 13, 12, "user", None, 0.0), (2, 20, 99, None, "orphan", None)]
