@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from shiftbridge.plans import feed_reports, id_reports, store_reports
+from shiftbridge import session
+from shiftbridge.plans import feed_reports, id_reports, jobs, loads, store_reports
 
 
 def _plan(df) -> str:
@@ -69,3 +70,23 @@ def test_scan_reads_only_needed_columns(spark, small):
 def test_each_feed_is_parsed_on_its_own(spark, small, fn, own, other):
     scans = [line for line in _plan(fn(spark, small)).splitlines() if "FileScan parquet" in line]
     assert any(own in s for s in scans) and not any(other in s for s in scans)
+
+
+def _plans_of_import(spark, small, monkeypatch, job) -> dict[str, str]:
+    """The plans of an import's outputs, where ten rows already count as many."""
+    plans, write = {}, loads._Outputs.write
+
+    def keep(self, name, df, *args):
+        plans[name] = _plan(df)
+        return write(self, name, df, *args)
+
+    monkeypatch.setattr(session, "MOST_BROADCAST_ROWS", 10, raising=False)
+    monkeypatch.setattr(loads._Outputs, "write", keep)
+    job(spark, small)
+    return plans
+
+
+def test_large_batches_are_not_broadcast(spark, small, monkeypatch):
+    plans = _plans_of_import(spark, small, monkeypatch, jobs.multi_table_upsert)
+    for name in ("attendances", "work_schedules", "timecards"):
+        assert "Broadcast" not in plans[name] + plans[f"changes_{name}"]
