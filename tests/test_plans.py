@@ -90,3 +90,8 @@ def test_large_batches_are_not_broadcast(spark, small, monkeypatch):
     plans = _plans_of_import(spark, small, monkeypatch, jobs.multi_table_upsert)
     for name in ("attendances", "work_schedules", "timecards"):
         assert "Broadcast" not in plans[name] + plans[f"changes_{name}"]
+
+
+def test_large_employee_batch_is_not_broadcast(spark, small, monkeypatch):
+    plans = _plans_of_import(spark, small, monkeypatch, jobs.import_feeds_with_details)
+    assert "Broadcast" not in plans["employees"] + plans["changes_employees"]
