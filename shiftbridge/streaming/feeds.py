@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shiftbridge import schemas
 from shiftbridge.operators import ingest, merge
 from shiftbridge.plans.common import FeedLines
+from shiftbridge.session import shuffled_if_large
 from shiftbridge.sources import feeds
 
 
@@ -125,7 +126,7 @@ def current_table(spark: SparkSession, table: str, stored: DataFrame, state_dir:
     adds nothing, since its rows carry the same batch id.
     """
     keys, payload = schemas.STORE_KEYS[table], schemas.STORE_PAYLOAD[table]
-    log = _log(spark, f"{state_dir}/changes")
+    log = shuffled_if_large(_log(spark, f"{state_dir}/changes"))
     one_copy = log.groupBy("batch_id", *keys).agg(
         F.min_by(F.struct(*payload, "stamp", "file_name", "line_no"), F.col("processed_at")).alias("w"),
         F.min("processed_at").alias("processed_at"),
