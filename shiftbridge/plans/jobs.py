@@ -20,7 +20,7 @@ from shiftbridge.operators import extract, merge
 from shiftbridge.plans import exports, loads
 from shiftbridge.plans.common import FeedLines
 from shiftbridge.plans.store_reports import EXPORT_FROM, EXPORT_TO
-from shiftbridge.session import new_work_dir, run_folder, written
+from shiftbridge.session import new_work_dir, run_folder, shuffled_if_large, written
 from shiftbridge.sources import feeds, sink, store
 
 BATCH_TS = loads.BATCH_TS
@@ -144,14 +144,15 @@ def import_restart(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_change_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rows inserted, updated and untouched per table by a full import
-    with details. The feed is parsed and written once; the merges are only
-    counted."""
+    with details. The feed is parsed and each batch worked out and written once;
+    the merges are only counted."""
     fl = FeedLines.from_root(spark, root)
     ts = loads.utc_ts(BATCH_TS)
     batches = {"employees": loads.employee_batch(fl), **loads.attendance_batches(written(fl.attendances, "parsed_attendances"))}
     out = None
     for name in schemas.STORE_TABLES:
-        merged = loads.merge_table(name, store.read_store_table(spark, root, name), batches[name], ts)
+        batch = shuffled_if_large(written(batches[name], f"batch_{name}"))
+        merged = loads.merge_table(name, store.read_store_table(spark, root, name), batch, ts)
         c = merge.change_counts(merged, name)
         out = c if out is None else out.unionByName(c)
     return out

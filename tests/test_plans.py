@@ -95,3 +95,8 @@ def test_large_batches_are_not_broadcast(spark, small, monkeypatch):
 def test_large_employee_batch_is_not_broadcast(spark, small, monkeypatch):
     plans = _plans_of_import(spark, small, monkeypatch, jobs.import_feeds_with_details)
     assert "Broadcast" not in plans["employees"] + plans["changes_employees"]
+
+
+def test_change_summary_broadcasts_no_large_batch(spark, small, monkeypatch):
+    monkeypatch.setattr(session, "MOST_BROADCAST_ROWS", 10, raising=False)
+    assert "Broadcast" not in _plan(jobs.upsert_change_summary(spark, small))
