@@ -3,6 +3,8 @@ partial aggregation before shuffles."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from shiftbridge import session
@@ -100,3 +102,15 @@ def test_large_employee_batch_is_not_broadcast(spark, small, monkeypatch):
 def test_change_summary_broadcasts_no_large_batch(spark, small, monkeypatch):
     monkeypatch.setattr(session, "MOST_BROADCAST_ROWS", 10, raising=False)
     assert "Broadcast" not in _plan(jobs.upsert_change_summary(spark, small))
+
+
+def test_parsing_is_compiled(spark, small, capsys):
+    """The JVM never compiles methods of more than 8000 bytes."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        feed_reports.parse_attendances(spark, small).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
