@@ -43,6 +43,9 @@ def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1
 
 
 def _classified(feed: str, lines: DataFrame) -> DataFrame:
+    """The classified lines of a micro-batch. A batch is a few files, often each
+    the input of one task, so its lines are spread over the cluster for parsing."""
+    lines = lines.repartition("file_name", "line_no")
     fl = FeedLines(
         lines if feed == schemas.EMPLOYEES_FEED else None,
         lines if feed == schemas.ATTENDANCES_FEED else None,

@@ -7,8 +7,10 @@ import re
 
 import pytest
 
-from shiftbridge import session
+from shiftbridge import schemas, session
 from shiftbridge.plans import feed_reports, id_reports, jobs, loads, store_reports
+from shiftbridge.sources import store
+from shiftbridge.streaming import feeds as stream
 
 
 def _plan(df) -> str:
@@ -114,3 +116,8 @@ def test_parsing_is_compiled(spark, small, capsys):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000
+
+
+def test_micro_batches_are_parsed_side_by_side(spark, small):
+    lines = store.read_feed_lines(spark, small, schemas.ATTENDANCES_FEED)
+    assert "hashpartitioning(file_name" in _plan(stream._classified(schemas.ATTENDANCES_FEED, lines))
