@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shiftbridge import schemas
 from shiftbridge.functions import values
 from shiftbridge.operators import extract
+from shiftbridge.session import dealt_by_key
 from shiftbridge.sources import store
 
 # Default export period: May 2024, the month the exchange run exports.
@@ -83,11 +84,12 @@ def orphan_attendances(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_details(spark: SparkSession, root: str) -> DataFrame:
     """Schedules and timecards without an attendance row of the same day."""
-    att = _t(spark, root, "attendances").select(*schemas.DAY_KEY).where(F.col("attendance_date").isNotNull())
-    att = att.distinct()
+    keys = {name: _t(spark, root, name).select(*schemas.DAY_KEY) for name in ("attendances", "work_schedules", "timecards")}
+    rows = max(k.count() for k in keys.values())
+    att = dealt_by_key(keys.pop("attendances").where(F.col("attendance_date").isNotNull()), schemas.DAY_KEY, rows).distinct()
     out = None
-    for name in ("work_schedules", "timecards"):
-        d = _t(spark, root, name).select(*schemas.DAY_KEY).join(att, schemas.DAY_KEY, "left_anti")
+    for name, details in keys.items():
+        d = dealt_by_key(details, schemas.DAY_KEY, rows).join(att, schemas.DAY_KEY, "left_anti")
         d = d.select(F.lit(name).alias("detail"), *schemas.DAY_KEY)
         out = d if out is None else out.unionByName(d)
     return out

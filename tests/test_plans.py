@@ -11,6 +11,7 @@ from shiftbridge import schemas, session
 from shiftbridge.plans import feed_reports, id_reports, jobs, loads, store_reports
 from shiftbridge.sources import store
 from shiftbridge.streaming import feeds as stream
+from tests.helpers import spark_bag
 
 
 def _plan(df) -> str:
@@ -121,3 +122,14 @@ def test_parsing_is_compiled(spark, small, capsys):
 def test_micro_batches_are_parsed_side_by_side(spark, small):
     lines = store.read_feed_lines(spark, small, schemas.ATTENDANCES_FEED)
     assert "hashpartitioning(file_name" in _plan(stream._classified(schemas.ATTENDANCES_FEED, lines))
+
+
+def test_orphan_details_joins_more_parts_for_more_rows(spark, small, monkeypatch):
+    expected = spark_bag(store_reports.orphan_details(spark, small))
+    monkeypatch.setattr(session, "MOST_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(session, "ROWS_PER_PART", 50)
+    found = store_reports.orphan_details(spark, small)
+    rows = max(store.read_store_table(spark, small, n).count() for n in ("attendances", "work_schedules", "timecards"))
+    plan = _plan(found)
+    assert plan.count(f", {-(-rows // 50)}), REPARTITION_BY_NUM") >= 2 and "Broadcast" not in plan
+    assert spark_bag(found) == expected
