@@ -79,7 +79,9 @@ def attendance_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
         F.stddev_samp("working_minutes").alias("_sd"),
         F.count("working_minutes").alias("_n"),
     )
-    j = parsed.join(history, "employee_id", "left")
+    # The few rows per employee are looked up in a hash table. Sorting the lines
+    # instead would put all lines of a shared account into one task's memory.
+    j = parsed.join(history.hint("shuffle_hash"), "employee_id", "left")
     z = F.when((F.col("_n") >= 5) & (F.col("_sd") > 0), F.abs(F.col("working_minutes") - F.col("_mean")) / F.col("_sd"))
     negative = F.lit(False)
     for c in schemas.DURATION_FIELDS:

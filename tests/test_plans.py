@@ -8,7 +8,7 @@ import re
 import pytest
 
 from shiftbridge import schemas, session
-from shiftbridge.plans import feed_reports, id_reports, jobs, loads, store_reports
+from shiftbridge.plans import feed_reports, id_reports, jobs, loads, quality, store_reports
 from shiftbridge.sources import store
 from shiftbridge.streaming import feeds as stream
 from tests.helpers import spark_bag
@@ -133,3 +133,8 @@ def test_orphan_details_joins_more_parts_for_more_rows(spark, small, monkeypatch
     plan = _plan(found)
     assert plan.count(f", {-(-rows // 50)}), REPARTITION_BY_NUM") >= 2 and "Broadcast" not in plan
     assert spark_bag(found) == expected
+
+
+def test_anomaly_scores_sort_no_feed_lines(spark, small):
+    plan = _plan(quality.attendance_anomaly_scores(spark, small))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
