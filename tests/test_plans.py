@@ -8,7 +8,7 @@ import re
 import pytest
 
 from shiftbridge import schemas, session
-from shiftbridge.plans import feed_reports, id_reports, jobs, loads, quality, store_reports
+from shiftbridge.plans import feed_reports, id_reports, jobs, loads, quality, replay, store_reports
 from shiftbridge.sources import store
 from shiftbridge.streaming import feeds as stream
 from tests.helpers import spark_bag
@@ -138,3 +138,15 @@ def test_orphan_details_joins_more_parts_for_more_rows(spark, small, monkeypatch
 def test_anomaly_scores_sort_no_feed_lines(spark, small):
     plan = _plan(quality.attendance_anomaly_scores(spark, small))
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_replay_writes_changed_rows_only_and_ends_like_an_import(spark, small, tmp_path):
+    last = replay.replay_deliveries(spark, small, str(tmp_path)).orderBy("step").collect()[-1]
+    for name, job in (("employees", jobs.upsert_employees), ("attendances", jobs.upsert_attendances)):
+        steps = sorted(str(p) for p in (tmp_path / name).iterdir())
+        for path in steps:
+            assert spark.read.parquet(path).select("last_update_date").distinct().count() <= 1
+        audit = ("creation_date", "last_update_date")
+        found = spark_bag(replay.table_after(spark, small, name, steps).drop(*audit))
+        assert found == spark_bag(job(spark, small).drop(*audit))
+        assert found.total() == last[f"{name}_rows"]
