@@ -30,13 +30,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbridge.llm.toxicity import held_out
-from shiftbridge.llm.work import hash_words, mix, slices, stored
+from shiftbridge.llm.work import hash_words, mix, result_only, slices, stored
 
 COMMON_SHARE = 500
 PART_TOKENS = 1_000_000
 LEAST_ADDED = 500_000
 CHUNK_BYTES = 4 << 20
 MOST_CHUNK_TEXTS = 1 << 16
+QUESTION_TURNS = 4
 SWEEPS, KEPT = 3, 2
 STRENGTH = 10.0
 END = np.uint64(0x9E3779B97F4A7C15)
@@ -426,6 +427,12 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rows = rows.select("doc_id", "text", held_out(F.col("doc_id"), fold).alias("held_out"), F.xxhash64("doc_id", "text").alias("key"))
+    scores = result_only(lambda: _scores(rows), "text_scores")
+    return rows.select("key", "doc_id", "held_out").join(scores, "key").select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def _scores(rows: DataFrame) -> DataFrame:
+    """The numbers of ``score_texts`` for each different key of ``rows``."""
     common, total = common_words(rows)
     parts = total // PART_TOKENS + 1
 
@@ -473,16 +480,22 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 sums = [np.bincount(text, x[place], len(row["keys"])) for x in (log, np.log10(count + 0.5), count > 0)]
                 yield pa.record_batch([pa.array(row["keys"]), pa.array(row["lengths"].astype(float)), *map(pa.array, sums)], names=["key", "n_tokens", "score", "base", "n_known"])
 
-    scored = _in_turn(known.unionByName(_questions(rows, common, parts))).mapInArrow(score, ROW)
-    scored = scored.repartition("chunk").sortWithinPartitions("chunk", "part")
-    # Equal rows share a key and have equal sums.
-    sums = scored.mapInArrow(add, "key long, n_tokens double, score double, base double, n_known double").groupBy("key").agg(
-        *[F.avg(c).alias(c) for c in ("n_tokens", "score", "base", "n_known")]
-    )
+    # The questions take more room than the pairs, so they come in several turns.
+    sums = None
+    for turn in range(QUESTION_TURNS):
+        some = rows.where(F.pmod("key", F.lit(QUESTION_TURNS)) == turn)
+        scored = _in_turn(known.unionByName(_questions(some, common, parts))).mapInArrow(score, ROW)
+        scored = scored.repartition("chunk").sortWithinPartitions("chunk", "part")
+        # Equal rows share a key and have equal sums.
+        found = scored.mapInArrow(add, "key long, n_tokens double, score double, base double, n_known double").groupBy("key").agg(
+            *[F.avg(c).alias(c) for c in ("n_tokens", "score", "base", "n_known")]
+        )
+        found = stored(found, "text_sums")
+        sums = sums.unionByName(found) if sums is not None else found
     train_tokens = shared.all_customers
     scale = float(np.log10(train_tokens + 0.5 * (shared.known + 1)))
-    return rows.select("key", "doc_id", "held_out").join(sums, "key").select(
-        "doc_id", "held_out", F.round("n_tokens").cast("long").alias("n_tokens"), F.round("n_known").cast("long").alias("n_known"), F.lit(train_tokens).cast("long").alias("train_tokens"),
+    return sums.select(
+        "key", F.round("n_tokens").cast("long").alias("n_tokens"), F.round("n_known").cast("long").alias("n_known"), F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * scale).alias("base_score"), "score",
     )
 

@@ -5,6 +5,7 @@ All texts, names and conversations are made up for these tests.
 
 from __future__ import annotations
 
+import glob
 import math
 import os
 import random
@@ -20,6 +21,7 @@ from tokenizers import Tokenizer
 
 from shiftbridge.llm import chat, components, fingerprints, jaccard, language, language_model, mixing, neighbours, packing, toxicity, url_filter
 from shiftbridge.llm.work import hash_words
+from shiftbridge.session import checkpoint_root
 
 DOCS = "doc_id long, text string, source string, lang string, size string, key string, row string, component string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -245,6 +247,17 @@ def test_language_model_counts_and_sums_to_one(docs, monkeypatch):
     assert known + state.probability(0, 0, 0, 0) == pytest.approx(1)
 
 
+def test_questions_in_turns_give_the_same_scores(spark, docs, monkeypatch):
+    scores = []
+    for turns in (1, 3):
+        monkeypatch.setattr(language_model, "QUESTION_TURNS", turns)
+        scores.append(sorted((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 3)) for r in language_model.score_texts(docs.where("doc_id is not null")).collect()))
+    assert scores[0] == scores[1]
+    # The pairs, which take most of the disk, are gone once the texts are scored.
+    left = glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/shiftbridge/word_pairs/*")
+    assert not left
+
+
 def test_rare_words_are_contexts_too(spark, monkeypatch):
     # None of the 1,200 words is common, and each a is followed by its own b.
     monkeypatch.setattr(language_model, "PART_TOKENS", 9000)
