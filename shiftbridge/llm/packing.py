@@ -14,7 +14,7 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,8 @@ END_ID = 2
 MOST_REPEATS = 8
 WINDOW_TOKENS = 12_000_000
 BATCH_TOKENS = 2_000_000
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 400_000
+CACHED_CHARS = 8_000_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Separators that Python splits at but the tokenizer counts as symbols.
 _SYMBOL_SPACES = re.compile("[\x1c-\x1f]")
@@ -40,7 +41,8 @@ class WordTokenizer:
     """Token IDs of texts, as little-endian 32-bit bytes, word by word.
 
     The tokenizer never joins across white space, so each different word is
-    encoded once and kept. A worker process keeps its words for later tasks.
+    encoded once and kept. A worker process keeps its words for later tasks, up
+    to some 150 MB of them; then it begins anew.
     """
 
     _by_file: dict[int, WordTokenizer] = {}
@@ -53,6 +55,7 @@ class WordTokenizer:
         self.bare.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
+        self.chars = 0
 
     @classmethod
     def of(cls, definition: str) -> WordTokenizer:
@@ -67,9 +70,7 @@ class WordTokenizer:
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-            self.pieces.clear()
+        self.chars += sum(map(len, words))
         special = [w for w in words if "<|" in w or "Σ" in w]
         self.words.update(zip(special, self._exact(special)))
         split = {}
@@ -84,11 +85,11 @@ class WordTokenizer:
     def encode(self, texts: list[str | None], end: bytes) -> list[bytes]:
         split = [t.split() if t else [] for t in texts]
         new = {w for ws in split for w in ws if w not in self.words}
+        if new and (len(self.words) > CACHED_WORDS or self.chars > CACHED_CHARS):
+            self.words, self.pieces, self.chars = {}, {}, 0
+            new = {w for ws in split for w in ws}
         if new:
-            held = len(self.words)
             self._learn(new)
-            if held > len(self.words):  # emptied meanwhile
-                self._learn({w for ws in split for w in ws if w not in self.words})
         get = self.words.__getitem__
         return [
             b"".join(self._exact([t])) + end if t and _SYMBOL_SPACES.search(t) else b"".join(map(get, ws)) + end
@@ -172,8 +173,8 @@ def pack_lengths(lengths: np.ndarray, size: int = SEQUENCE) -> np.ndarray:
     return np.concatenate(out)
 
 
-def _packed(ids: list[pa.Array], tokens: list[bytes], first: int) -> Iterator[pa.RecordBatch | int]:
-    """The pieces of one window as batches, then the number of sequences."""
+def _packed(ids: list[pa.Array], tokens: list[bytes], first: int) -> Generator[pa.RecordBatch, None, int]:
+    """The pieces of one window as batches; returns the number of sequences."""
     lengths = np.array([len(t) // 4 for t in tokens], np.int64)
     pieces = pack_lengths(lengths)
     doc_ids = pa.chunked_array(ids).combine_chunks()
@@ -188,7 +189,7 @@ def _packed(ids: list[pa.Array], tokens: list[bytes], first: int) -> Iterator[pa
             names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "token_ids"],
         )
         lo = hi
-    yield int(pieces[:, 3].max()) + 1 if len(pieces) else 0
+    return int(pieces[:, 3].max()) + 1 if len(pieces) else 0
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -217,12 +218,11 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, id_col: st
                 tokens += found
                 held += sum(map(len, found)) // 4
                 if held >= WINDOW_TOKENS:
-                    *out, sequences = _packed(ids, tokens, first)
-                    yield from out
-                    first, ids, tokens, held = first + sequences, [], [], 0
+                    first += yield from _packed(ids, tokens, first)
+                    ids, tokens, held = [], [], 0
+                    pa.default_memory_pool().release_unused()
         if tokens:
-            *out, _ = _packed(ids, tokens, first)
-            yield from out
+            yield from _packed(ids, tokens, first)
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(pack, f"doc_id {kind}, {PIECES}")

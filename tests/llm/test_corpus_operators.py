@@ -126,6 +126,16 @@ def test_hypergeometric_draws(spark):
     assert found == {x: pytest.approx(math.comb(8, x) * math.comb(12, 5 - x) / math.comb(20, 5), abs=1e-3) for x in range(6)}
 
 
+def test_words_are_forgotten_beyond_a_limit(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_CHARS", 1000)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE), encoding="utf-8") as f:
+        words = packing.WordTokenizer(f.read())
+    for i in range(20):
+        texts = [f"the same words, and {k}x{i} {'long' * 30}{i}" for k in range(5)]
+        assert words.encode(texts, b"") == words._exact(texts)
+        assert sum(map(len, words.words)) < 1500
+
+
 def test_packing_loses_no_token(docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
     pieces, sequences = defaultdict(list), defaultdict(list)
