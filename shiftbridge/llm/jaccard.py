@@ -33,6 +33,7 @@ from shiftbridge.llm.work import hash_words, mix, result_only, slices, stored
 BITMAP_WORDS = 16
 LARGE_TILE = 16
 STAR_ROUNDS = 3
+TILE_TURNS = 3
 FIRST_TILES = 8
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -159,8 +160,22 @@ def _sizes(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _tiles(docs: DataFrame, words: int, least: int) -> DataFrame:
-    """signature and node for all tiles in which different sets meet. A task
-    gives each set once, however many copies of it there are."""
+    """signature and node for all tiles in which different sets meet. Most
+    signatures belong to one set only, so they are looked through in several
+    turns, of which each takes a fraction of the disk."""
+    rows = None
+    for turn in range(TILE_TURNS):
+        met = stored(_met_tiles(docs, words, least, turn), "all_tiles")
+        rows = rows.unionByName(met) if rows is not None else met
+    # may_leave only differs between the two bands of a set.
+    large = rows.where("large").groupBy("node", "may_leave").count()
+    leaving = stored(large.where("count <= may_leave % 256 and may_leave <> 255").select("node", "may_leave", F.lit(True).alias("large")), "leaving_sets")
+    return rows.join(leaving, ["node", "may_leave", "large"], "left_anti").select("signature", "node")
+
+
+def _met_tiles(docs: DataFrame, words: int, least: int, turn: int) -> DataFrame:
+    """The tiles of one turn in which different sets meet. A task gives each
+    set once, however many copies of it there are."""
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands, seen = Bands(least), set()
@@ -172,6 +187,8 @@ def _tiles(docs: DataFrame, words: int, least: int) -> DataFrame:
                     if len(shingles) and node not in seen:
                         seen.add(node)
                         own, more = part_signatures(shingles, bands)
+                        now = own.view(np.uint64) % np.uint64(TILE_TURNS) == turn
+                        own, more = own[now], more[now]
                         signatures.append(own)
                         may_leave.append(more)
                         nodes.append(np.full(len(own), node))
@@ -180,11 +197,7 @@ def _tiles(docs: DataFrame, words: int, least: int) -> DataFrame:
     tile = Window.partitionBy("signature")
     rows = docs.mapInArrow(of, "signature long, node long, may_leave int")
     rows = rows.select("*", F.min("node").over(tile).alias("first"), F.max("node").over(tile).alias("last"), F.count("*").over(tile).alias("members"))
-    rows = stored(rows.where("first < last").select("signature", "node", "may_leave", (F.col("members") > LARGE_TILE).alias("large")), "all_tiles")
-    # may_leave only differs between the two bands of a set.
-    large = rows.where("large").groupBy("node", "may_leave").count()
-    leaving = stored(large.where("count <= may_leave % 256 and may_leave <> 255").select("node", "may_leave", F.lit(True).alias("large")), "leaving_sets")
-    return rows.join(leaving, ["node", "may_leave", "large"], "left_anti").select("signature", "node")
+    return rows.where("first < last").select("signature", "node", "may_leave", (F.col("members") > LARGE_TILE).alias("large"))
 
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:

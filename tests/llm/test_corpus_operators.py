@@ -126,6 +126,13 @@ def test_hypergeometric_draws(spark):
     assert found == {x: pytest.approx(math.comb(8, x) * math.comb(12, 5 - x) / math.comb(20, 5), abs=1e-3) for x in range(6)}
 
 
+def test_each_turn_shuffles_a_part_of_the_tiles(docs):
+    texts = docs.select("doc_id", "text")
+    turns = [{r.signature for r in jaccard._met_tiles(texts, 4, 85, turn).collect()} for turn in range(jaccard.TILE_TURNS)]
+    every = set().union(*turns)
+    assert sum(map(len, turns)) == len(every) and all(0 < len(t) < len(every) / 2 for t in turns)
+
+
 def test_words_are_forgotten_beyond_a_limit(monkeypatch):
     monkeypatch.setattr(packing, "CACHED_CHARS", 1000)
     with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE), encoding="utf-8") as f:
